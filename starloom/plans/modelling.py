@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from starloom.operators import star as star_ops
 from starloom.operators.analytics import top_k
 from starloom.plans.cleaning import CLEAN_COMPLAINTS_SQL, clean_rows
 from starloom.session import fresh_dir
-from starloom.sources.warehouse import read_tables, register_tables, write_table, write_tables
+from starloom.sources.warehouse import register_tables, write_table
 from starloom.spec import (
     DIMENSION_BY_NAME,
     DIMENSIONS,
@@ -19,20 +21,27 @@ from starloom.spec import (
 )
 
 
-def publish_star_from_clean(spark: SparkSession, clean: DataFrame, root: str) -> dict[str, str]:
+def publish_star_from_clean(
+    spark: SparkSession, clean: DataFrame, root: str, after_write: Callable[[str], None] | None = None
+) -> dict[str, str]:
     """Build the star from ``clean`` and write the five tables under ``root``.
 
-    Dimensions are written first and read back, so the fact joins stored
-    tables; the fact is written last. Returns the table paths.
+    The fact is written first and the dimensions after it (their keys are
+    already fixed by the numbering checkpoint, so the fact joins them before
+    they are stored). ``after_write(name)`` is called after each table.
+    Returns the table paths.
     """
     members = star_ops.numbered_members(clean)
     dims = {d.name: star_ops.dimension_from_members(members, DIMENSIONS, d) for d in DIMENSIONS}
     sizes = star_ops.member_sizes(members)
-    dim_paths = write_tables(dims, root)
-    stored_dims = read_tables(spark, dim_paths)
-    fact = star_ops.build_fact(clean, stored_dims, DIMENSIONS, sizes)
-    fact_path = write_table(fact, f"{root}/{FACT_TABLE}")
-    return {FACT_TABLE: fact_path, **dim_paths}
+    notify = after_write or (lambda name: None)
+    fact = star_ops.build_fact(clean, dims, DIMENSIONS, sizes)
+    paths = {FACT_TABLE: write_table(fact, f"{root}/{FACT_TABLE}")}
+    notify(FACT_TABLE)
+    for name, dim in dims.items():
+        paths[name] = write_table(dim, f"{root}/{name}")
+        notify(name)
+    return paths
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
