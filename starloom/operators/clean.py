@@ -26,7 +26,6 @@ from starloom.functions.text import (
     strip_ws,
 )
 from starloom.spec import (
-    CLEAN_COLUMNS,
     INCOMPLETE_IF_NULL,
     SOURCE_ORDER,
     TEXT_COLUMNS,
@@ -105,18 +104,19 @@ def typed_columns(date_format: str) -> dict[str, Column]:
     return cols
 
 
-def clean_complaints(landed: DataFrame, date_format: str | None = None) -> DataFrame:
+def clean_complaints(
+    landed: DataFrame, date_format: str | None = None, order: Sequence[str] = SOURCE_ORDER
+) -> DataFrame:
     """Landed rows to the clean table.
 
     ``date_format`` fixes the filing-date pattern; when omitted it is detected
-    from the first kept value in source order (one small job). Columns come out
-    in the clean table's order; extra landed columns are kept after them.
+    from the first kept value in ``order`` (one small job). Columns keep the
+    landed order; extra columns pass through unchanged.
     """
-    kept = drop_incomplete(apply_null_tokens(landed))
-    fmt = date_format or date_format_of(kept)
-    clean = kept.withColumns(typed_columns(fmt))
-    extra = [c for c in clean.columns if c not in CLEAN_COLUMNS]
-    return clean.select(*CLEAN_COLUMNS, *extra)
+    text = [c for c in TEXT_COLUMNS if c in landed.columns]
+    kept = drop_incomplete(apply_null_tokens(landed, text))
+    fmt = date_format or date_format_of(kept, order=order)
+    return kept.withColumns(typed_columns(fmt))
 
 
 def cleaning_audit(landed: DataFrame, date_format: str | None = None) -> DataFrame:

@@ -163,3 +163,45 @@ def rebuild_from_star(tables: dict[str, DataFrame], dims: Sequence[Dimension] =
     for d in dims:
         out = out.join(tables[d.name], d.key, "left")
     return out
+
+
+def members_of(tables: dict[str, DataFrame], dims: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """Stored dimensions stacked back into the numbered-members layout (``_dim``, ``_k*``, ``_key``)."""
+    width = _slots(dims)
+    parts = []
+    for i, d in enumerate(dims):
+        cols = [F.col(c).cast("string") for c in d.columns] + [F.lit(None).cast("string")] * (width - len(d.columns))
+        parts.append(
+            tables[d.name].select(
+                F.lit(i).alias("_dim"), *[c.alias(f"_k{j}") for j, c in enumerate(cols)], F.col(d.key).alias("_key")
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def new_members(
+    existing: DataFrame,
+    clean: DataFrame,
+    dims: Sequence[Dimension] = DIMENSIONS,
+    order: Sequence[str] = SOURCE_ORDER,
+) -> DataFrame:
+    """Tuples of ``clean`` not yet in ``existing``, keyed after each dimension's largest key.
+
+    Existing keys never change. New tuples are numbered N+1, N+2, ... per
+    dimension in order of first appearance among the new rows. The largest
+    existing key per dimension is a table of one row per dimension.
+    """
+    width = _slots(dims)
+    tuple_cols = [f"_k{j}" for j in range(width)]
+    firsts = first_positions(clean, dims, order)
+    known = existing.select("_dim", *tuple_cols)
+    cond = firsts["_dim"] == known["_dim"]
+    for c in tuple_cols:
+        cond = cond & firsts[c].eqNullSafe(known[c])
+    fresh = firsts.join(known, cond, "left_anti")
+    numbered = number_by_first_appearance(fresh, "_first", "_key", group=["_dim"])
+    tops = existing.groupBy("_dim").agg(F.max("_key").alias("_top"))
+    shifted = numbered.join(F.broadcast(tops), "_dim", "left").withColumn(
+        "_key", (F.col("_key") + F.coalesce(F.col("_top"), F.lit(0))).cast("bigint")
+    )
+    return shifted.select("_dim", *tuple_cols, "_key")

@@ -96,12 +96,12 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
-_TOKEN_LIST_SQL = ", ".join(_sql_text(t) for t in NULL_TOKENS)
-_WHITESPACE_SQL = " || ".join(f"chr({c})" for c in WHITESPACE_CODEPOINTS)
+TOKEN_LIST_SQL = ", ".join(_sql_text(t) for t in NULL_TOKENS)
+WHITESPACE_SQL = " || ".join(f"chr({c})" for c in WHITESPACE_CODEPOINTS)
 
 
 def _token_sql(c: str) -> str:
-    return f"CASE WHEN {c} IN ({_TOKEN_LIST_SQL}) THEN NULL ELSE {c} END AS {c}"
+    return f"CASE WHEN {c} IN ({TOKEN_LIST_SQL}) THEN NULL ELSE {c} END AS {c}"
 
 
 NULL_TOKENS_SQL = (
@@ -123,7 +123,7 @@ _YEAR_SQL = "CAST(regexp_extract(anio_creacion, '^([0-9]+)', 1) AS BIGINT)"
 
 
 def _trim_sql(c: str) -> str:
-    return f"trim({c}, {_WHITESPACE_SQL}) AS {c}"
+    return f"trim({c}, {WHITESPACE_SQL}) AS {c}"
 
 
 CLEAN_COMPLAINTS_SQL = (
@@ -156,15 +156,15 @@ FROM (SELECT count(*) AS n FROM complaint_rows) r,
 
 
 def _profile_sql(c: str) -> str:
-    token = f"{c} IN ({_TOKEN_LIST_SQL})"
+    token = f"{c} IN ({TOKEN_LIST_SQL})"
     plain = f"{c} IS NOT NULL AND NOT ({token})"
-    blank = f"trim({c}, {_WHITESPACE_SQL}) = ''"
+    blank = f"trim({c}, {WHITESPACE_SQL}) = ''"
     return (
         f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS total, "
         f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls, "
         f"CAST(count(*) FILTER (WHERE {token}) AS BIGINT) AS tokens, "
         f"CAST(count(*) FILTER (WHERE {plain} AND {blank}) AS BIGINT) AS blank, "
-        f"CAST(count(*) FILTER (WHERE {plain} AND NOT ({blank}) AND trim({c}, {_WHITESPACE_SQL}) <> {c}) AS BIGINT) AS padded "
+        f"CAST(count(*) FILTER (WHERE {plain} AND NOT ({blank}) AND trim({c}, {WHITESPACE_SQL}) <> {c}) AS BIGINT) AS padded "
         "FROM complaint_rows"
     )
 

@@ -11,13 +11,14 @@ from starloom.operators.clean import clean_complaints
 from starloom.plans.cleaning import CLEAN_COMPLAINTS_SQL, clean_rows, landed_rows
 from starloom.session import fresh_dir
 
-# Deliveries received before this instant form the first load of the
+# Deliveries received before this instant (UTC) form the first load of the
 # incremental jobs; the rest arrive as the later delivery.
-FIRST_LOAD_BEFORE = "2023-01-01 00:00:00"
+FIRST_LOAD_BEFORE = "2023-01-01T00:00:00Z"
 
 
-def _before_cutoff() -> F.Column:
-    return F.col("received_at") < F.to_utc_timestamp(F.lit(FIRST_LOAD_BEFORE), "UTC")
+def first_load() -> F.Column:
+    """True for rows received before the first-load cutoff instant."""
+    return F.col("received_at") < F.lit(FIRST_LOAD_BEFORE).cast("timestamp")
 
 
 def dedupe_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +49,8 @@ def merge_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landed = landed_rows(spark, data_dir)
     table = fresh_dir(spark, "latest")
-    ops.merge_latest(clean_complaints(landed.where(_before_cutoff())), table)
-    ops.merge_latest(clean_complaints(landed.where(~_before_cutoff())), table)
+    ops.merge_latest(clean_complaints(landed.where(first_load())), table)
+    ops.merge_latest(clean_complaints(landed.where(~first_load())), table)
     return ops.read_merged(spark, table)
 
 

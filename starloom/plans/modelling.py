@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import star as star_ops
 from starloom.operators.analytics import top_k
-from starloom.plans.cleaning import CLEAN_COMPLAINTS_SQL, clean_rows
+from starloom.operators.clean import clean_complaints
+from starloom.plans.cleaning import CLEAN_COMPLAINTS_SQL, clean_rows, landed_rows
+from starloom.plans.history import first_load
 from starloom.session import fresh_dir
 from starloom.sources.warehouse import register_tables, write_table
 from starloom.spec import (
@@ -134,6 +136,57 @@ def top_unresolved_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(counts, "total_quejas", 10, [F.col("giro").asc_nulls_last()])
 
 
+
+def extend_star(spark: SparkSession, clean: DataFrame, root: str) -> dict[str, str]:
+    """Add a newer delivery's clean rows to the star stored under ``root``.
+
+    Tuples already present keep their keys; new tuples are appended to each
+    dimension with the next keys, and the new fact rows are appended with
+    keys looked up in the extended dimensions. Existing rows are not rewritten.
+    """
+    paths = {name: f"{root}/{name}" for name in (FACT_TABLE, *[d.name for d in DIMENSIONS])}
+    stored = {d.name: spark.read.parquet(paths[d.name]) for d in DIMENSIONS}
+    existing = star_ops.members_of(stored)
+    added = star_ops.new_members(existing, clean).checkpoint(eager=True)
+    for d in DIMENSIONS:
+        write_table(star_ops.dimension_from_members(added, DIMENSIONS, d), paths[d.name], mode="append")
+    extended = {d.name: spark.read.parquet(paths[d.name]) for d in DIMENSIONS}
+    sizes = star_ops.member_sizes(star_ops.members_of(extended))
+    fact = star_ops.build_fact(clean, extended, DIMENSIONS, sizes)
+    write_table(fact, paths[FACT_TABLE], mode="append")
+    return paths
+
+
+def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star from the first load, extend it with the later delivery, return the provider dimension."""
+    landed = landed_rows(spark, data_dir)
+    cutoff = first_load()
+    root = fresh_dir(spark, "star")
+    publish_star_from_clean(spark, clean_complaints(landed.where(cutoff)), root)
+    paths = extend_star(spark, clean_complaints(landed.where(~cutoff)), root)
+    return spark.read.parquet(paths["dim_proveedor"])
+
+
+
+def unresolved_giros_through_star(clean: DataFrame, order: Sequence[str], k: int = 10) -> DataFrame:
+    """The ``k`` giros with most 'No Conciliada' rows, answered through a keyed category dimension.
+
+    The category dimension is built from ``clean`` (keys by first appearance in
+    ``order``), each row gets its category key by null-safe lookup, and the
+    unreconciled facts are joined back to the dimension and counted per giro,
+    as a query over the published star would.
+    """
+    cat = DIMENSION_BY_NAME["dim_categoria"]
+    dims = star_ops.build_dimensions(clean, [cat], order)
+    sizes = star_ops.member_sizes(star_ops.members_of(dims, [cat]), [cat])
+    fact = star_ops.attach_keys(clean, dims, [cat], sizes).select(cat.key, "estado_procesal")
+    unresolved = fact.where(F.col("estado_procesal") == UNRESOLVED_STATUS)
+    counts = unresolved.join(dims[cat.name].select(cat.key, "giro"), cat.key).groupBy("giro").agg(
+        F.count(F.lit(1)).alias("total_quejas")
+    )
+    return top_k(counts, "total_quejas", k, [F.col("giro").asc_nulls_last()])
+
+
 # Reference SQL (DuckDB dialect) over the landed rows, used by the tests. Keys
 # follow each tuple's first row in source order; null equals null.
 
@@ -190,3 +243,7 @@ SELECT giro, CAST(count(*) AS BIGINT) AS total_quejas FROM ({CLEAN_COMPLAINTS_SQ
 WHERE estado_procesal = 'No Conciliada'
 GROUP BY giro ORDER BY total_quejas DESC, giro ASC NULLS LAST LIMIT 10
 """
+
+# The extended provider dimension equals one built over all rows at once: every
+# first-load row precedes every later row in source order.
+INCREMENTAL_STAR_REFRESH_SQL = DIM_PROVEEDOR_BUILD_SQL

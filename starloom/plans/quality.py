@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import estimates, quality
-from starloom.plans.cleaning import _WHITESPACE_SQL, CLEAN_COMPLAINTS_SQL, clean_rows
+from starloom.plans.cleaning import WHITESPACE_SQL, CLEAN_COMPLAINTS_SQL, clean_rows
 
 
 def giro_sector_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ PROVIDER_NAME_VARIANTS_SQL = f"""
 WITH keyed AS (
   SELECT razon_social,
          lower(trim(regexp_replace(replace(replace(nfc_normalize(razon_social), chr(8203), ''), chr(65279), ''),
-                                   '[' || {_WHITESPACE_SQL} || ']+', ' ', 'g'), ' ')) AS fold_key
+                                   '[' || {WHITESPACE_SQL} || ']+', ' ', 'g'), ' ')) AS fold_key
   FROM ({CLEAN_COMPLAINTS_SQL}) c WHERE razon_social IS NOT NULL
 )
 SELECT fold_key, CAST(count(DISTINCT razon_social) AS BIGINT) AS variants, CAST(count(*) AS BIGINT) AS row_count
