@@ -75,7 +75,7 @@ def merge_latest(
     table_path: str,
     key: str = "_id",
     order: Sequence[str] = SOURCE_ORDER,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> str:
     """Upsert ``updates`` into the Parquet table at ``table_path``, keeping the latest row per key.
 
@@ -84,8 +84,11 @@ def merge_latest(
     overwrite); untouched buckets stay as they are. The merged rows are
     checkpointed before the overwrite, so the rewrite never reads the files it
     replaces. Merging the same rows again leaves the table unchanged.
+    ``buckets`` is fixed when the table is created; by default it is the
+    session's shuffle partition count, so it follows the cluster's sizing.
     """
     spark = updates.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     newest = latest_per_key(updates, key, order).withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
     try:
         current = spark.read.parquet(table_path)

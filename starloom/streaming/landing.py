@@ -97,7 +97,7 @@ def start_latest_status(
     table: str,
     checkpoint: str,
     date_format: str = DEFAULT_DATE_FORMAT,
-    buckets: int = 64,
+    buckets: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Upsert the latest clean version of each id into the bucketed table at ``table``."""
