@@ -21,6 +21,7 @@ from starloom.session import checkpoint_dir
 from starloom.spec import LINE_KEY, SOURCE_ORDER
 
 BUCKET_COLUMN = "_bucket"
+BUCKET_COUNT_COLUMN = "_buckets"
 
 
 def dedupe_lines(df: DataFrame, line_key: Sequence[str] = LINE_KEY) -> DataFrame:
@@ -88,14 +89,20 @@ def merge_latest(
     session's shuffle partition count, so it follows the cluster's sizing.
     """
     spark = updates.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    newest = latest_per_key(updates, key, order).withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
     try:
         current = spark.read.parquet(table_path)
     except Exception as e:  # the first merge creates the table
         if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
             raise
         current = None
+    if current is not None:
+        # The table keeps the bucket count it was created with.
+        stored = current.select(BUCKET_COUNT_COLUMN).head(1)
+        buckets = int(stored[0][0]) if stored else buckets
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    newest = latest_per_key(updates, key, order).withColumns(
+        {BUCKET_COUNT_COLUMN: F.lit(buckets), BUCKET_COLUMN: bucket_of(key, buckets)}
+    )
     if current is None:
         newest.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(table_path)
         return table_path
@@ -117,5 +124,5 @@ def merge_latest(
 
 
 def read_merged(spark, table_path: str) -> DataFrame:
-    """A merged table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET_COLUMN)
+    """A merged table without its bucket columns."""
+    return spark.read.parquet(table_path).drop(BUCKET_COLUMN, BUCKET_COUNT_COLUMN)

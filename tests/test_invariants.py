@@ -46,9 +46,10 @@ def test_merge_is_idempotent_and_equals_latest(spark, clean_small, scratch):
     table = os.path.join(scratch, "latest")
     cutoff = F.col("received_at") < F.lit("2022-01-01T00:00:00Z").cast("timestamp")
     history.merge_latest(clean_small.where(cutoff), table, buckets=8)
-    history.merge_latest(clean_small.where(~cutoff), table, buckets=8)
+    # Later merges reuse the bucket count the table was created with.
+    history.merge_latest(clean_small.where(~cutoff), table, buckets=3)
     once = sorted(map(tuple, history.read_merged(spark, table).collect()), key=str)
-    history.merge_latest(clean_small.where(~cutoff), table, buckets=8)
+    history.merge_latest(clean_small.where(~cutoff), table)
     twice = sorted(map(tuple, history.read_merged(spark, table).collect()), key=str)
     want = sorted(map(tuple, history.latest_per_key(clean_small).collect()), key=str)
     assert once == twice == want
