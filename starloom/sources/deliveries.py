@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.csv_text import is_blank_line, parsed_records, physical_lines
@@ -21,6 +21,24 @@ class SourceMissingError(FileNotFoundError):
     """The delivery location does not exist or holds no files."""
 
 
+def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered CSV files under ``path`` (a folder or glob) as one row per file.
+
+    Columns match the deliveries table: ``drop_id`` (a stable hash of the file
+    path), ``file_name`` (the path), ``received_at`` (the file's modification
+    time) and ``body`` (the whole UTF-8 text). A missing path raises an error
+    before anything is read.
+    """
+    files = spark.read.text(path, wholetext=True)
+    meta = F.col("_metadata")
+    return files.select(
+        F.xxhash64(meta["file_path"]).alias("drop_id"),
+        meta["file_path"].alias("file_name"),
+        meta["file_modification_time"].alias("received_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def require_source(drops: DataFrame) -> DataFrame:
     """Fail when there is no delivered file at all; otherwise return ``drops`` unchanged."""
     if not drops.head(1):

@@ -177,3 +177,20 @@ def test_reordered_columns_give_the_same_star(spark, drops, star):
     again = build_star(clean_complaints(landed_as_rows(land_records(reordered))))
     for name in star:
         assert sorted(map(tuple, again[name].collect()), key=str) == sorted(map(tuple, star[name].collect()), key=str)
+
+
+def test_files_on_disk_read_like_the_table(spark, scratch, star):
+    import os
+
+    from starloom.sources.deliveries import read_delivered_files, require_source
+
+    folder = os.path.join(scratch, "entrega")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "quejas_20220601_000.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(EDGE_CSV)
+    drops = require_source(read_delivered_files(spark, folder))
+    again = build_star(clean_complaints(landed_as_rows(land_records(drops))))
+    for name in star:
+        assert sorted(map(tuple, again[name].collect()), key=str) == sorted(map(tuple, star[name].collect()), key=str)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        read_delivered_files(spark, os.path.join(scratch, "missing")).collect()
