@@ -63,9 +63,17 @@ def first_positions(
 
 def numbered_members(
     clean: DataFrame, dims: Sequence[Dimension] = DIMENSIONS, order: Sequence[str] = SOURCE_ORDER
-) -> DataFrame:
-    """All dimensions' members with their keys, numbered 1..N per dimension."""
-    return number_by_first_appearance(first_positions(clean, dims, order), "_first", "_key", group=["_dim"])
+) -> tuple[DataFrame, dict[str, DimensionSize]]:
+    """All dimensions' members with their keys (1..N per dimension), and each dimension's size."""
+    tuple_cols = [f"_k{j}" for j in range(_slots(dims))]
+    members, by_group = number_by_first_appearance(
+        first_positions(clean, dims, order), "_first", "_key", group=["_dim"], measured=tuple_cols
+    )
+    sizes = {}
+    for i, d in enumerate(dims):
+        found = by_group.get((i,))
+        sizes[d.name] = DimensionSize(found.rows, found.bytes) if found else DimensionSize(0, 0)
+    return members, sizes
 
 
 def dimension_from_members(members: DataFrame, dims: Sequence[Dimension], dim: Dimension) -> DataFrame:
@@ -80,7 +88,7 @@ def build_dimensions(
     clean: DataFrame, dims: Sequence[Dimension] = DIMENSIONS, order: Sequence[str] = SOURCE_ORDER
 ) -> dict[str, DataFrame]:
     """Every dimension of the star, keyed by table name."""
-    members = numbered_members(clean, dims, order)
+    members, _ = numbered_members(clean, dims, order)
     return {d.name: dimension_from_members(members, dims, d) for d in dims}
 
 
@@ -113,15 +121,18 @@ def attach_keys(
     """Add each dimension's key to the clean rows by null-safe lookup of its tuple.
 
     Dimensions whose measured size is under the broadcast limit are broadcast;
-    without ``sizes`` nothing is forced and the optimizer decides.
+    larger ones are hinted to a sort-merge join, which spills instead of
+    holding the dimension in memory and which adaptive execution can split
+    when a hot tuple makes one partition large. Without ``sizes`` the
+    optimizer decides.
     """
     limit = broadcast_limit(clean.sparkSession)
     out = clean
     for d in dims:
         table = tables[d.name]
         renamed = table.select(F.col(d.key), *[F.col(c).alias(f"_d_{c}") for c in d.columns])
-        if sizes is not None and sizes[d.name].bytes <= limit:
-            renamed = F.broadcast(renamed)
+        if sizes is not None:
+            renamed = F.broadcast(renamed) if sizes[d.name].bytes <= limit else renamed.hint("merge")
         cond = None
         for c in d.columns:
             eq = out[c].eqNullSafe(renamed[f"_d_{c}"])
@@ -142,9 +153,8 @@ def build_fact(
 
 def build_star(clean: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> dict[str, DataFrame]:
     """Four dimensions and the fact table, keyed by table name (fact first)."""
-    members = numbered_members(clean, DIMENSIONS, order)
+    members, sizes = numbered_members(clean, DIMENSIONS, order)
     dims = {d.name: dimension_from_members(members, DIMENSIONS, d) for d in DIMENSIONS}
-    sizes = member_sizes(members, DIMENSIONS)
     return {FACT_TABLE: build_fact(clean, dims, DIMENSIONS, sizes), **dims}
 
 
@@ -199,7 +209,7 @@ def new_members(
     for c in tuple_cols:
         cond = cond & firsts[c].eqNullSafe(known[c])
     fresh = firsts.join(known, cond, "left_anti")
-    numbered = number_by_first_appearance(fresh, "_first", "_key", group=["_dim"])
+    numbered, _ = number_by_first_appearance(fresh, "_first", "_key", group=["_dim"])
     tops = existing.groupBy("_dim").agg(F.max("_key").alias("_top"))
     shifted = numbered.join(F.broadcast(tops), "_dim", "left").withColumn(
         "_key", (F.col("_key") + F.coalesce(F.col("_top"), F.lit(0))).cast("bigint")

@@ -33,9 +33,8 @@ def publish_star_from_clean(
     they are stored). ``after_write(name)`` is called after each table.
     Returns the table paths.
     """
-    members = star_ops.numbered_members(clean)
+    members, sizes = star_ops.numbered_members(clean)
     dims = {d.name: star_ops.dimension_from_members(members, DIMENSIONS, d) for d in DIMENSIONS}
-    sizes = star_ops.member_sizes(members)
     notify = after_write or (lambda name: None)
     fact = star_ops.build_fact(clean, dims, DIMENSIONS, sizes)
     paths = {FACT_TABLE: write_table(fact, f"{root}/{FACT_TABLE}")}
@@ -177,8 +176,8 @@ def unresolved_giros_through_star(clean: DataFrame, order: Sequence[str], k: int
     as a query over the published star would.
     """
     cat = DIMENSION_BY_NAME["dim_categoria"]
-    dims = star_ops.build_dimensions(clean, [cat], order)
-    sizes = star_ops.member_sizes(star_ops.members_of(dims, [cat]), [cat])
+    members, sizes = star_ops.numbered_members(clean, [cat], order)
+    dims = {cat.name: star_ops.dimension_from_members(members, [cat], cat)}
     fact = star_ops.attach_keys(clean, dims, [cat], sizes).select(cat.key, "estado_procesal")
     unresolved = fact.where(F.col("estado_procesal") == UNRESOLVED_STATUS)
     counts = unresolved.join(dims[cat.name].select(cat.key, "giro"), cat.key).groupBy("giro").agg(

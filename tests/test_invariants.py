@@ -165,3 +165,16 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, small_dir):
     assert "PushedFilters: [IsNotNull(estado_procesal), EqualTo(estado_procesal,No Conciliada)]" in unresolved
     ranking = reports.top_providers_per_state(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in ranking and "BroadcastNestedLoopJoin" not in ranking
+
+
+def test_shuffle_joined_star_equals_broadcast_star(spark, clean_small):
+    broadcast = build_star(clean_small)
+    spark.conf.set("starloom.broadcast.maxBytes", "1")
+    try:
+        shuffled = build_star(clean_small)
+        plan = shuffled["fact_quejas"]._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        for name in broadcast:
+            assert sorted(map(tuple, shuffled[name].collect()), key=str) == sorted(map(tuple, broadcast[name].collect()), key=str)
+    finally:
+        spark.conf.unset("starloom.broadcast.maxBytes")
