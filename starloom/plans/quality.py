@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.functions.money import parse_amount
+from starloom.operators.history import status_history
 
 from starloom.operators import estimates, quality
 from starloom.plans.cleaning import WHITESPACE_SQL, CLEAN_COMPLAINTS_SQL, clean_rows
@@ -45,6 +49,28 @@ def approx_filing_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return estimates.delay_quantiles(clean_rows(spark, data_dir), [0.5, 0.9, 0.99])
 
 
+
+def claimed_amount_by_giro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean giro: complaints, complaints with a readable claimed amount, their total and average."""
+    clean = clean_rows(spark, data_dir).withColumn("_amount", parse_amount("monto_reclamado"))
+    return clean.groupBy("giro").agg(
+        F.count(F.lit(1)).alias("complaints"),
+        F.count("_amount").alias("with_amount"),
+        F.sum("_amount").cast("decimal(28,2)").alias("total_claimed"),
+        F.avg(F.col("_amount").cast("double")).alias("avg_claimed"),
+    )
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How re-issued complaints moved: ids with two or more versions, counted per (first, last) status."""
+    history = status_history(clean_rows(spark, data_dir))
+    return (
+        history.where(F.col("versions") > 1)
+        .groupBy("first_status", "last_status")
+        .agg(F.count(F.lit(1)).alias("cases"))
+    )
+
+
 # Reference SQL (DuckDB dialect) over the landed rows, used by the tests.
 
 GIRO_SECTOR_CONFLICTS_SQL = f"""
@@ -71,3 +97,28 @@ WITH keyed AS (
 SELECT fold_key, CAST(count(DISTINCT razon_social) AS BIGINT) AS variants, CAST(count(*) AS BIGINT) AS row_count
 FROM keyed GROUP BY fold_key HAVING count(DISTINCT razon_social) >= 2
 """
+
+CLAIMED_AMOUNT_BY_GIRO_SQL = f"""
+WITH a AS (
+  SELECT giro,
+         CASE WHEN regexp_full_match(monto_reclamado, '\\$?([0-9]+|[0-9]{{1,3}}(,[0-9]{{3}})+)(\\.[0-9]{{1,2}})?')
+              THEN CAST(regexp_replace(monto_reclamado, '[$,]', '', 'g') AS DECIMAL(18,2)) END AS amount
+  FROM ({CLEAN_COMPLAINTS_SQL}) c
+)
+SELECT giro, CAST(count(*) AS BIGINT) AS complaints, CAST(count(amount) AS BIGINT) AS with_amount,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_claimed, avg(CAST(amount AS DOUBLE)) AS avg_claimed
+FROM a GROUP BY giro
+"""
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT _id, estado_procesal, received_at, src_file, src_line FROM ({CLEAN_COMPLAINTS_SQL}) c
+), h AS (
+  SELECT _id, count(*) AS versions,
+         arg_min(estado_procesal, (received_at, src_file, src_line)) AS first_status,
+         arg_max(estado_procesal, (received_at, src_file, src_line)) AS last_status
+  FROM lines GROUP BY _id
+)
+SELECT first_status, last_status, CAST(count(*) AS BIGINT) AS cases FROM h WHERE versions > 1
+GROUP BY first_status, last_status
+"""

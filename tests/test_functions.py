@@ -58,3 +58,15 @@ def test_to_nullable_int_accepts_whole_numbers_only(spark):
         df = spark.createDataFrame([(bad,)], "v string")
         with pytest.raises(Exception, match="not a whole number"):
             df.select(to_nullable_int("v")).collect()
+
+
+def test_parse_amount_reads_plain_and_formatted_amounts(spark):
+    from decimal import Decimal
+
+    from starloom.functions.money import parse_amount
+
+    rows = ["1520.50", "$1,520.50", "1520", "$12,345,678.9", "1,52", "12.345", "-5", " 10", "abc", None]
+    df = spark.createDataFrame([(v,) for v in rows], "v string")
+    got = [r[0] for r in df.select(parse_amount("v")).collect()]
+    assert got == [Decimal("1520.50"), Decimal("1520.50"), Decimal("1520.00"), Decimal("12345678.90"),
+                   None, None, None, None, None, None]
