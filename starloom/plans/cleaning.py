@@ -177,3 +177,20 @@ DETECT_DATE_FORMAT_SQL = f"""
 SELECT 'yyyy-MM-dd' AS pattern, fecha_ingreso AS first_value, src_file, src_line
 FROM ({DROP_INCOMPLETE_SQL}) k ORDER BY received_at, src_file, src_line LIMIT 1
 """
+
+
+def _infer_sql(c: str) -> str:
+    v = f"(CASE WHEN {c} IN ({TOKEN_LIST_SQL}) THEN NULL ELSE {c} END)"
+    not_int = f"NOT (regexp_full_match({v}, '[+-]?[0-9]+') AND try_cast({v} AS BIGINT) IS NOT NULL)"
+    not_dec = f"NOT regexp_full_match({v}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+    not_bool = f"{v} NOT IN ('True', 'False', 'TRUE', 'FALSE', 'true', 'false')"
+    return (
+        f"SELECT '{c}' AS column_name, CASE WHEN count({v}) = 0 THEN 'double' "
+        f"WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND {not_int}) = 0 THEN 'bigint' "
+        f"WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND {not_dec}) = 0 THEN 'double' "
+        f"WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND {not_bool}) = 0 THEN 'boolean' "
+        "ELSE 'string' END AS inferred_type FROM complaint_rows"
+    )
+
+
+INFER_TYPES_SQL = " UNION ALL ".join(_infer_sql(c) for c in TEXT_COLUMNS)

@@ -46,3 +46,10 @@ def ingest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = ops.land_records(delivered_files(spark, data_dir))
     path = write_table(landed, fresh_dir(spark, "landed"))
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect) over the deliveries table, used by the tests.
+
+SOURCE_MANIFEST_SQL = """
+SELECT file_name, CAST(strlen(body) AS BIGINT) AS bytes, strlen(body) / 1000000.0 AS size_mb FROM csv_drops
+"""

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from starloom.plans import cleaning, history, modelling, quality, reports, streams
+from starloom.plans import cleaning, deliveries, history, modelling, quality, reports, streams
 
 CASES = [
     ("null_tokens", cleaning.null_tokens, cleaning.NULL_TOKENS_SQL),
@@ -23,6 +23,8 @@ CASES = [
     ("cleaning_audit", cleaning.cleaning_audit, cleaning.CLEANING_AUDIT_SQL),
     ("column_null_profile", cleaning.column_null_profile, cleaning.COLUMN_NULL_PROFILE_SQL),
     ("preview_clean", cleaning.preview_clean, cleaning.PREVIEW_CLEAN_SQL),
+    ("infer_types", cleaning.infer_types, cleaning.INFER_TYPES_SQL),
+    ("source_manifest", deliveries.source_manifest, deliveries.SOURCE_MANIFEST_SQL),
     ("build_star_schema", modelling.build_star_schema, modelling.BUILD_STAR_SCHEMA_SQL),
     ("dim_proveedor_build", modelling.dim_proveedor_build, modelling.DIM_PROVEEDOR_BUILD_SQL),
     ("dim_ubicacion_build", modelling.dim_ubicacion_build, modelling.DIM_UBICACION_BUILD_SQL),
