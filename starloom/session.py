@@ -3,7 +3,8 @@
 Intermediate tables and checkpoints must live in storage every executor can
 reach. The location is taken from the session: ``starloom.work.dir`` if set,
 else the cluster's checkpoint folder (``spark.checkpoint.dir``). Only when
-neither is set (a local run or a test) is a private temporary folder used.
+neither is set in a local-mode session (a test, a laptop run) is a private
+temporary folder used; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -24,7 +25,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not configured and spark.conf.get(WORK_DIR_CONF, None):
+        configured = spark.conf.get(WORK_DIR_CONF).rstrip("/") + "/checkpoints"
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "set spark.checkpoint.dir (or starloom.work.dir) to storage shared by all executors"
+            )
         configured = tempfile.mkdtemp(prefix="starloom-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
