@@ -9,7 +9,7 @@ from starloom.functions.dates import parse_timestamp as parse_date_column
 from starloom.functions.numbers import to_nullable_int as to_int_column
 from starloom.operators import clean as ops
 from starloom.functions.text import NULL_TOKENS, WHITESPACE_CODEPOINTS
-from starloom.session import fresh_dir, read_table
+from starloom.session import fresh_dir, read_table, spread
 from starloom.spec import TEXT_COLUMNS, TRIMMED_COLUMNS
 from starloom.sources.warehouse import write_table
 
@@ -20,7 +20,8 @@ FILING_DATE_FORMAT = "yyyy-MM-dd"
 
 
 def landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LANDED_TABLE)
+    """The landed complaint rows, spread over the cores if the table is stored coarsely."""
+    return spread(read_table(spark, data_dir, LANDED_TABLE))
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.session import fresh_dir, read_table
+from starloom.session import fresh_dir, read_table, spread
 from starloom.sources import deliveries as ops
 from starloom.sources.warehouse import write_table
 
@@ -12,8 +12,8 @@ DELIVERIES_TABLE = "csv_drops"
 
 
 def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered files; fails when the location is missing or holds no file."""
-    return ops.require_source(read_table(spark, data_dir, DELIVERIES_TABLE))
+    """The delivered files, spread over the cores; fails when the location is missing or holds no file."""
+    return spread(ops.require_source(read_table(spark, data_dir, DELIVERIES_TABLE)))
 
 
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

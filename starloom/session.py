@@ -53,3 +53,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its scan yields fewer tasks.
+
+    A small input stored as one Parquet row group is read by a single task, so
+    all row-wise work on it would run on one core. Large inputs have at least
+    as many splits as cores and are returned unchanged: no extra shuffle.
+    Computing the split count plans the scan but runs no job.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
