@@ -11,7 +11,8 @@ checkpoint folder, so the counts and the final numbering read the same
 partitioning even if an executor is lost between the two steps. The counts
 table has one row per (group, partition), a size fixed by the partition count
 and not by the data; it is collected once, turned into offsets, and broadcast
-back. The same pass measures each group's rows and text bytes.
+back. The same pass measures each group's rows and text bytes, and totals an
+optional weight column (such as the source rows each member stands for).
 """
 
 from __future__ import annotations
@@ -27,10 +28,11 @@ from starloom.session import checkpoint_dir
 
 @dataclass(frozen=True)
 class GroupSize:
-    """Rows of one numbered group and the UTF-8 bytes of its measured text columns."""
+    """Rows of one numbered group, the UTF-8 bytes of its measured text columns, and its total weight."""
 
     rows: int
     bytes: int
+    weight: int = 0
 
 
 def number_by_first_appearance(
@@ -39,13 +41,15 @@ def number_by_first_appearance(
     key: str,
     group: Sequence[str] = (),
     measured: Sequence[str] = (),
+    weight: str | None = None,
 ) -> tuple[DataFrame, dict[tuple, GroupSize]]:
     """Add ``key``: 1..N per ``group`` in ascending order of ``position``.
 
     ``position`` must be unique within a group (a member's first position in
     source order); ``group`` numbers several dimensions in one pass. Returns
-    the input columns plus ``key`` (bigint), and each group's size: rows, and
-    bytes of the ``measured`` text columns plus 8 per row.
+    the input columns plus ``key`` (bigint), and each group's size: rows,
+    bytes of the ``measured`` text columns plus 8 per row, and the sum of the
+    ``weight`` column (0 without one).
     """
     spark = members.sparkSession
     checkpoint_dir(spark)
@@ -58,10 +62,16 @@ def number_by_first_appearance(
         .checkpoint(eager=True)
     )
     text = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in measured), F.lit(0)) + F.lit(8)
+    weighed = F.col(weight) if weight else F.lit(0)
     # One row per (group, partition): bounded by the partition count.
     stats = (
         ranked.groupBy(*group, "_part")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_seq0"), F.sum(text).alias("_bytes"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("_seq").alias("_seq0"),
+            F.sum(text).alias("_bytes"),
+            F.sum(weighed).alias("_weight"),
+        )
         .collect()
     )
     stats.sort(key=lambda r: (tuple(r[g] for g in group), r["_part"]))
@@ -72,7 +82,9 @@ def number_by_first_appearance(
         offsets.append((*g, r["_part"], r["_seq0"], before))
         running[g] = before + r["_n"]
         prev = sizes.get(g, GroupSize(0, 0))
-        sizes[g] = GroupSize(prev.rows + r["_n"], prev.bytes + int(r["_bytes"] or 0))
+        sizes[g] = GroupSize(
+            prev.rows + r["_n"], prev.bytes + int(r["_bytes"] or 0), prev.weight + int(r["_weight"] or 0)
+        )
     group_fields = [members.schema[c] for c in group]
     schema = ", ".join(
         [f"`{f.name}` {f.dataType.simpleString()}" for f in group_fields] + ["_part int", "_seq0 bigint", "_before bigint"]

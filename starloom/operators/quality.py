@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -56,6 +58,35 @@ def name_variants(clean: DataFrame, column: str = "razon_social") -> DataFrame:
     return groups.where(F.col("variants") >= 2).select("fold_key", "variants", F.col("row_count").cast("bigint"))
 
 
+def merge_candidates(members: DataFrame, key: str, folded: Sequence[str], weight: str) -> DataFrame:
+    """Members whose ``folded`` columns fold to another member's, each with the member it would merge into.
+
+    Every ``folded`` column is folded with :func:`fold_key`; members with a
+    null there are left out. In each folded group of two or more members the
+    target is the member with the largest ``weight``, ties going to the
+    smallest ``key``. It is found with one grouped maximum (reduced map-side)
+    and joined back, so a group costs one row per member and no pairs are
+    formed. Output: the columns of ``members``, then ``merge_into`` (the
+    target's key, equal to ``key`` for the target itself) and ``group_size``.
+    """
+    fold_cols = [f"_fold{j}" for j in range(len(folded))]
+    present = members.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in folded]))
+    keyed = present.select("*", *[fold_key(c).alias(f) for c, f in zip(folded, fold_cols)])
+    best = F.struct(F.col(weight).alias("w"), (-F.col(key)).alias("k"))
+    groups = (
+        keyed.groupBy(*fold_cols)
+        .agg(F.count(F.lit(1)).alias("group_size"), F.max(best).alias("_best"))
+        .where(F.col("group_size") >= 2)
+        .select(*fold_cols, "group_size", (-F.col("_best.k")).alias("merge_into"))
+    )
+    joined = keyed.join(groups, fold_cols, "inner")
+    return joined.select(
+        *members.columns,
+        F.col("merge_into").cast(members.schema[key].dataType),
+        F.col("group_size").cast("bigint"),
+    )
+
+
 def linked_groups(clean: DataFrame, node: str = "razon_social", link: str = "nombre_comercial") -> DataFrame:
     """Connected components of ``node`` values linked by sharing a non-empty ``link`` value.
 

@@ -36,6 +36,11 @@ def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.reject_report(delivered_files(spark, data_dir))
 
 
+def reject_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every short or over-long data record of every delivered file, with its number and text."""
+    return ops.defective_records(delivered_files(spark, data_dir))
+
+
 def drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, record counts and CSV dialect defects."""
     return ops.drop_audit(delivered_files(spark, data_dir))

@@ -36,7 +36,7 @@ def publish_star_from_clean(
     members, sizes = star_ops.numbered_members(clean)
     dims = {d.name: star_ops.dimension_from_members(members, DIMENSIONS, d) for d in DIMENSIONS}
     notify = after_write or (lambda name: None)
-    fact = star_ops.build_fact(clean, dims, DIMENSIONS, sizes)
+    fact = star_ops.build_fact(clean, dims, DIMENSIONS, sizes, members)
     paths = {FACT_TABLE: write_table(fact, f"{root}/{FACT_TABLE}")}
     notify(FACT_TABLE)
     for name, dim in dims.items():
@@ -178,7 +178,7 @@ def unresolved_giros_through_star(clean: DataFrame, order: Sequence[str], k: int
     cat = DIMENSION_BY_NAME["dim_categoria"]
     members, sizes = star_ops.numbered_members(clean, [cat], order)
     dims = {cat.name: star_ops.dimension_from_members(members, [cat], cat)}
-    fact = star_ops.attach_keys(clean, dims, [cat], sizes).select(cat.key, "estado_procesal")
+    fact = star_ops.attach_keys(clean, dims, [cat], sizes, members).select(cat.key, "estado_procesal")
     unresolved = fact.where(F.col("estado_procesal") == UNRESOLVED_STATUS)
     counts = unresolved.join(dims[cat.name].select(cat.key, "giro"), cat.key).groupBy("giro").agg(
         F.count(F.lit(1)).alias("total_quejas")

@@ -10,6 +10,8 @@ from starloom.operators.history import status_history
 
 from starloom.operators import estimates, quality
 from starloom.plans.cleaning import WHITESPACE_SQL, CLEAN_COMPLAINTS_SQL, clean_rows
+from starloom.plans.reports import published
+from starloom.spec import FACT_TABLE
 
 
 def giro_sector_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,27 @@ def provider_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.linked_groups(clean_rows(spark, data_dir), "razon_social", "nombre_comercial")
 
 
+def provider_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published providers whose legal name folds to another member's, with the proposed merge target.
+
+    Legal names fold as in :func:`provider_name_variants` (NFC, invisible
+    characters removed, inner whitespace runs as one space, trimmed, lower
+    case); members without a legal name are left out. Within a folded group the
+    member with most complaints in the published fact table is the target (ties
+    to the smallest key); every member of a group of two or more is listed with
+    ``merge_into``, the target included.
+    """
+    prov = published(spark, data_dir, "dim_proveedor")
+    counts = published(spark, data_dir, FACT_TABLE).groupBy("proveedor_id").agg(F.count(F.lit(1)).alias("complaints"))
+    members = prov.join(counts, "proveedor_id", "left").select(
+        "proveedor_id",
+        "razon_social",
+        "nombre_comercial",
+        F.coalesce(F.col("complaints"), F.lit(0)).cast("bigint").alias("complaints"),
+    )
+    return quality.merge_candidates(members, "proveedor_id", ["razon_social"], "complaints")
+
+
 def approx_distinct_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct (legal name, trade name) pairs per state."""
     return estimates.distinct_per_group(
@@ -53,12 +76,15 @@ def approx_filing_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def claimed_amount_by_giro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clean giro: complaints, complaints with a readable claimed amount, their total and average."""
     clean = clean_rows(spark, data_dir).withColumn("_amount", parse_amount("monto_reclamado"))
-    return clean.groupBy("giro").agg(
+    totals = clean.groupBy("giro").agg(
         F.count(F.lit(1)).alias("complaints"),
         F.count("_amount").alias("with_amount"),
         F.sum("_amount").cast("decimal(28,2)").alias("total_claimed"),
-        F.avg(F.col("_amount").cast("double")).alias("avg_claimed"),
     )
+    # The average divides the exact decimal total, so it does not depend on
+    # the order in which tasks add up their partial sums.
+    average = F.when(F.col("with_amount") > 0, F.col("total_claimed").cast("double") / F.col("with_amount"))
+    return totals.withColumn("avg_claimed", average)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +113,16 @@ FROM ({CLEAN_COMPLAINTS_SQL}) c WHERE area_responsable IS NOT NULL
 GROUP BY area_responsable HAVING count(DISTINCT estado) >= 2
 """
 
+def _fold_sql(column: str) -> str:
+    return (
+        f"lower(trim(regexp_replace(replace(replace(nfc_normalize({column}), chr(8203), ''), chr(65279), ''), "
+        f"'[' || {WHITESPACE_SQL} || ']+', ' ', 'g'), ' '))"
+    )
+
+
 PROVIDER_NAME_VARIANTS_SQL = f"""
 WITH keyed AS (
-  SELECT razon_social,
-         lower(trim(regexp_replace(replace(replace(nfc_normalize(razon_social), chr(8203), ''), chr(65279), ''),
-                                   '[' || {WHITESPACE_SQL} || ']+', ' ', 'g'), ' ')) AS fold_key
+  SELECT razon_social, {_fold_sql("razon_social")} AS fold_key
   FROM ({CLEAN_COMPLAINTS_SQL}) c WHERE razon_social IS NOT NULL
 )
 SELECT fold_key, CAST(count(DISTINCT razon_social) AS BIGINT) AS variants, CAST(count(*) AS BIGINT) AS row_count
@@ -106,7 +137,8 @@ WITH a AS (
   FROM ({CLEAN_COMPLAINTS_SQL}) c
 )
 SELECT giro, CAST(count(*) AS BIGINT) AS complaints, CAST(count(amount) AS BIGINT) AS with_amount,
-       CAST(sum(amount) AS DECIMAL(28,2)) AS total_claimed, avg(CAST(amount AS DOUBLE)) AS avg_claimed
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_claimed,
+       CASE WHEN count(amount) > 0 THEN CAST(sum(amount) AS DOUBLE) / count(amount) END AS avg_claimed
 FROM a GROUP BY giro
 """
 
@@ -122,3 +154,20 @@ WITH lines AS (
 SELECT first_status, last_status, CAST(count(*) AS BIGINT) AS cases FROM h WHERE versions > 1
 GROUP BY first_status, last_status
 """
+
+PROVIDER_MERGE_CANDIDATES_SQL = f"""
+WITH counts AS (SELECT proveedor_id, count(*) AS n FROM pub_fact_quejas GROUP BY proveedor_id),
+m AS (
+  SELECT d.proveedor_id, d.razon_social, d.nombre_comercial, CAST(coalesce(c.n, 0) AS BIGINT) AS complaints,
+         {_fold_sql("d.razon_social")} AS f0
+  FROM pub_dim_proveedor d LEFT JOIN counts c ON c.proveedor_id = d.proveedor_id
+  WHERE d.razon_social IS NOT NULL
+),
+g AS (
+  SELECT f0, count(*) AS group_size, arg_max(proveedor_id, (complaints, -proveedor_id)) AS merge_into
+  FROM m GROUP BY f0 HAVING count(*) >= 2
+)
+SELECT m.proveedor_id, m.razon_social, m.nombre_comercial, m.complaints, g.merge_into,
+       CAST(g.group_size AS BIGINT) AS group_size
+FROM m JOIN g ON m.f0 = g.f0
+"""

@@ -147,6 +147,33 @@ def land_records(
     return exploded.select(*values, "file_name", (F.col("_i") + 1).cast("bigint").alias("src_line"), "received_at")
 
 
+def defective_records(drops: DataFrame) -> DataFrame:
+    """Data records whose field count differs from the header's, one row each, for the data supplier.
+
+    Columns: ``drop_id``, ``file_name``, ``record_no`` (1-based ordinal among
+    the file's data records, as ``src_line`` of landed rows), ``header_fields``,
+    ``record_fields``, ``defect`` (``short`` or ``long``) and ``record`` (the
+    record's text without its line ending). Records are numbered and filtered
+    inside each file's array, so only the defective ones are exploded.
+    """
+    recs = with_records(drops)
+    width = F.size(_header(F.col("_records")))
+    numbered = F.transform(
+        _data(F.col("_records")), lambda r, i: F.struct((i + 1).alias("no"), r["raw"].alias("raw"), F.size(r["fields"]).alias("n"))
+    )
+    bad = F.filter(numbered, lambda r: r["n"] != width)
+    exploded = recs.select("drop_id", "file_name", width.alias("_width"), F.explode(bad).alias("_r"))
+    return exploded.select(
+        "drop_id",
+        "file_name",
+        F.col("_r.no").cast("bigint").alias("record_no"),
+        F.col("_width").cast("bigint").alias("header_fields"),
+        F.col("_r.n").cast("bigint").alias("record_fields"),
+        F.when(F.col("_r.n") < F.col("_width"), F.lit("short")).otherwise(F.lit("long")).alias("defect"),
+        F.regexp_replace("_r.raw", r"\r?\n$", "").alias("record"),
+    )
+
+
 def drop_audit(drops: DataFrame) -> DataFrame:
     """Per file: header width, records, short and long records, blank lines, multi-line records, CRLF."""
     lines = physical_lines(F.col("body"))

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from starloom.sources.deliveries import csv_scan, drop_audit, land_records, require_columns
+from starloom.sources.deliveries import csv_scan, defective_records, drop_audit, land_records, require_columns
 from starloom.spec import REQUIRED_COLUMNS
 
 SCHEMA = "drop_id bigint, file_name string, received_at timestamp, body string"
@@ -73,3 +73,28 @@ def test_audit_and_landing_agree_with_reference(spark, data_root):
         assert list(checks[drop_id]["missing"]) == missing
         accepted = not missing and a["long_records"] == 0
         assert landed_counts.get(name, 0) == (len(data) if accepted else 0)
+
+
+def test_defective_records_match_reference(spark, data_root):
+    drops = spark.read.parquet(os.path.join(data_root, "sf0.01", "csv_drops.parquet"))
+    # Bodies made up for the test: short, long, blank-line and quoted-newline records.
+    extra = spark.createDataFrame(
+        [(-1, "made-up.csv", None, 'a,b,c\r\n1,2\r\n\r\n"x\ny",2,3,4\r\n1,2,3\r\n,,,\r\n'), (-2, "header-only.csv", None, "a,b")],
+        SCHEMA,
+    )
+    both = drops.unionByName(extra)
+    bodies = {r["drop_id"]: r["body"] for r in both.select("drop_id", "body").collect()}
+    want = set()
+    for drop_id, body in bodies.items():
+        recs = reference_records(body)
+        header, data = recs[0], recs[1:]
+        for no, rec in enumerate(data, start=1):
+            if len(rec) != len(header):
+                want.add((drop_id, no, len(header), len(rec), "short" if len(rec) < len(header) else "long"))
+    rows = defective_records(both).collect()
+    got = {(r["drop_id"], r["record_no"], r["header_fields"], r["record_fields"], r["defect"]) for r in rows}
+    assert got == want
+    assert (-1, 1, 3, 2, "short") in got and (-1, 2, 3, 4, "long") in got and (-1, 4, 3, 4, "long") in got
+    # The reported text is the record itself: parsing it again gives the same field count.
+    for r in rows:
+        assert len(reference_records(r["record"] + "\n")[0]) == r["record_fields"]

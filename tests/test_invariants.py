@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import estimates, history, quality
+from starloom.operators import star as star_ops
 from starloom.operators.clean import clean_complaints
 from starloom.operators.star import build_star
 from starloom.plans import cleaning, modelling, refresh, reports
@@ -178,3 +179,33 @@ def test_shuffle_joined_star_equals_broadcast_star(spark, clean_small):
             assert sorted(map(tuple, shuffled[name].collect()), key=str) == sorted(map(tuple, broadcast[name].collect()), key=str)
     finally:
         spark.conf.unset("starloom.broadcast.maxBytes")
+
+
+def test_hot_tuples_split_off_give_the_same_star(spark, clean_small):
+    broadcast = build_star(clean_small)
+    settings = {"starloom.skew.minHotRows": "1", "spark.sql.shuffle.partitions": "64"}
+    before = {k: spark.conf.get(k, None) for k in (*settings, "starloom.broadcast.maxBytes")}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        members, sizes = star_ops.numbered_members(clean_small)
+        dims = star_ops.DIMENSIONS
+        assert sizes["dim_proveedor"].source_rows == clean_small.count()
+        thresholds = {d.name: star_ops.hot_threshold(spark, sizes[d.name].source_rows) for d in dims}
+        # The largest provider holds far more than 1/64 of the rows, so the split path has work.
+        assert members.where((F.col("_dim") == 0) & (F.col("_rows") > thresholds["dim_proveedor"])).count() >= 1
+        # A limit that holds every dimension's hot tuples but not the provider dimension itself.
+        limit = max(star_ops.hot_bytes(members, dims, d, thresholds[d.name]) for d in dims)
+        assert limit < sizes["dim_proveedor"].bytes
+        spark.conf.set("starloom.broadcast.maxBytes", str(limit))
+        split = build_star(clean_small)
+        plan = split["fact_quejas"]._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "xxhash64" in plan
+        for name in broadcast:
+            assert sorted(map(tuple, split[name].collect()), key=str) == sorted(map(tuple, broadcast[name].collect()), key=str)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

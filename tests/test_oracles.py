@@ -48,6 +48,7 @@ CASES = [
     ("provider_name_variants", quality.provider_name_variants, quality.PROVIDER_NAME_VARIANTS_SQL),
     ("claimed_amount_by_giro", quality.claimed_amount_by_giro, quality.CLAIMED_AMOUNT_BY_GIRO_SQL),
     ("status_transitions", quality.status_transitions, quality.STATUS_TRANSITIONS_SQL),
+    ("provider_merge_candidates", quality.provider_merge_candidates, quality.PROVIDER_MERGE_CANDIDATES_SQL),
     ("stream_clean_landing", streams.stream_clean_landing, streams.STREAM_CLEAN_LANDING_SQL),
     ("stream_dedupe_lines", streams.stream_dedupe_lines, streams.STREAM_DEDUPE_LINES_SQL),
     ("stream_latest_status", streams.stream_latest_status, streams.STREAM_LATEST_STATUS_SQL),
