@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import fresh_dir, read_table, spread
 from starloom.sources import deliveries as ops
-from starloom.sources.warehouse import write_table
 
 DELIVERIES_TABLE = "csv_drops"
 
@@ -47,10 +46,13 @@ def drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the delivered files, land accepted records as a text table, and return it as stored."""
-    landed = ops.land_records(delivered_files(spark, data_dir))
-    path = write_table(landed, fresh_dir(spark, "landed"))
-    return spark.read.parquet(path)
+    """Validate the delivered files, land accepted records as a text table, and return it as stored.
+
+    The files are parsed once; the same pass stores the reject report beside
+    the landed records.
+    """
+    raw_path, _ = ops.land_with_rejects(spark, delivered_files(spark, data_dir), fresh_dir(spark, "ingest"))
+    return ops.landed_part(spark.read.parquet(raw_path))
 
 
 # Reference SQL (DuckDB dialect) over the deliveries table, used by the tests.

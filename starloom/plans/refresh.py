@@ -55,8 +55,7 @@ def refresh(
     run_root = f"{root.rstrip('/')}/runs/{run_id}"
     notify = after_write or (lambda name: None)
 
-    write_table(drops_ops.reject_report(drops), f"{run_root}/rejects")
-    raw_path = write_table(drops_ops.land_records(drops), f"{run_root}/raw")
+    raw_path, _ = drops_ops.land_with_rejects(spark, drops, run_root)
     notify("raw")
     rows = landed_as_rows(spark.read.parquet(raw_path))
     clean_path = write_table(clean_complaints(rows), f"{run_root}/clean")

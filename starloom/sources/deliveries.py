@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.csv_text import is_blank_line, parsed_records, physical_lines
+from starloom.sources.warehouse import table_exists, write_table
 from starloom.spec import OPTIONAL_COLUMNS, REQUIRED_COLUMNS
 
 
@@ -112,39 +113,121 @@ def _rejected(v: DataFrame) -> Column:
     return (F.size("missing_columns") > 0) | (F.col("overlong_records") > 0)
 
 
-def reject_report(drops: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Files that fail validation: missing required columns or records longer than the header."""
-    v = validated(drops, required)
-    return v.where(_rejected(v)).select("drop_id", "file_name", "missing_columns", "overlong_records")
+KIND_COLUMN = "_kind"
+RECORD_KIND = "record"
+REJECT_KIND = "reject"
+REJECT_STRUCT = "_reject"
+LANDED_RECORD_COLUMNS: tuple[str, ...] = REQUIRED_COLUMNS + OPTIONAL_COLUMNS + ("file_name", "src_line", "received_at")
+REJECT_COLUMNS: tuple[str, ...] = ("drop_id", "file_name", "missing_columns", "overlong_records")
 
 
-def land_records(
+def landing_outputs(
     drops: DataFrame,
     required: Sequence[str] = REQUIRED_COLUMNS,
     optional: Sequence[str] = OPTIONAL_COLUMNS,
 ) -> DataFrame:
-    """Data records of accepted files as text rows, columns taken by header name.
-
-    A file is accepted whole when its header holds every required column and no
-    record has more fields than the header; short records are padded with null.
-    Output: the required and optional columns (text), ``file_name``,
-    ``src_line`` (1-based record ordinal) and ``received_at``.
+    """Both outputs of ingestion from one parse of every body, told apart by ``_kind``.
+
+    A file is accepted whole when its header holds every required column and
+    no record has more fields than the header. Each data record of an accepted
+    file is a ``record`` row: the required and optional columns taken by header
+    name (text; short records padded with null), ``file_name``, ``src_line``
+    (1-based record ordinal) and ``received_at``; its ``_reject`` is null. Each
+    rejected file is one ``reject`` row whose ``_reject`` struct holds
+    ``drop_id``, ``file_name``, ``missing_columns`` and ``overlong_records``.
+    Writing the result partitioned by ``_kind`` lands the records and the
+    reject report in one pass over the files.
     """
     v = validated(drops, required)
-    accepted = v.where(~_rejected(v))
+    rejected = _rejected(v)
     cols = list(required) + list(optional)
     positions = {c: F.array_position(F.col("_header"), c) for c in cols}
-    exploded = accepted.select(
+    # A rejected file explodes an empty array, which posexplode_outer turns
+    # into a single row with a null record: its reject row.
+    records = F.when(rejected, F.slice(F.col("_data"), 1, 0)).otherwise(F.col("_data"))
+    exploded = v.select(
+        "drop_id",
         "file_name",
         "received_at",
+        "missing_columns",
+        "overlong_records",
+        F.when(rejected, F.lit(REJECT_KIND)).otherwise(F.lit(RECORD_KIND)).alias(KIND_COLUMN),
         *[positions[c].alias(f"_pos_{c}") for c in cols],
-        F.posexplode("_data").alias("_i", "_rec"),
+        F.posexplode_outer(records).alias("_i", "_rec"),
     )
+    # An accepted file without data records yields nothing.
+    kept = exploded.where((F.col(KIND_COLUMN) == REJECT_KIND) | F.col("_i").isNotNull())
+    is_record = F.col(KIND_COLUMN) == RECORD_KIND
     values = [
         F.when(F.col(f"_pos_{c}") > 0, F.try_element_at(F.col("_rec.fields"), F.col(f"_pos_{c}").cast("int"))).alias(c)
         for c in cols
     ]
-    return exploded.select(*values, "file_name", (F.col("_i") + 1).cast("bigint").alias("src_line"), "received_at")
+    reject = F.struct(*[F.col(c) for c in REJECT_COLUMNS])
+    return kept.select(
+        *values,
+        "file_name",
+        (F.col("_i") + 1).cast("bigint").alias("src_line"),
+        "received_at",
+        F.when(~is_record, reject).alias(REJECT_STRUCT),
+        KIND_COLUMN,
+    )
+
+
+def _of_kind(outputs: DataFrame, kind: str) -> DataFrame:
+    if KIND_COLUMN in outputs.columns:
+        return outputs.where(F.col(KIND_COLUMN) == kind)
+    return outputs
+
+
+def landed_part(outputs: DataFrame) -> DataFrame:
+    """The landed records of :func:`landing_outputs`, or of its stored ``record`` partition."""
+    return _of_kind(outputs, RECORD_KIND).select(*LANDED_RECORD_COLUMNS)
+
+
+def reject_part(outputs: DataFrame) -> DataFrame:
+    """The reject report of :func:`landing_outputs`, or of its stored ``reject`` partition."""
+    return _of_kind(outputs, REJECT_KIND).select(f"{REJECT_STRUCT}.*")
+
+
+def land_with_rejects(spark: SparkSession, drops: DataFrame, run_root: str) -> tuple[str, str]:
+    """Parse every delivered file once; store its records and the reject report. Returns both paths.
+
+    The combined output is written partitioned by kind, so the landed records
+    and the rejected files land in ``<run_root>/landing/_kind=record`` and
+    ``.../_kind=reject`` in one pass. A kind with no rows still gets an empty
+    table, so both paths can always be read.
+    """
+    outputs = landing_outputs(drops)
+    landing = f"{run_root}/landing"
+    outputs.write.mode("overwrite").partitionBy(KIND_COLUMN).parquet(landing)
+    paths = []
+    for kind in (RECORD_KIND, REJECT_KIND):
+        path = f"{landing}/{KIND_COLUMN}={kind}"
+        if not table_exists(spark, path):
+            empty = spark.createDataFrame([], outputs.drop(KIND_COLUMN).schema)
+            write_table(empty, path)
+        paths.append(path)
+    return paths[0], paths[1]
+
+
+def reject_report(drops: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Files that fail validation: missing required columns or records longer than the header."""
+    v = validated(drops, required)
+    return v.where(_rejected(v)).select(*REJECT_COLUMNS)
+
+
+def land_records(
+    drops: DataFrame,
+    required: Sequence[str] = REQUIRED_COLUMNS,
+    optional: Sequence[str] = OPTIONAL_COLUMNS,
+) -> DataFrame:
+    """Data records of accepted files as text rows, columns taken by header name.
+
+    The ``record`` rows of :func:`landing_outputs`: the required and optional
+    columns (text), ``file_name``, ``src_line`` (1-based record ordinal) and
+    ``received_at``.
+    """
+    return landed_part(landing_outputs(drops, required, optional))
 
 
 def defective_records(drops: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,6 +23,17 @@ def write_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
     return {name: write_table(df, f"{root.rstrip('/')}/{name}") for name, df in tables.items()}
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table (the schema is read, no data)."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def read_tables(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     """Read tables back from their folders."""
     return {name: spark.read.parquet(path) for name, path in paths.items()}

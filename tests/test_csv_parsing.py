@@ -8,7 +8,17 @@ import os
 
 import pytest
 
-from starloom.sources.deliveries import csv_scan, defective_records, drop_audit, land_records, require_columns
+from starloom.sources.deliveries import (
+    csv_scan,
+    defective_records,
+    drop_audit,
+    land_records,
+    land_with_rejects,
+    landed_part,
+    reject_part,
+    reject_report,
+    require_columns,
+)
 from starloom.spec import REQUIRED_COLUMNS
 
 SCHEMA = "drop_id bigint, file_name string, received_at timestamp, body string"
@@ -98,3 +108,21 @@ def test_defective_records_match_reference(spark, data_root):
     # The reported text is the record itself: parsing it again gives the same field count.
     for r in rows:
         assert len(reference_records(r["record"] + "\n")[0]) == r["record_fields"]
+
+
+def test_one_pass_landing_stores_records_and_rejects(spark, data_root, scratch):
+    drops = spark.read.parquet(os.path.join(data_root, "sf0.01", "csv_drops.parquet"))
+    raw_path, rejects_path = land_with_rejects(spark, drops, os.path.join(scratch, "run"))
+    as_set = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert as_set(reject_part(spark.read.parquet(rejects_path))) == as_set(reject_report(drops))
+    assert as_set(landed_part(spark.read.parquet(raw_path))) == as_set(land_records(drops))
+
+
+def test_one_pass_landing_of_rejected_files_only(spark, scratch):
+    # A made-up delivery whose only file lacks the giro column.
+    body = ",".join(c for c in REQUIRED_COLUMNS if c != "giro") + "\n" + ",".join(["1"] * 11) + "\n"
+    drops = spark.createDataFrame([(7, "made-up.csv", None, body)], SCHEMA)
+    raw_path, rejects_path = land_with_rejects(spark, drops, os.path.join(scratch, "run"))
+    assert spark.read.parquet(raw_path).count() == 0
+    rejects = reject_part(spark.read.parquet(rejects_path)).collect()
+    assert [(r["drop_id"], list(r["missing_columns"]), r["overlong_records"]) for r in rejects] == [(7, ["giro"], 0)]
