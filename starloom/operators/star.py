@@ -111,11 +111,18 @@ def build_dimension(
 
 
 def member_sizes(members: DataFrame, dims: Sequence[Dimension] = DIMENSIONS) -> dict[str, DimensionSize]:
-    """Row count and text bytes of every dimension, in one small aggregate job."""
+    """Row count and text bytes of every dimension, in one small aggregate job.
+
+    When the members carry ``_rows`` (source rows per tuple), its total is
+    reported as each dimension's ``source_rows``.
+    """
     width = _slots(dims)
     text = sum((F.coalesce(F.octet_length(f"_k{j}"), F.lit(0)) for j in range(width)), F.lit(0))
-    rows = members.groupBy("_dim").agg(F.count(F.lit(1)).alias("n"), F.sum(text + 8).alias("b")).collect()
-    found = {r["_dim"]: DimensionSize(int(r["n"]), int(r["b"] or 0)) for r in rows}
+    weight = F.col("_rows") if "_rows" in members.columns else F.lit(0)
+    rows = members.groupBy("_dim").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(text + 8).alias("b"), F.sum(weight).alias("w")
+    ).collect()
+    found = {r["_dim"]: DimensionSize(int(r["n"]), int(r["b"] or 0), int(r["w"] or 0)) for r in rows}
     return {d.name: found.get(i, DimensionSize(0, 0)) for i, d in enumerate(dims)}
 
 
@@ -284,16 +291,18 @@ def new_members(
     clean: DataFrame,
     dims: Sequence[Dimension] = DIMENSIONS,
     order: Sequence[str] = SOURCE_ORDER,
+    firsts: DataFrame | None = None,
 ) -> DataFrame:
     """Tuples of ``clean`` not yet in ``existing``, keyed after each dimension's largest key.
 
     Existing keys never change. New tuples are numbered N+1, N+2, ... per
     dimension in order of first appearance among the new rows. The largest
     existing key per dimension is a table of one row per dimension.
+    ``firsts`` is :func:`first_positions` of ``clean`` when already computed.
     """
     width = _slots(dims)
     tuple_cols = [f"_k{j}" for j in range(width)]
-    firsts = first_positions(clean, dims, order)
+    firsts = firsts if firsts is not None else first_positions(clean, dims, order)
     known = existing.select("_dim", *tuple_cols)
     cond = firsts["_dim"] == known["_dim"]
     for c in tuple_cols:
@@ -305,3 +314,20 @@ def new_members(
         "_key", (F.col("_key") + F.coalesce(F.col("_top"), F.lit(0))).cast("bigint")
     )
     return shifted.select("_dim", *tuple_cols, "_key")
+
+
+def batch_members(members: DataFrame, firsts: DataFrame, dims: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """The numbered members holding the tuples of one batch, with the batch's rows per tuple.
+
+    ``members`` are all stored members (``_dim``, ``_k*``, ``_key``), new ones
+    included; ``firsts`` is :func:`first_positions` of the batch. Both are
+    dimension-sized, and every tuple of the batch matches exactly one member.
+    Columns: ``_dim``, ``_k*``, ``_key``, ``_rows``.
+    """
+    tuple_cols = [f"_k{j}" for j in range(_slots(dims))]
+    cond = firsts["_dim"] == members["_dim"]
+    for c in tuple_cols:
+        cond = cond & firsts[c].eqNullSafe(members[c])
+    return firsts.join(members, cond).select(
+        firsts["_dim"], *[firsts[c] for c in tuple_cols], members["_key"], firsts["_rows"]
+    )

@@ -12,7 +12,7 @@ from starloom.operators.analytics import top_k
 from starloom.operators.clean import clean_complaints
 from starloom.plans.cleaning import CLEAN_COMPLAINTS_SQL, clean_rows, landed_rows
 from starloom.plans.history import first_load
-from starloom.session import fresh_dir
+from starloom.session import checkpoint_dir, fresh_dir
 from starloom.sources.warehouse import register_tables, write_table
 from starloom.spec import (
     DIMENSION_BY_NAME,
@@ -144,14 +144,21 @@ def extend_star(spark: SparkSession, clean: DataFrame, root: str) -> dict[str, s
     keys looked up in the extended dimensions. Existing rows are not rewritten.
     """
     paths = {name: f"{root}/{name}" for name in (FACT_TABLE, *[d.name for d in DIMENSIONS])}
+    checkpoint_dir(spark)
     stored = {d.name: spark.read.parquet(paths[d.name]) for d in DIMENSIONS}
     existing = star_ops.members_of(stored)
-    added = star_ops.new_members(existing, clean).checkpoint(eager=True)
+    firsts = star_ops.first_positions(clean).checkpoint(eager=True)
+    added = star_ops.new_members(existing, clean, firsts=firsts).checkpoint(eager=True)
     for d in DIMENSIONS:
         write_table(star_ops.dimension_from_members(added, DIMENSIONS, d), paths[d.name], mode="append")
     extended = {d.name: spark.read.parquet(paths[d.name]) for d in DIMENSIONS}
-    sizes = star_ops.member_sizes(star_ops.members_of(extended))
-    fact = star_ops.build_fact(clean, extended, DIMENSIONS, sizes)
+    # Only the members this batch holds are looked up, with its rows per
+    # tuple, so the fact build sizes, broadcasts and splits hot tuples as a
+    # full build does.
+    batch = star_ops.batch_members(star_ops.members_of(extended), firsts).checkpoint(eager=True)
+    sizes = star_ops.member_sizes(batch)
+    tables = {d.name: star_ops.dimension_from_members(batch, DIMENSIONS, d) for d in DIMENSIONS}
+    fact = star_ops.build_fact(clean, tables, DIMENSIONS, sizes, batch)
     write_table(fact, paths[FACT_TABLE], mode="append")
     return paths
 

@@ -12,6 +12,8 @@ from starloom.operators import star as star_ops
 from starloom.operators.clean import clean_complaints
 from starloom.operators.star import build_star
 from starloom.plans import cleaning, modelling, refresh, reports
+from starloom.plans import history as history_plans
+from starloom.spec import REQUIRED_COLUMNS
 from starloom.streaming import landing
 
 
@@ -209,3 +211,37 @@ def test_hot_tuples_split_off_give_the_same_star(spark, clean_small):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {"starloom.skew.minHotRows": "1", "spark.sql.shuffle.partitions": "64", "starloom.broadcast.maxBytes": "4000"}],
+    ids=["broadcast", "hot-split"],
+)
+def test_extended_star_keys_every_row_and_keeps_old_keys(spark, clean_small, scratch, settings):
+    before_conf = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        cutoff = history_plans.first_load()
+        root = os.path.join(scratch, "star")
+        modelling.publish_star_from_clean(spark, clean_small.where(cutoff), root)
+        dims = [d.name for d in star_ops.DIMENSIONS]
+        as_set = lambda df: sorted(map(tuple, df.collect()), key=str)
+        first_run = {name: set(as_set(spark.read.parquet(os.path.join(root, name)))) for name in dims}
+        modelling.extend_star(spark, clean_small.where(~cutoff), root)
+        tables = {name: spark.read.parquet(os.path.join(root, name)) for name in ["fact_quejas", *dims]}
+        for name in dims:
+            after = as_set(tables[name])
+            assert first_run[name] <= set(after)
+            keys = sorted(r[0] for r in after)
+            assert keys == list(range(1, len(keys) + 1))
+        cols = list(REQUIRED_COLUMNS)
+        rebuilt = star_ops.rebuild_from_star(tables).select(*cols)
+        assert as_set(rebuilt) == as_set(clean_small.select(*cols))
+    finally:
+        for k, v in before_conf.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
