@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.time import delay_days, month_of, utc_micros_of_midnight, utc_month
@@ -21,17 +21,43 @@ def per_office_month(clean: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(clean: DataFrame) -> DataFrame:
-    """Per UTC delivery month: rows, dated rows, rows arriving over 30 days after filing, longest delay."""
+def _lateness_counts() -> list[Column]:
+    """Rows, dated rows, rows arriving over 30 days after filing, and the longest delay in days."""
     dated = F.col("fecha_ingreso").isNotNull()
     late = dated & (
         F.unix_micros("received_at") > utc_micros_of_midnight("fecha_ingreso") + F.lit(_THIRTY_DAYS_MICROS)
     )
-    return clean.groupBy(utc_month("received_at").alias("month")).agg(
+    return [
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(dated).alias("dated"),
         F.count_if(late).alias("late"),
         F.max(F.when(dated, delay_days("fecha_ingreso", "received_at"))).cast("int").alias("max_delay_days"),
+    ]
+
+
+def late_arrivals(clean: DataFrame) -> DataFrame:
+    """Per UTC delivery month: rows, dated rows, rows arriving over 30 days after filing, longest delay."""
+    return clean.groupBy(utc_month("received_at").alias("month")).agg(*_lateness_counts())
+
+
+def daily_lateness(clean: DataFrame) -> DataFrame:
+    """The counts of :func:`late_arrivals` per UTC day of arrival, as event-time windows.
+
+    Grouping by a one-day window of ``received_at`` (days start at UTC
+    midnight) lets a stream with a watermark on ``received_at`` drop the state
+    of days it has passed. Columns: ``day`` (window start) and the counts.
+    """
+    daily = clean.groupBy(F.window("received_at", "1 day")).agg(*_lateness_counts())
+    return daily.select(F.col("window.start").alias("day"), "row_count", "dated", "late", "max_delay_days")
+
+
+def monthly_from_daily(daily: DataFrame) -> DataFrame:
+    """Roll per-day counts of :func:`daily_lateness` up to the month rows of :func:`late_arrivals`."""
+    return daily.groupBy(utc_month("day").alias("month")).agg(
+        F.sum("row_count").cast("bigint").alias("row_count"),
+        F.sum("dated").cast("bigint").alias("dated"),
+        F.sum("late").cast("bigint").alias("late"),
+        F.max("max_delay_days").cast("int").alias("max_delay_days"),
     )
 
 

@@ -12,9 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.operators import timeline
 from starloom.operators.history import read_merged
 from starloom.plans.cleaning import CLEAN_COMPLAINTS_SQL, LANDED_TABLE
-from starloom.plans.history import LATEST_CASE_STATUS_SQL
+from starloom.plans.history import LATE_ARRIVALS_SQL, LATEST_CASE_STATUS_SQL
 from starloom.session import fresh_dir
 from starloom.streaming import landing
 
@@ -48,6 +49,12 @@ def stream_unresolved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(_run_twice(spark, data_dir, landing.start_unresolved_counts))
 
 
+def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery month, rows arriving over 30 days after filing, kept up to date per day as rows arrive."""
+    daily = read_merged(spark, _run_twice(spark, data_dir, landing.start_late_arrivals))
+    return timeline.monthly_from_daily(daily)
+
+
 # Reference SQL (DuckDB dialect) for the final state of each stream, used by the tests.
 
 STREAM_CLEAN_LANDING_SQL = CLEAN_COMPLAINTS_SQL
@@ -65,3 +72,5 @@ STREAM_UNRESOLVED_COUNTS_SQL = f"""
 SELECT giro, CAST(count(*) AS BIGINT) AS total_quejas FROM ({CLEAN_COMPLAINTS_SQL}) c
 WHERE estado_procesal = 'No Conciliada' GROUP BY giro
 """
+
+STREAM_LATE_ARRIVALS_SQL = LATE_ARRIVALS_SQL

@@ -10,7 +10,10 @@ survives restarts:
   by a watermark on arrival time (copies of a line share their arrival time);
 * the latest version per id is upserted batch by batch into a bucketed table;
   the merge is idempotent, so a batch replayed after a failure changes nothing;
-* running counts are a stateful streaming aggregation.
+* running counts are a stateful streaming aggregation;
+* late-arrival counts are kept per UTC day of arrival in event-time windows;
+  a watermark on the arrival time lets the state of past days go, and each
+  trigger's updated days replace their stored rows (idempotent upsert).
 
 The date format of the filing date is fixed in advance: a stream cannot look
 ahead to detect it.
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.operators import timeline
 from starloom.operators.clean import clean_complaints
 from starloom.operators.history import merge_latest
 from starloom.spec import UNRESOLVED_STATUS
@@ -29,6 +33,8 @@ from starloom.spec import UNRESOLVED_STATUS
 DEFAULT_DATE_FORMAT = "yyyy-MM-dd"
 # How far behind the newest arrival a copy of a line may still arrive.
 DEFAULT_DUPLICATE_HORIZON = "1 day"
+# How far behind the newest arrival a row of an earlier day may still arrive.
+DEFAULT_ARRIVAL_HORIZON = "2 days"
 
 
 def landed_stream(
@@ -132,3 +138,33 @@ def start_unresolved_counts(
 
     writer = counts.writeStream.foreachBatch(replace).outputMode("complete")
     return _run(writer, checkpoint, available_now)
+
+
+def start_late_arrivals(
+    rows: DataFrame,
+    table: str,
+    checkpoint: str,
+    date_format: str = DEFAULT_DATE_FORMAT,
+    horizon: str = DEFAULT_ARRIVAL_HORIZON,
+    buckets: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep per-day late-arrival counts of the arriving rows in the table at ``table``, keyed by day.
+
+    Rows are cleaned and counted in one-day event-time windows of
+    ``received_at``. The watermark (``horizon`` behind the newest arrival)
+    bounds the state to the days still open; files arrive in ``received_at``
+    order, so rows of a day passed by the watermark do not come any more. Each
+    trigger emits the days it changed with their full totals (update mode),
+    and they replace the stored rows of those days: an upsert keyed by day in
+    which the newer trigger wins, so replaying a trigger changes nothing.
+    """
+    clean = clean_complaints(rows, date_format=date_format).withWatermark("received_at", horizon)
+    daily = timeline.daily_lateness(clean)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        stamped = batch.withColumn("_trigger", F.lit(batch_id).cast("bigint"))
+        merge_latest(stamped, table, key="day", order=("_trigger",), buckets=buckets)
+
+    writer = daily.writeStream.foreachBatch(upsert).outputMode("update")
+    return _run(writer, checkpoint, available_now)

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators import estimates, history, quality
+from starloom.operators import estimates, history, quality, timeline
 from starloom.operators import star as star_ops
 from starloom.operators.clean import clean_complaints
 from starloom.operators.star import build_star
@@ -72,12 +72,14 @@ def test_streams_survive_restarts(spark, data_root, scratch):
         stream = landing.landed_stream(spark, os.path.join(source, "y=*"), max_files_per_trigger=1)
         start(stream, sink, state).awaitTermination()
 
-    sinks = {n: (os.path.join(scratch, n), os.path.join(scratch, n + "-state")) for n in ("clean", "dedupe", "latest", "counts")}
+    names = ("clean", "dedupe", "latest", "counts", "late")
+    sinks = {n: (os.path.join(scratch, n), os.path.join(scratch, n + "-state")) for n in names}
     starts = {
         "clean": landing.start_clean_landing,
         "dedupe": landing.start_dedupe_lines,
         "latest": landing.start_latest_status,
         "counts": landing.start_unresolved_counts,
+        "late": landing.start_late_arrivals,
     }
     deliver(first)
     for n in starts:
@@ -98,6 +100,8 @@ def test_streams_survive_restarts(spark, data_root, scratch):
         history.latest_per_key(clean_all).select(*latest_cols)
     )
     assert as_set(spark.read.parquet(sinks["counts"][0])) == as_set(modelling.unresolved_by_giro(clean_all))
+    late_daily = history.read_merged(spark, sinks["late"][0])
+    assert as_set(timeline.monthly_from_daily(late_daily)) == as_set(timeline.late_arrivals(clean_all))
 
 
 def test_estimates_are_within_bounds(spark, clean_small):

@@ -53,6 +53,7 @@ CASES = [
     ("stream_dedupe_lines", streams.stream_dedupe_lines, streams.STREAM_DEDUPE_LINES_SQL),
     ("stream_latest_status", streams.stream_latest_status, streams.STREAM_LATEST_STATUS_SQL),
     ("stream_unresolved_counts", streams.stream_unresolved_counts, streams.STREAM_UNRESOLVED_COUNTS_SQL),
+    ("stream_late_arrivals", streams.stream_late_arrivals, streams.STREAM_LATE_ARRIVALS_SQL),
     ("top_unresolved_giros", reports.top_unresolved_giros, reports.TOP_UNRESOLVED_GIROS_SQL),
     ("fact_with_categories", reports.fact_with_categories, reports.FACT_WITH_CATEGORIES_SQL),
     ("unresolved_cases", reports.unresolved_cases, reports.UNRESOLVED_CASES_SQL),
