@@ -87,6 +87,23 @@ def merge_candidates(members: DataFrame, key: str, folded: Sequence[str], weight
     )
 
 
+def fold_inflation(dim: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Members of a dimension and how many remain once every natural-key column is folded.
+
+    One row: ``members``, ``folded_members`` (distinct folded tuples, null an
+    ordinary value) and ``variant_members``, the members that exist only as
+    spellings of another. Folding runs once per member, not per fact row.
+    """
+    folded = dim.select(*[fold_key(c).alias(f"_fold{j}") for j, c in enumerate(columns)])
+    per_tuple = folded.groupBy(*folded.columns).agg(F.count(F.lit(1)).alias("_n"))
+    counts = per_tuple.agg(F.sum("_n").alias("members"), F.count(F.lit(1)).alias("folded_members"))
+    return counts.select(
+        F.coalesce(F.col("members"), F.lit(0)).cast("bigint").alias("members"),
+        F.col("folded_members").cast("bigint"),
+        (F.coalesce(F.col("members"), F.lit(0)) - F.col("folded_members")).cast("bigint").alias("variant_members"),
+    )
+
+
 def linked_groups(clean: DataFrame, node: str = "razon_social", link: str = "nombre_comercial") -> DataFrame:
     """Connected components of ``node`` values linked by sharing a non-empty ``link`` value.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from starloom.operators.history import status_history
 from starloom.operators import estimates, quality
 from starloom.plans.cleaning import WHITESPACE_SQL, CLEAN_COMPLAINTS_SQL, clean_rows
 from starloom.plans.reports import published
-from starloom.spec import FACT_TABLE
+from starloom.spec import DIMENSIONS, FACT_TABLE
 
 
 def giro_sector_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,22 @@ def provider_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.merge_candidates(members, "proveedor_id", ["razon_social"], "complaints")
 
 
+def dimension_fold_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published dimension: members, members left after folding spellings, and the difference.
+
+    Natural-key values fold as in :func:`provider_name_variants`; the
+    difference counts members that split one real value by case, padding,
+    invisible characters or accent encoding.
+    """
+    parts = [
+        quality.fold_inflation(published(spark, data_dir, d.name), d.columns).select(
+            F.lit(d.short_name).alias("dimension"), "*"
+        )
+        for d in DIMENSIONS
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def approx_distinct_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct (legal name, trade name) pairs per state."""
     return estimates.distinct_per_group(
@@ -171,3 +189,11 @@ SELECT m.proveedor_id, m.razon_social, m.nombre_comercial, m.complaints, g.merge
        CAST(g.group_size AS BIGINT) AS group_size
 FROM m JOIN g ON m.f0 = g.f0
 """
+
+DIMENSION_FOLD_INFLATION_SQL = " UNION ALL ".join(
+    f"""SELECT '{d.short_name}' AS dimension, CAST(count(*) AS BIGINT) AS members,
+       CAST(count(DISTINCT ({", ".join(_fold_sql(c) for c in d.columns)},)) AS BIGINT) AS folded_members,
+       CAST(count(*) - count(DISTINCT ({", ".join(_fold_sql(c) for c in d.columns)},)) AS BIGINT) AS variant_members
+FROM pub_{d.name}"""
+    for d in DIMENSIONS
+)

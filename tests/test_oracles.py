@@ -49,6 +49,7 @@ CASES = [
     ("claimed_amount_by_giro", quality.claimed_amount_by_giro, quality.CLAIMED_AMOUNT_BY_GIRO_SQL),
     ("status_transitions", quality.status_transitions, quality.STATUS_TRANSITIONS_SQL),
     ("provider_merge_candidates", quality.provider_merge_candidates, quality.PROVIDER_MERGE_CANDIDATES_SQL),
+    ("dimension_fold_inflation", quality.dimension_fold_inflation, quality.DIMENSION_FOLD_INFLATION_SQL),
     ("stream_clean_landing", streams.stream_clean_landing, streams.STREAM_CLEAN_LANDING_SQL),
     ("stream_dedupe_lines", streams.stream_dedupe_lines, streams.STREAM_DEDUPE_LINES_SQL),
     ("stream_latest_status", streams.stream_latest_status, streams.STREAM_LATEST_STATUS_SQL),
