@@ -134,7 +134,12 @@ def storage_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = refresh(spark, drops, root, "sizes")
     csv = drops.agg(F.sum(F.octet_length("body")).cast("bigint").alias("bytes")).first()
     csv_bytes = int(csv["bytes"] or 0)
-    parts = [spark.range(1).select(F.lit("csv_source").alias("table_name"), F.lit(None).cast("bigint").alias("rows"), F.lit(csv_bytes).cast("bigint").alias("bytes"))]
+    source = spark.range(1).select(
+        F.lit("csv_source").alias("table_name"),
+        F.lit(None).cast("bigint").alias("rows"),
+        F.lit(csv_bytes).cast("bigint").alias("bytes"),
+    )
+    parts = [source]
     for name in REFRESH_TABLES:
         files = (
             spark.read.format("binaryFile")

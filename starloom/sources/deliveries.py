@@ -242,7 +242,8 @@ def defective_records(drops: DataFrame) -> DataFrame:
     recs = with_records(drops)
     width = F.size(_header(F.col("_records")))
     numbered = F.transform(
-        _data(F.col("_records")), lambda r, i: F.struct((i + 1).alias("no"), r["raw"].alias("raw"), F.size(r["fields"]).alias("n"))
+        _data(F.col("_records")),
+        lambda r, i: F.struct((i + 1).alias("no"), r["raw"].alias("raw"), F.size(r["fields"]).alias("n")),
     )
     bad = F.filter(numbered, lambda r: r["n"] != width)
     exploded = recs.select("drop_id", "file_name", width.alias("_width"), F.explode(bad).alias("_r"))
