@@ -85,8 +85,12 @@ def test_audit_and_landing_agree_with_reference(spark, data_root):
         assert landed_counts.get(name, 0) == (len(data) if accepted else 0)
 
 
-def test_defective_records_match_reference(spark, data_root):
-    drops = spark.read.parquet(os.path.join(data_root, "sf0.01", "csv_drops.parquet"))
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_defective_records_match_reference(spark, data_root, sub):
+    path = os.path.join(data_root, sub, "csv_drops.parquet")
+    if not os.path.exists(path):
+        pytest.skip(f"no {sub} folder")
+    drops = spark.read.parquet(path)
     # Bodies made up for the test: short, long, blank-line and quoted-newline records.
     extra = spark.createDataFrame(
         [(-1, "made-up.csv", None, 'a,b,c\r\n1,2\r\n\r\n"x\ny",2,3,4\r\n1,2,3\r\n,,,\r\n'), (-2, "header-only.csv", None, "a,b")],
