@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from starloom.sources.csv_lines import read_records
 from starloom.sources.deliveries import (
     csv_scan,
     defective_records,
@@ -130,3 +131,43 @@ def test_one_pass_landing_of_rejected_files_only(spark, scratch):
     assert spark.read.parquet(raw_path).count() == 0
     rejects = reject_part(spark.read.parquet(rejects_path)).collect()
     assert [(r["drop_id"], list(r["missing_columns"]), r["overlong_records"]) for r in rejects] == [(7, ["giro"], 0)]
+
+
+@pytest.mark.parametrize("split_bytes", ["256", "4096"])
+def test_split_reading_matches_whole_file_parsing(spark, data_root, scratch, split_bytes):
+    path = os.path.join(data_root, "sf0.001", "csv_drops.parquet")
+    rows = spark.read.parquet(path).select("drop_id", "body").collect()
+    # Made-up bodies: a literal quote inside an unquoted field, quoted line
+    # breaks (LF and CRLF) near split boundaries, blank lines, no final ending.
+    made_up = [
+        'a,b,c\nx"y,"q\n\nr",z\n"",,"\r\n"\r\n\n1,2,3',
+        "a,b\r\n" + "\r\n".join(f'{i},"line one\r\nline ""two"""' for i in range(40)) + "\r\n",
+    ]
+    bodies = {r["drop_id"]: r["body"] for r in rows}
+    bodies.update({-(i + 1): b for i, b in enumerate(made_up)})
+    folder = os.path.join(scratch, "files")
+    os.makedirs(folder)
+    for drop_id, body in bodies.items():
+        with open(os.path.join(folder, f"d{drop_id}.csv"), "wb") as f:
+            f.write(body.encode("utf-8"))
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        got = {
+            (os.path.basename(r["file_name"]), r["record_no"], tuple(r["fields"]))
+            for r in read_records(spark, folder).collect()
+        }
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    want = {
+        (f"d{drop_id}.csv", no, tuple(fields))
+        for drop_id, body in bodies.items()
+        for no, fields in enumerate(reference_records(body))
+    }
+    assert got == want
