@@ -22,6 +22,7 @@ from starloom.plans.deliveries import delivered_files
 from starloom.plans.modelling import publish_star_from_clean
 from starloom.session import fresh_dir
 from starloom.sources import deliveries as drops_ops
+from starloom.sources.csv_lines import land_files_with_rejects
 from starloom.sources.warehouse import register_tables, write_table
 from starloom.spec import DIMENSIONS, FACT_TABLE, LANDED_COLUMNS
 
@@ -52,10 +53,40 @@ def refresh(
     reporting or to stop a run in tests). Returns the published table paths.
     """
     drops_ops.require_source(drops)
+    return _refresh_after_landing(
+        spark, root, run_id, lambda run_root: drops_ops.land_with_rejects(spark, drops, run_root), after_write
+    )
+
+
+def refresh_files(
+    spark: SparkSession,
+    path: str,
+    root: str,
+    run_id: str,
+    after_write: Callable[[str], None] | None = None,
+) -> dict[str, str]:
+    """:func:`refresh` for the CSV files under ``path``, read in splits rather than one value per file.
+
+    Files are cut into records from their lines (see
+    :mod:`starloom.sources.csv_lines`), so a very large file is read by many
+    tasks. A missing ``path`` fails before anything is written.
+    """
+    return _refresh_after_landing(
+        spark, root, run_id, lambda run_root: land_files_with_rejects(spark, path, run_root), after_write
+    )
+
+
+def _refresh_after_landing(
+    spark: SparkSession,
+    root: str,
+    run_id: str,
+    land: Callable[[str], tuple[str, str]],
+    after_write: Callable[[str], None] | None,
+) -> dict[str, str]:
     run_root = f"{root.rstrip('/')}/runs/{run_id}"
     notify = after_write or (lambda name: None)
 
-    raw_path, _ = drops_ops.land_with_rejects(spark, drops, run_root)
+    raw_path, _ = land(run_root)
     notify("raw")
     rows = landed_as_rows(spark.read.parquet(raw_path))
     clean_path = write_table(clean_complaints(rows), f"{run_root}/clean")

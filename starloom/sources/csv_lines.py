@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.sources import deliveries
 from starloom.sources.csv_text import fields_of
 
 # A quoted field's body: characters other than quotes, and doubled quotes.
@@ -180,3 +181,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.col("_record").cast("bigint").alias("record_no"),
         text.alias("record"),
     ).withColumn("fields", fields_of(F.col("record")))
+
+
+def land_files_with_rejects(spark: SparkSession, path: str, run_root: str) -> tuple[str, str]:
+    """Read the CSV files under ``path`` in splits, validate and land them; return the record and reject paths.
+
+    The splittable counterpart of
+    :func:`starloom.sources.deliveries.land_with_rejects`, for files too large
+    or too skewed in size to be read as one value each.
+    """
+    from_records = deliveries.landing_outputs_from_records(read_records(spark, path))
+    return deliveries.store_landing(spark, from_records, run_root)

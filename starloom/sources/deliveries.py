@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.csv_text import is_blank_line, parsed_records, physical_lines
+from starloom.session import checkpoint_dir
 from starloom.sources.warehouse import table_exists, write_table
 from starloom.spec import OPTIONAL_COLUMNS, REQUIRED_COLUMNS
 
@@ -189,15 +190,73 @@ def reject_part(outputs: DataFrame) -> DataFrame:
     return _of_kind(outputs, REJECT_KIND).select(f"{REJECT_STRUCT}.*")
 
 
-def land_with_rejects(spark: SparkSession, drops: DataFrame, run_root: str) -> tuple[str, str]:
-    """Parse every delivered file once; store its records and the reject report. Returns both paths.
+def landing_outputs_from_records(
+    records: DataFrame,
+    required: Sequence[str] = REQUIRED_COLUMNS,
+    optional: Sequence[str] = OPTIONAL_COLUMNS,
+) -> DataFrame:
+    """:func:`landing_outputs` for files already cut into records (one row per record).
+
+    ``records`` has ``drop_id``, ``file_name``, ``received_at``, ``record_no``
+    (0 for the header) and ``fields``, as
+    :func:`starloom.sources.csv_lines.read_records` gives for files read in
+    splits. The verdict per file (missing columns, over-long records) is a
+    grouped count over the records joined to their file's header, so a large
+    file is judged by many tasks. The records are checkpointed once, since the
+    verdict and the landing both read them. A file with no record at all
+    (zero bytes) yields no row.
+    """
+    checkpoint_dir(records.sparkSession)
+    records = records.select("drop_id", "file_name", "received_at", "record_no", "fields").checkpoint(eager=True)
+    cols = list(required) + list(optional)
+    headers = records.where(F.col("record_no") == 0).select(
+        "drop_id",
+        "file_name",
+        "received_at",
+        missing_columns(F.col("fields"), required).alias("missing_columns"),
+        F.size("fields").alias("_width"),
+        *[F.array_position(F.col("fields"), c).alias(f"_pos_{c}") for c in cols],
+    )
+    data = records.where(F.col("record_no") > 0).select("file_name", "record_no", "fields")
+    overlong = (
+        data.join(headers.select("file_name", "_width"), "file_name")
+        .groupBy("file_name")
+        .agg(F.count_if(F.size("fields") > F.col("_width")).alias("overlong_records"))
+    )
+    verdict = headers.join(overlong, "file_name", "left").withColumn(
+        "overlong_records", F.coalesce(F.col("overlong_records"), F.lit(0)).cast("bigint")
+    )
+    rejected = (F.size("missing_columns") > 0) | (F.col("overlong_records") > 0)
+    verdict = verdict.withColumn("_rejected", rejected)
+    reject = F.struct(*[F.col(c) for c in REJECT_COLUMNS])
+    landed = data.join(verdict.where(~F.col("_rejected")), "file_name").select(
+        *[
+            F.when(F.col(f"_pos_{c}") > 0, F.try_element_at(F.col("fields"), F.col(f"_pos_{c}").cast("int"))).alias(c)
+            for c in cols
+        ],
+        "file_name",
+        F.col("record_no").cast("bigint").alias("src_line"),
+        "received_at",
+        F.when(F.lit(False), reject).alias(REJECT_STRUCT),
+        F.lit(RECORD_KIND).alias(KIND_COLUMN),
+    )
+    rejects = verdict.where(F.col("_rejected")).select(
+        *[F.lit(None).cast("string").alias(c) for c in cols],
+        "file_name",
+        F.lit(None).cast("bigint").alias("src_line"),
+        "received_at",
+        reject.alias(REJECT_STRUCT),
+        F.lit(REJECT_KIND).alias(KIND_COLUMN),
+    )
+    return landed.unionByName(rejects)
 
-    The combined output is written partitioned by kind, so the landed records
-    and the rejected files land in ``<run_root>/landing/_kind=record`` and
-    ``.../_kind=reject`` in one pass. A kind with no rows still gets an empty
-    table, so both paths can always be read.
+
+def store_landing(spark: SparkSession, outputs: DataFrame, run_root: str) -> tuple[str, str]:
+    """Write landing outputs partitioned by kind under ``<run_root>/landing``; return the record and reject paths.
+
+    A kind with no rows still gets an empty table, so both paths can always
+    be read.
     """
-    outputs = landing_outputs(drops)
     landing = f"{run_root}/landing"
     outputs.write.mode("overwrite").partitionBy(KIND_COLUMN).parquet(landing)
     paths = []
@@ -210,6 +269,16 @@ def land_with_rejects(spark: SparkSession, drops: DataFrame, run_root: str) -> t
     return paths[0], paths[1]
 
 
+def land_with_rejects(spark: SparkSession, drops: DataFrame, run_root: str) -> tuple[str, str]:
+    """Parse every delivered file once; store its records and the reject report. Returns both paths.
+
+    The combined output is written partitioned by kind, so the landed records
+    and the rejected files land in ``<run_root>/landing/_kind=record`` and
+    ``.../_kind=reject`` in one pass.
+    """
+    return store_landing(spark, landing_outputs(drops), run_root)
+
+
 def reject_report(drops: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Files that fail validation: missing required columns or records longer than the header."""
     v = validated(drops, required)

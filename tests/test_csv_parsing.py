@@ -8,7 +8,8 @@ import os
 
 import pytest
 
-from starloom.sources.csv_lines import read_records
+from starloom.plans import refresh
+from starloom.sources.csv_lines import land_files_with_rejects, read_records
 from starloom.sources.deliveries import (
     csv_scan,
     defective_records,
@@ -171,3 +172,54 @@ def test_split_reading_matches_whole_file_parsing(spark, data_root, scratch, spl
         for no, fields in enumerate(reference_records(body))
     }
     assert got == want
+
+
+def test_split_landing_matches_whole_file_landing(spark, data_root, scratch):
+    drops = spark.read.parquet(os.path.join(data_root, "sf0.01", "csv_drops.parquet"))
+    folder = os.path.join(scratch, "files")
+    os.makedirs(folder)
+    file_of = {}
+    for r in drops.select("drop_id", "file_name", "body").collect():
+        file_of[r["file_name"]] = f"d{r['drop_id']}.csv"
+        file_of[r["drop_id"]] = f"d{r['drop_id']}.csv"
+        with open(os.path.join(folder, f"d{r['drop_id']}.csv"), "wb") as f:
+            f.write(r["body"].encode("utf-8"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes", None)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        raw_path, rejects_path = land_files_with_rejects(spark, folder, os.path.join(scratch, "run"))
+        landed = landed_part(spark.read.parquet(raw_path)).collect()
+        rejects = reject_part(spark.read.parquet(rejects_path)).collect()
+    finally:
+        if before is None:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        else:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    cols = [c for c in landed[0].asDict() if c not in ("file_name", "received_at")] if landed else []
+    got = {(os.path.basename(r["file_name"]), *[r[c] for c in cols]) for r in landed}
+    want = {(file_of[r["file_name"]], *[r[c] for c in cols]) for r in land_records(drops).collect()}
+    assert got == want and len(landed) == len(want)
+    got_rejects = {(os.path.basename(r["file_name"]), tuple(r["missing_columns"]), r["overlong_records"]) for r in rejects}
+    want_rejects = {
+        (file_of[r["drop_id"]], tuple(r["missing_columns"]), r["overlong_records"]) for r in reject_report(drops).collect()
+    }
+    assert got_rejects == want_rejects
+
+
+def test_refresh_from_files_equals_refresh_from_bodies(spark, data_root, scratch):
+    drops = spark.read.parquet(os.path.join(data_root, "sf0.001", "csv_drops.parquet"))
+    folder = os.path.join(scratch, "files")
+    os.makedirs(folder)
+    for r in drops.select("drop_id", "body").collect():
+        with open(os.path.join(folder, f"d{r['drop_id']}.csv"), "wb") as f:
+            f.write(r["body"].encode("utf-8"))
+    from_bodies = refresh.refresh(spark, drops, os.path.join(scratch, "a"), "run")
+    from_files = refresh.refresh_files(spark, folder, os.path.join(scratch, "b"), "run")
+    counts = lambda paths: {r["table_name"]: r["row_count"] for r in refresh.stored_row_counts(spark, paths).collect()}
+    assert counts(from_files) == counts(from_bodies)
+    # Arrival times differ (file times against the table's), so keys may be
+    # numbered in another order; the members are the same.
+    dim = lambda paths: sorted(map(tuple, spark.read.parquet(paths["dim_categoria"]).select("giro", "sector").collect()), key=str)
+    assert dim(from_files) == dim(from_bodies)
+    with pytest.raises(Exception):
+        refresh.refresh_files(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "c"), "run")
