@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.session import checkpoint_dir
 from starloom.sources import deliveries
 from starloom.sources.csv_text import fields_of
 
@@ -77,13 +78,16 @@ def _prefix_state(before: Column, entry: Column) -> Column:
     return ((start + flips) % 2).cast("int")
 
 
-def _broadcast_if_small(table: DataFrame, rows: int, bytes_per_row: int) -> DataFrame:
+def _broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` (one row per file split, already checkpointed) marked for broadcast if its measured size allows."""
     limit = int(table.sparkSession.conf.get("starloom.broadcast.maxBytes", str(64 * 1024 * 1024)))
-    return F.broadcast(table) if rows * bytes_per_row <= limit else table
+    size = table.agg(F.sum(F.octet_length("file_name") + F.lit(32)).alias("b")).first()["b"] or 0
+    return F.broadcast(table) if size <= limit else table
 
 
 def line_states(lines: DataFrame) -> DataFrame:
     """``lines`` with ``_inside``: 1 when the line starts inside a quoted field."""
+    checkpoint_dir(lines.sparkSession)
     kind, value = _transition(F.col("line"))
     marked = lines.withColumns({"_kind": kind, "_value": value})
     in_split = Window.partitionBy("file_name", "_block").orderBy("_seq")
@@ -132,8 +136,7 @@ def line_states(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum(sflip).over(split_before), F.lit(0)).alias("_flips_before"),
         F.max(F.when(F.col("_skind") == 2, split_set)).over(split_before).alias("_set_before"),
     ).select("file_name", "_block", _prefix_state(F.col("_set_before"), F.lit(0)).alias("_entry"))
-    entries = entries.checkpoint(eager=True)
-    entries = _broadcast_if_small(entries, entries.count(), 300)
+    entries = _broadcast_if_small(entries.checkpoint(eager=True))
     joined = scanned.join(entries, ["file_name", "_block"])
     return joined.withColumn("_inside", _prefix_state(F.col("_set_before"), F.col("_entry"))).select(
         *lines.columns, "_inside"
@@ -161,8 +164,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         "file_name",
         "_block",
         F.coalesce(F.sum("_n").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-    ).checkpoint(eager=True)
-    offsets = _broadcast_if_small(offsets, offsets.count(), 300)
+    )
+    offsets = _broadcast_if_small(offsets.checkpoint(eager=True))
     numbered = counted.join(offsets, ["file_name", "_block"]).withColumn(
         "_record", F.col("_offset") + F.col("_starts_upto") - F.lit(1)
     )
