@@ -108,6 +108,9 @@ def line_states(lines: DataFrame) -> DataFrame:
             "_set_upto": F.max(F.when(F.col("_kind") == 2, last_set)).over(upto),
         }
     )
+    # The split table, the record numbering and the records all read this:
+    # store it once so every line is matched and shuffled only once.
+    scanned = scanned.checkpoint(eager=True)
     # Each split as one transition: set (to its last set value, flipped by
     # the flips after it) or a keep/flip by its flip count.
     last = F.max(F.struct("_seq", "_flips_upto", "_set_upto")).alias("_last")
