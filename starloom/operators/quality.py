@@ -110,8 +110,11 @@ def linked_groups(clean: DataFrame, node: str = "razon_social", link: str = "nom
     Min-label propagation over the bipartite node-link graph: every round, each
     link takes the smallest label of its nodes and each node the smallest label
     of its links, both as grouped minimums (reduced map-side, so a link shared
-    by very many nodes is never gathered in one task). Rounds repeat until no
-    label changes; each round's labels are checkpointed to the shared
+    by very many nodes is never gathered in one task). Each round then jumps
+    pointers: a label is itself a node of the same group, so a node also takes
+    its label's label, which makes the number of rounds grow with the logarithm
+    of the group's diameter rather than with the diameter. Rounds repeat until
+    no label changes; each round's labels are checkpointed to the shared
     checkpoint folder to keep the plan short. Returns ``node, group_key,
     group_size`` where ``group_key`` is the smallest node value of the group.
     """
@@ -128,11 +131,17 @@ def linked_groups(clean: DataFrame, node: str = "razon_social", link: str = "nom
     while True:
         link_labels = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("label"))
         offered = edges.join(link_labels, link).groupBy(node).agg(F.min("label").alias("offer"))
-        updated = (
+        propagated = (
             labels.join(offered, node, "left")
             .select(node, F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
+        via = propagated.select(F.col(node).alias("_via"), F.col("label").alias("_far"))
+        updated = (
+            propagated.join(via, propagated["label"] == via["_via"], "left")
+            .select(node, F.least(F.col("label"), F.coalesce(F.col("_far"), F.col("label"))).alias("label"))
+            .checkpoint(eager=True)
+        )
         changed = updated.join(labels.withColumnRenamed("label", "_old"), node).where(F.col("label") != F.col("_old"))
         if not changed.head(1):
             labels = updated
