@@ -200,10 +200,10 @@ def landing_outputs_from_records(
     ``records`` has ``drop_id``, ``file_name``, ``received_at``, ``record_no``
     (0 for the header) and ``fields``, as
     :func:`starloom.sources.csv_lines.read_records` gives for files read in
-    splits. The verdict per file (missing columns, over-long records) is a
+    splits. Each file's status (missing columns, over-long records) is a
     grouped count over the records joined to their file's header, so a large
-    file is judged by many tasks. The records are checkpointed once, since the
-    verdict and the landing both read them. A file with no record at all
+    file is checked by many tasks. The records are checkpointed once, since the
+    status and the landing both read them. A file with no record at all
     (zero bytes) yields no row.
     """
     checkpoint_dir(records.sparkSession)
@@ -223,13 +223,13 @@ def landing_outputs_from_records(
         .groupBy("file_name")
         .agg(F.count_if(F.size("fields") > F.col("_width")).alias("overlong_records"))
     )
-    verdict = headers.join(overlong, "file_name", "left").withColumn(
+    status = headers.join(overlong, "file_name", "left").withColumn(
         "overlong_records", F.coalesce(F.col("overlong_records"), F.lit(0)).cast("bigint")
     )
     rejected = (F.size("missing_columns") > 0) | (F.col("overlong_records") > 0)
-    verdict = verdict.withColumn("_rejected", rejected)
+    status = status.withColumn("_rejected", rejected)
     reject = F.struct(*[F.col(c) for c in REJECT_COLUMNS])
-    landed = data.join(verdict.where(~F.col("_rejected")), "file_name").select(
+    landed = data.join(status.where(~F.col("_rejected")), "file_name").select(
         *[
             F.when(F.col(f"_pos_{c}") > 0, F.try_element_at(F.col("fields"), F.col(f"_pos_{c}").cast("int"))).alias(c)
             for c in cols
@@ -240,7 +240,7 @@ def landing_outputs_from_records(
         F.when(F.lit(False), reject).alias(REJECT_STRUCT),
         F.lit(RECORD_KIND).alias(KIND_COLUMN),
     )
-    rejects = verdict.where(F.col("_rejected")).select(
+    rejects = status.where(F.col("_rejected")).select(
         *[F.lit(None).cast("string").alias(c) for c in cols],
         "file_name",
         F.lit(None).cast("bigint").alias("src_line"),
