@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import line_dedup, minhash, phrase_index, quality_rules, sharding
+from starloom.llm import line_dedup, minhash, packing, phrase_index, quality_rules, sharding, token_counts
 from starloom.session import read_table
 
 
@@ -45,3 +47,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's bytes and tokens, and whether it exceeds 4096 tokens."""
+    model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), model)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's pieces and their places in training sequences of at most 2048 tokens."""
+    model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    return packing.pack(packing.pieces(read_table(spark, data_dir, "documents"), model, 2048), 2048)
