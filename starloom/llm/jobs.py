@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import line_dedup, minhash, packing, phrase_index, quality_rules, sharding, token_counts
+from starloom.llm import (
+    language,
+    line_dedup,
+    minhash,
+    packing,
+    phrase_index,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    token_counts,
+)
 from starloom.session import read_table
 
 
@@ -60,3 +70,23 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None
     """Every document's pieces and their places in training sequences of at most 2048 tokens."""
     model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     return packing.pack(packing.pieces(read_table(spark, data_dir, "documents"), model, 2048), 2048)
+
+
+def _fold(doc_id: str = "doc_id") -> Column:
+    """One of five parts of all documents, by id; models learn from four."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % 5
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance to be of good quality, learnt from labelled ones."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    weights = quality_classifier.fit(docs, labels, _fold() != 0)
+    scored = quality_classifier.score_quality(docs.select("doc_id", "text"), weights)
+    return scored.select("doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learnt from those whose language is given."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language.identify(docs, language.fit(docs, _fold() != 0))
+    return found.select("doc_id", (_fold() == 0).alias("held_out"), "lang_pred", "score")

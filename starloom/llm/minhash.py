@@ -28,49 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.common import saved, small, text_batches
+from starloom.llm.hashing import ODD, mix, word_hashes
 
 SHINGLE = 5
 PERMUTATIONS = 64
 #: Values a band joins. 21 bands of 6 find 99.995 of 100 pairs at similarity 0.85.
 BAND = 6
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """A bijective scrambling of 64-bit integers."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word of a text: words are parted by ASCII white space, A-Z in lower case.
-
-    Works on all bytes at once: a polynomial over each word's bytes, then scrambled.
-    """
-    data = np.frombuffer(text.lower(), dtype=np.uint8)
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
-    inside = np.flatnonzero(~blank)
-    if not len(inside):
-        return np.empty(0, np.uint64)
-    first = np.flatnonzero(np.diff(inside, prepend=-2) != 1)
-    sizes = np.diff(first, append=len(inside))
-    place = np.arange(len(inside)) - np.repeat(first, sizes)
-    terms = (data[inside].astype(np.uint64) + np.uint64(1)) * _powers(int(sizes.max()))[place]
-    return _mix(np.add.reduceat(terms, first) + sizes.astype(np.uint64))
-
-
-_POWERS = np.ones(1, np.uint64)
-
-
-def _powers(n: int) -> np.ndarray:
-    global _POWERS
-    if len(_POWERS) < n:
-        _POWERS = np.concatenate([[np.uint64(1)], np.cumprod(np.full(2 * n, _ODD))])
-    return _POWERS
-
-
 def shingle_set(text: str | None) -> np.ndarray:
     """The sorted hashes of a text's distinct shingles."""
     w = word_hashes((text or "").encode("utf-8", "surrogatepass"))
@@ -80,7 +44,7 @@ def shingle_set(text: str | None) -> np.ndarray:
     n = len(w) - width + 1
     rolled = np.zeros(n, np.uint64)
     for k in range(width):
-        rolled = _mix(rolled * _ODD + w[k : k + n])
+        rolled = mix(rolled * ODD + w[k : k + n])
     return np.unique(rolled)
 
 
@@ -99,7 +63,7 @@ def _bands(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     rows = values.T.reshape(-1)[: n * BAND].reshape(n, BAND)
     out = np.arange(1, n + 1, dtype=np.uint64)
     for k in range(BAND):
-        out = _mix(out * _ODD + rows[:, k])
+        out = mix(out * ODD + rows[:, k])
     return out.view(np.int64)
 
 
@@ -114,7 +78,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 shingles = shingle_set(text.as_py())
                 sizes.append(len(shingles))
                 if len(shingles):
-                    other = _mix(shingles + _ODD)
+                    other = mix(shingles + ODD)
                     keys.append(shingles.sum().tobytes() + other.sum().tobytes())
                     bands.append(_bands(shingles, multipliers))
                 else:
