@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
+    backoff_model,
     language,
     line_dedup,
     minhash,
@@ -90,3 +91,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = language.identify(docs, language.fit(docs, _fold() != 0))
     return found.select("doc_id", (_fold() == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a word model learnt from four fifths of them."""
+    held_out = _fold() == 1
+    scored, model = backoff_model.score(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
