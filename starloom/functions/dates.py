@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 # Candidate patterns in the order they are tried, each with the exact shape a
 # value must have to be read with it. Month-first wins over day-first.
 DATE_PATTERNS: tuple[tuple[str, str], ...] = (
-    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}$"),
-    ("yyyy-MM-dd HH:mm:ss", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
-    ("MM/dd/yyyy", r"^\d{2}/\d{2}/\d{4}$"),
-    ("dd/MM/yyyy", r"^\d{2}/\d{2}/\d{4}$"),
+    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}\z"),
+    ("yyyy-MM-dd HH:mm:ss", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"),
+    ("MM/dd/yyyy", r"^\d{2}/\d{2}/\d{4}\z"),
+    ("dd/MM/yyyy", r"^\d{2}/\d{2}/\d{4}\z"),
 )
 _SHAPES = dict(DATE_PATTERNS)
 
@@ -34,7 +34,7 @@ def parse_timestamp(c: str | Column, fmt: str) -> Column:
         raise ValueError(f"unsupported date pattern {fmt!r}; use one of {list(_SHAPES)}")
     if "HH" in fmt:
         # Build the local date-time from its parts, so no zone is involved.
-        part = lambda i: F.regexp_extract(col, r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", i).cast("int")
+        part = lambda i: F.regexp_extract(col, r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z", i).cast("int")
         value = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
     else:
         value = F.try_to_date(col, fmt).cast("timestamp_ntz")

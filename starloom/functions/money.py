@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # An optional dollar sign, digits (plain, or grouped by commas in threes) and
 # at most two decimals. Anything else is not an amount.
-AMOUNT_PATTERN = r"^\$?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^\$?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{1,2})?\z"
 
 
 def parse_amount(c: str | Column) -> Column:

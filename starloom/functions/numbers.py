@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Digits, optionally followed by a point and zeros only ("2022", "2022.0").
-WHOLE_NUMBER = r"^[0-9]+(\.0+)?$"
+WHOLE_NUMBER = r"^[0-9]+(\.0+)?\z"
 
 
 def to_nullable_int(c: str | Column, name: str = "value") -> Column:

@@ -181,8 +181,8 @@ def column_null_profile(landed: DataFrame, columns: Sequence[str] = TEXT_COLUMNS
 
 
 # Value shapes used by type inference.
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _BOOLEANS = ("True", "False", "TRUE", "FALSE", "true", "false")
 
 

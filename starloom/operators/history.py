@@ -14,16 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.session import checkpoint_dir
 from starloom.spec import LINE_KEY, SOURCE_ORDER
 
-BUCKET_COLUMN = "_bucket"
-BUCKET_COUNT_COLUMN = "_buckets"
-
-
 def dedupe_lines(df: DataFrame, line_key: Sequence[str] = LINE_KEY) -> DataFrame:
     """One row per line; copies of a line are identical, so any one is kept."""
     return df.dropDuplicates(list(line_key))
@@ -66,63 +61,23 @@ def status_history(
     )
 
 
-def bucket_of(key: str, buckets: int):
-    """Storage bucket of a key: a stable hash modulo the bucket count."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def merge_latest(
-    updates: DataFrame,
-    table_path: str,
-    key: str = "_id",
-    order: Sequence[str] = SOURCE_ORDER,
-    buckets: int | None = None,
-) -> str:
-    """Upsert ``updates`` into the Parquet table at ``table_path``, keeping the latest row per key.
+def merge_latest(updates: DataFrame, table_path: str, key: str = "_id", order: Sequence[str] = SOURCE_ORDER) -> str:
+    """Add the latest row per key of ``updates`` to the versions stored at ``table_path``.
 
-    The table is partitioned by a hash bucket of the key. Only the buckets the
-    update touches are read, merged and rewritten (dynamic partition
-    overwrite); untouched buckets stay as they are. The merged rows are
-    checkpointed before the overwrite, so the rewrite never reads the files it
-    replaces. Merging the same rows again leaves the table unchanged.
-    ``buckets`` is fixed when the table is created; by default it is the
-    session's shuffle partition count, so it follows the cluster's sizing.
+    Stored files are never touched: a delivery costs its own size, not the table's.
+    :func:`read_merged` picks each key's latest version, so merging the same rows again,
+    or an older delivery after a newer one, leaves the merged table as it was.
     """
-    spark = updates.sparkSession
-    try:
-        current = spark.read.parquet(table_path)
-    except Exception as e:  # the first merge creates the table
-        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-            raise
-        current = None
-    if current is not None:
-        # The table keeps the bucket count it was created with.
-        stored = current.select(BUCKET_COUNT_COLUMN).head(1)
-        buckets = int(stored[0][0]) if stored else buckets
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    newest = latest_per_key(updates, key, order).withColumns(
-        {BUCKET_COUNT_COLUMN: F.lit(buckets), BUCKET_COLUMN: bucket_of(key, buckets)}
-    )
-    if current is None:
-        newest.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(table_path)
-        return table_path
-    # The touched bucket ids: at most ``buckets`` small integers.
-    touched = [r[0] for r in newest.select(BUCKET_COLUMN).distinct().collect()]
-    if not touched:
-        return table_path
-    existing = current.where(F.col(BUCKET_COLUMN).isin(touched)).select(*newest.columns)
-    merged = latest_per_key(existing.unionByName(newest), key, order)
-    checkpoint_dir(spark)
-    staged = merged.repartition(BUCKET_COLUMN).checkpoint(eager=True)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(table_path)
-    )
+    latest_per_key(updates, key, order).write.mode("append").parquet(table_path)
     return table_path
 
 
-def read_merged(spark, table_path: str) -> DataFrame:
-    """A merged table without its bucket columns."""
-    return spark.read.parquet(table_path).drop(BUCKET_COLUMN, BUCKET_COUNT_COLUMN)
+def read_merged(spark: SparkSession, table_path: str, key: str = "_id", order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
+    """The latest version of every key stored by :func:`merge_latest`."""
+    return latest_per_key(spark.read.parquet(table_path), key, order)
+
+
+def compact(spark: SparkSession, table_path: str, target: str, key: str = "_id", order: Sequence[str] = SOURCE_ORDER) -> str:
+    """Write the merged table alone to the new folder ``target``; run it when versions have piled up."""
+    read_merged(spark, table_path, key, order).write.parquet(target)
+    return target

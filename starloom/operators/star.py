@@ -233,7 +233,7 @@ def attach_keys(
         if size is not None:
             renamed = F.broadcast(renamed) if size.bytes <= limit else renamed.hint("merge")
         cond = _null_safe_match(out, renamed, d.columns, "_d_")
-        out = out.join(renamed, cond, "inner").drop(*[f"_d_{c}" for c in d.columns])
+        out = out.join(renamed, cond, "left").drop(*[f"_d_{c}" for c in d.columns])
     return out
 
 

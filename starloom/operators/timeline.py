@@ -43,9 +43,7 @@ def late_arrivals(clean: DataFrame) -> DataFrame:
 def daily_lateness(clean: DataFrame) -> DataFrame:
     """The counts of :func:`late_arrivals` per UTC day of arrival, as event-time windows.
 
-    Grouping by a one-day window of ``received_at`` (days start at UTC
-    midnight) lets a stream with a watermark on ``received_at`` drop the state
-    of days it has passed. Columns: ``day`` (window start) and the counts.
+    Days start at UTC midnight. Counts of separate batches of rows add up. Columns: ``day`` (window start) and the counts.
     """
     daily = clean.groupBy(F.window("received_at", "1 day")).agg(*_lateness_counts())
     return daily.select(F.col("window.start").alias("day"), "row_count", "dated", "late", "max_delay_days")

@@ -44,8 +44,8 @@ def case_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a later delivery into the latest-version table built from the first load; return the table.
 
-    Each delivery is cleaned on its own, then upserted by complaint id into a
-    bucketed Parquet table; only buckets holding updated ids are rewritten.
+    Each delivery is cleaned on its own and its versions are added to a Parquet
+    table; stored files stay as they are, and reading picks the latest version per id.
     """
     landed = landed_rows(spark, data_dir)
     table = fresh_dir(spark, "latest")

@@ -75,12 +75,9 @@ dim_motivo_build = _dimension_job("dim_motivo")
 def star_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of the fact table and of each dimension built from the landed rows.
 
-    The fact has one row per clean row by construction (every tuple is a
-    member and lookups are null-safe), so its count is the clean row count.
+    The fact counted is the one built, keys looked up and all.
     """
-    clean = clean_rows(spark, data_dir)
-    dims = star_ops.build_dimensions(clean)
-    return star_ops.star_audit({FACT_TABLE: clean, **dims})
+    return star_ops.star_audit(star_ops.build_star(clean_rows(spark, data_dir)))
 
 
 def star_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """The full daily rebuild: land delivered files, clean, model, publish.
 
-One Spark application parses every file once and cleans once. Each run writes
-all of its tables into its own folder ``<root>/runs/<run_id>/``; the published
-names switch to that folder only after all five star tables are written, by
-re-pointing the SQL views and then replacing the small ``<root>/_published``
-marker. A run that stops half-way leaves the previous set published; running
-again with the same ``run_id`` starts from the beginning and overwrites that
-run's partial tables, so no manual cleanup is needed.
+One Spark application parses every file once and cleans once. Each attempt at a run
+writes all of its tables into a new folder under ``<root>/runs/``; the published names
+switch to that folder only after all five star tables are written, by re-pointing the
+SQL views and then adding a line to ``<root>/_published``, whose latest line counts. An
+attempt that stops half-way leaves the previous set published and untouched, under
+whatever ``run_id`` it ran, and running again starts from the beginning.
 """
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -47,7 +49,7 @@ def refresh(
     run_id: str,
     after_write: Callable[[str], None] | None = None,
 ) -> dict[str, str]:
-    """Rebuild every table from ``drops`` under ``<root>/runs/<run_id>`` and publish it.
+    """Rebuild every table from ``drops`` in a new folder under ``<root>/runs`` and publish it.
 
     ``after_write(name)`` is called after each table is written (for progress
     reporting or to stop a run in tests). Returns the published table paths.
@@ -83,7 +85,7 @@ def _refresh_after_landing(
     land: Callable[[str], tuple[str, str]],
     after_write: Callable[[str], None] | None,
 ) -> dict[str, str]:
-    run_root = f"{root.rstrip('/')}/runs/{run_id}"
+    run_root = f"{root.rstrip('/')}/runs/{run_id}-{uuid.uuid4().hex[:12]}"
     notify = after_write or (lambda name: None)
 
     raw_path, _ = land(run_root)
@@ -101,15 +103,15 @@ def publish(spark: SparkSession, root: str, run_id: str, paths: dict[str, str])
     """Point the published names at one run's complete set of tables."""
     register_tables(spark, paths)
     marker = spark.createDataFrame(
-        [(run_id, name, path) for name, path in paths.items()], "run_id string, table_name string, path string"
+        [(time.time_ns(), run_id, json.dumps(paths))], "published_at bigint, run_id string, paths string"
     )
-    marker.coalesce(1).write.mode("overwrite").json(f"{root.rstrip('/')}/{PUBLISHED_MARKER}")
+    marker.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{PUBLISHED_MARKER}")
 
 
 def published_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    """The table paths of the currently published run (a handful of rows)."""
-    rows = spark.read.json(f"{root.rstrip('/')}/{PUBLISHED_MARKER}").collect()
-    return {r["table_name"]: r["path"] for r in rows}
+    """The table paths of the currently published run."""
+    marker = spark.read.schema("published_at bigint, paths string").json(f"{root.rstrip('/')}/{PUBLISHED_MARKER}")
+    return json.loads(marker.orderBy(F.desc("published_at")).first()["paths"])
 
 
 def stored_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -134,8 +136,8 @@ def refresh_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a refresh after the fact table is written, rerun it, and report the published tables.
 
     The first attempt is interrupted before all dimensions are written; the
-    published marker still names nothing from it. The rerun starts over in the
-    same run folder and publishes the complete set.
+    published marker still names nothing from it. The rerun starts over in a
+    folder of its own and publishes the complete set.
     """
     root = fresh_dir(spark, "warehouse")
     drops = delivered_files(spark, data_dir)

@@ -36,11 +36,12 @@ def stream_clean_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each landed line once, dropping copies of re-delivered lines."""
-    return spark.read.parquet(_run_twice(spark, data_dir, landing.start_dedupe_lines))
+    stored = spark.read.parquet(_run_twice(spark, data_dir, landing.start_dedupe_lines))
+    return stored.drop(landing.BATCH_COLUMN)
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the latest clean version of every complaint id as rows arrive."""
+    """Keep the latest clean version of every complaint id as rows arrive."""
     return read_merged(spark, _run_twice(spark, data_dir, landing.start_latest_status))
 
 
@@ -51,7 +52,7 @@ def stream_unresolved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery month, rows arriving over 30 days after filing, kept up to date per day as rows arrive."""
-    daily = read_merged(spark, _run_twice(spark, data_dir, landing.start_late_arrivals))
+    daily = spark.read.parquet(_run_twice(spark, data_dir, landing.start_late_arrivals))
     return timeline.monthly_from_daily(daily)
 
 

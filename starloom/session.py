@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Inputs of this many splits are read as they are; fewer splits hold at most a few GB.
+SMALL_SPLITS = 16
 WORK_DIR_CONF = "starloom.work.dir"
 
 
@@ -59,11 +61,11 @@ def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the session's cores when its scan yields fewer tasks.
 
     A small input stored as one Parquet row group is read by a single task, so
-    all row-wise work on it would run on one core. Large inputs have at least
-    as many splits as cores and are returned unchanged: no extra shuffle.
+    all row-wise work on it would run on one core. Inputs of ``SMALL_SPLITS`` or
+    more are returned unchanged, however many cores there are: no extra shuffle.
     Computing the split count plans the scan but runs no job.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    target = min(df.sparkSession.sparkContext.defaultParallelism, SMALL_SPLITS)
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df

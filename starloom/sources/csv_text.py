@@ -4,7 +4,9 @@ Delivered files arrive as rows whose ``body`` column holds the whole file. The
 dialect: comma-separated, records end at LF or CRLF outside quotes, a field that
 starts with a double quote runs to its closing quote (a doubled quote inside is
 one quote; commas and line breaks inside are literal), empty lines are not
-records, spaces and tabs are kept, an empty field is null.
+records, spaces and tabs are kept, an empty field is null. A quote that no later quote
+closes is ordinary text, so nothing behind it is lost. A byte-order mark at the start
+of a file is skipped.
 
 Records and fields are cut out with Java regular expressions
 (``regexp_extract_all``) and post-processed with higher-order array functions,
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 # One field of a record: a quoted value (and any text after its closing quote)
 # or an unquoted value; possibly empty.
 _QUOTED = r'"(?:[^"]++|"")*+"[^,\n]*+'
-_UNQUOTED = r'[^,\n"][^,\n]*+'
+_UNQUOTED = r"[^,\n][^,\n]*+"
 FIELD_PATTERN = rf"(?:{_QUOTED}|{_UNQUOTED})?+"
 
 # One record and its line ending. Every body yields one extra empty match at
@@ -30,14 +32,16 @@ RECORD_PATTERN = rf"(?:{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+)(?:\n|$)"
 
 # A field followed by its comma, applied to a record with one comma appended,
 # so that every field, empty ones included, is exactly one match.
-FIELD_AND_COMMA_PATTERN = r'("(?:[^"]++|"")*+"[^,]*+|[^,"][^,]*+)?+,'
+FIELD_AND_COMMA_PATTERN = r'("(?:[^"]++|"")*+"[^,]*+|[^,][^,]*+)?+,'
 
+BYTE_ORDER_MARK = "\ufeff"
 _LINE_END = r"\r?\n$"
 _BLANK_LINE = r"^\r?\n$"
 
 
 def physical_lines(body: Column) -> Column:
     """The body cut into records with their line endings (blank lines included)."""
+    body = F.when(body.startswith(BYTE_ORDER_MARK), F.substring(body, 2, 2**31 - 1)).otherwise(body)
     matches = F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 0)
     return F.slice(matches, 1, F.greatest(F.size(matches) - 1, F.lit(0)))
 
@@ -57,9 +61,9 @@ def record_text(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'(?s)^"((?:[^"]|"")*)"', 1)
-    after = F.regexp_extract(field, r'(?s)^"(?:[^"]|"")*"(.*)$', 1)
-    value = F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(field)
+    inner = F.regexp_extract(field, r'(?s)^"((?:[^"]++|"")*+)"', 1)
+    after = F.regexp_extract(field, r'(?s)^"(?:[^"]++|"")*+"(.*)\z', 1)
+    value = F.when(field.rlike(r'^"(?:[^"]++|"")*+"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(field)
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 

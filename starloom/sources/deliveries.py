@@ -299,22 +299,29 @@ def land_records(
     return landed_part(landing_outputs(drops, required, optional))
 
 
+def _open_quote(record: Column) -> Column:
+    """Whether a field starts with a quote that nothing closes: it kept the quote, and their number is odd."""
+    quotes = F.length(record["raw"]) - F.length(F.replace(record["raw"], F.lit('"'), F.lit("")))
+    return (quotes % 2 == 1) & F.exists(record["fields"], lambda f: F.coalesce(f.startswith('"'), F.lit(False)))
+
+
 def defective_records(drops: DataFrame) -> DataFrame:
     """Data records whose field count differs from the header's, one row each, for the data supplier.
 
     Columns: ``drop_id``, ``file_name``, ``record_no`` (1-based ordinal among
     the file's data records, as ``src_line`` of landed rows), ``header_fields``,
     ``record_fields``, ``defect`` (``short`` or ``long``) and ``record`` (the
-    record's text without its line ending). Records are numbered and filtered
+    record's text without its line ending). A record of the right width whose last
+    quote is never closed has the defect ``quote``. Records are numbered and filtered
     inside each file's array, so only the defective ones are exploded.
     """
     recs = with_records(drops)
     width = F.size(_header(F.col("_records")))
     numbered = F.transform(
         _data(F.col("_records")),
-        lambda r, i: F.struct((i + 1).alias("no"), r["raw"].alias("raw"), F.size(r["fields"]).alias("n")),
+        lambda r, i: F.struct((i + 1).alias("no"), r["raw"].alias("raw"), F.size(r["fields"]).alias("n"), _open_quote(r).alias("open")),
     )
-    bad = F.filter(numbered, lambda r: r["n"] != width)
+    bad = F.filter(numbered, lambda r: (r["n"] != width) | r["open"])
     exploded = recs.select("drop_id", "file_name", width.alias("_width"), F.explode(bad).alias("_r"))
     return exploded.select(
         "drop_id",
@@ -322,7 +329,10 @@ def defective_records(drops: DataFrame) -> DataFrame:
         F.col("_r.no").cast("bigint").alias("record_no"),
         F.col("_width").cast("bigint").alias("header_fields"),
         F.col("_r.n").cast("bigint").alias("record_fields"),
-        F.when(F.col("_r.n") < F.col("_width"), F.lit("short")).otherwise(F.lit("long")).alias("defect"),
+        F.when(F.col("_r.n") < F.col("_width"), F.lit("short"))
+        .when(F.col("_r.n") > F.col("_width"), F.lit("long"))
+        .otherwise(F.lit("quote"))
+        .alias("defect"),
         F.regexp_replace("_r.raw", r"\r?\n$", "").alias("record"),
     )
 

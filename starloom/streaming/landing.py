@@ -6,14 +6,16 @@ survives restarts:
 
 * cleaning appends to a Parquet file sink (exactly-once through the sink's
   commit log);
-* de-duplication of re-delivered lines keeps seen line keys in state, bounded
-  by a watermark on arrival time (copies of a line share their arrival time);
-* the latest version per id is upserted batch by batch into a bucketed table;
-  the merge is idempotent, so a batch replayed after a failure changes nothing;
+* de-duplication leaves out lines that earlier batches stored for the same delivered
+  files; nothing is forgotten, so a copy is recognised however late it comes;
+* each batch's latest versions per id are added to a table that resolves the latest on
+  reading, so a batch replayed after a failure changes nothing;
 * running counts are a stateful streaming aggregation;
-* late-arrival counts are kept per UTC day of arrival in event-time windows;
-  a watermark on the arrival time lets the state of past days go, and each
-  trigger's updated days replace their stored rows (idempotent upsert).
+* late-arrival counts are stored per batch and UTC day of arrival and added up on
+  reading; rows of any day count whenever they come.
+
+Where batches are stored apart, each has its own folder, named by its number, which a
+replay of the batch writes anew.
 
 The date format of the filing date is fixed in advance: a stream cannot look
 ahead to detect it.
@@ -24,17 +26,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starloom.operators import timeline
 from starloom.operators.clean import clean_complaints
-from starloom.operators.history import merge_latest
-from starloom.spec import UNRESOLVED_STATUS
+from starloom.operators.history import dedupe_lines, merge_latest
+from starloom.spec import LINE_KEY, UNRESOLVED_STATUS
 
 DEFAULT_DATE_FORMAT = "yyyy-MM-dd"
-# How far behind the newest arrival a copy of a line may still arrive.
-DEFAULT_DUPLICATE_HORIZON = "1 day"
-# How far behind the newest arrival a row of an earlier day may still arrive.
-DEFAULT_ARRIVAL_HORIZON = "2 days"
+BATCH_COLUMN = "_batch"
 
 
 def landed_stream(
@@ -76,26 +76,25 @@ def start_clean_landing(
     return _run(writer, checkpoint, available_now)
 
 
-def start_dedupe_lines(
-    rows: DataFrame,
-    sink: str,
-    checkpoint: str,
-    horizon: str = DEFAULT_DUPLICATE_HORIZON,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Pass each line once; later copies of an already passed line are dropped.
+def _stored_before(spark: SparkSession, table: str, schema: StructType, batch_id: int) -> DataFrame:
+    """What batches before ``batch_id`` stored in ``table``."""
+    stored = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+    if batch_id == 0:
+        return spark.createDataFrame([], stored)
+    return spark.read.schema(stored).parquet(table).where(F.col(BATCH_COLUMN) < batch_id)
 
-    The arrival time is part of the de-duplication key and carries the
-    watermark, so remembered lines are forgotten once the stream is
-    ``horizon`` past their arrival and the state stays bounded.
-    """
-    firsts = (
-        rows.select("_id", "src_file", "src_line", "received_at", "estado_procesal")
-        .withWatermark("received_at", horizon)
-        .dropDuplicates(["src_file", "src_line", "received_at"])
-    )
-    writer = firsts.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return _run(writer, checkpoint, available_now)
+
+def start_dedupe_lines(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Pass each line once; later copies of an already passed line are dropped, whenever they arrive."""
+    lines = rows.select("_id", "src_file", "src_line", "received_at", "estado_procesal")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # Every batch writes a folder, an empty one too, so that the next can read them all.
+        known = _stored_before(batch.sparkSession, sink, batch.schema, batch_id).select(*LINE_KEY)
+        fresh = dedupe_lines(batch).join(known, list(LINE_KEY), "left_anti").select(*batch.columns)
+        fresh.write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
+
+    return _run(lines.writeStream.foreachBatch(add), checkpoint, available_now)
 
 
 def start_latest_status(
@@ -103,16 +102,15 @@ def start_latest_status(
     table: str,
     checkpoint: str,
     date_format: str = DEFAULT_DATE_FORMAT,
-    buckets: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Upsert the latest clean version of each id into the bucketed table at ``table``."""
+    """Add each batch's latest clean version of every id to the versions at ``table``."""
     clean = clean_complaints(rows, date_format=date_format).select(
         "_id", "estado_procesal", "src_file", "src_line", "received_at"
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, table, buckets=buckets)
+        merge_latest(batch, table)
 
     writer = clean.writeStream.foreachBatch(upsert).outputMode("append")
     return _run(writer, checkpoint, available_now)
@@ -141,30 +139,12 @@ def start_unresolved_counts(
 
 
 def start_late_arrivals(
-    rows: DataFrame,
-    table: str,
-    checkpoint: str,
-    date_format: str = DEFAULT_DATE_FORMAT,
-    horizon: str = DEFAULT_ARRIVAL_HORIZON,
-    buckets: int | None = None,
-    available_now: bool = True,
+    rows: DataFrame, table: str, checkpoint: str, date_format: str = DEFAULT_DATE_FORMAT, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep per-day late-arrival counts of the arriving rows in the table at ``table``, keyed by day.
-
-    Rows are cleaned and counted in one-day event-time windows of
-    ``received_at``. The watermark (``horizon`` behind the newest arrival)
-    bounds the state to the days still open; files arrive in ``received_at``
-    order, so rows of a day passed by the watermark do not come any more. Each
-    trigger emits the days it changed with their full totals (update mode),
-    and they replace the stored rows of those days: an upsert keyed by day in
-    which the newer trigger wins, so replaying a trigger changes nothing.
-    """
-    clean = clean_complaints(rows, date_format=date_format).withWatermark("received_at", horizon)
-    daily = timeline.daily_lateness(clean)
+    """Store the late-arrival counts of every batch per day of arrival; :func:`timeline.monthly_from_daily` adds them up."""
+    clean = clean_complaints(rows, date_format=date_format)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("_trigger", F.lit(batch_id).cast("bigint"))
-        merge_latest(stamped, table, key="day", order=("_trigger",), buckets=buckets)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        timeline.daily_lateness(batch).write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
 
-    writer = daily.writeStream.foreachBatch(upsert).outputMode("update")
-    return _run(writer, checkpoint, available_now)
+    return _run(clean.writeStream.foreachBatch(count), checkpoint, available_now)

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from starloom.plans import refresh
+from starloom.sources import deliveries
 from starloom.sources.csv_lines import land_files_with_rejects, read_records
 from starloom.sources.deliveries import (
     csv_scan,
@@ -223,3 +224,14 @@ def test_refresh_from_files_equals_refresh_from_bodies(spark, data_root, scratch
     assert dim(from_files) == dim(from_bodies)
     with pytest.raises(Exception):
         refresh.refresh_files(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "c"), "run")
+
+
+def test_long_quotes_open_quotes_and_byte_order_marks(spark):
+    long = "x" * 500_000 + '"' * 2 + "y,\n" * 100_000
+    bodies = ["\ufeffa,b,c\n" + f'1,"{long}",3\n', 'a,b,c\n4,"open,6\n7,8,9\n']
+    df = spark.createDataFrame([(i, f"f{i}.csv", b) for i, b in enumerate(bodies)], "drop_id bigint, file_name string, body string")
+    found = {(r["drop_id"], r["record_no"]): r["fields"] for r in deliveries.csv_scan(df).collect()}
+    assert found[0, 0] == ["a", "b", "c"]
+    assert found[0, 1] == ["1", long.replace('""', '"'), "3"]
+    assert found[1, 1] == ["4", '"open', "6"] and found[1, 2] == ["7", "8", "9"]
+    assert [(r["record_no"], r["defect"]) for r in deliveries.defective_records(df).collect()] == [(1, "quote")]

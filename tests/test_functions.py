@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import first_matching_pattern, parse_timestamp
+from starloom.functions.money import parse_amount
 from starloom.functions.numbers import to_nullable_int
 from starloom.functions.text import NULL_TOKENS, WHITESPACE, is_blank, null_if_token, strip_ws
+from starloom.operators.clean import infer_types
 
 
 def test_null_tokens_are_whole_untrimmed_and_case_sensitive(spark):
@@ -70,3 +72,13 @@ def test_parse_amount_reads_plain_and_formatted_amounts(spark):
     got = [r[0] for r in df.select(parse_amount("v")).collect()]
     assert got == [Decimal("1520.50"), Decimal("1520.50"), Decimal("1520.00"), Decimal("12345678.90"),
                    None, None, None, None, None, None]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r"])
+def test_a_trailing_line_break_is_not_part_of_a_value(spark, end):
+    df = spark.createDataFrame([("2022" + end, "2022-01-31" + end, "15.20" + end)], "y string, d string, m string")
+    with pytest.raises(Exception, match="not a whole number"):
+        df.select(to_nullable_int("y")).collect()
+    assert df.select(parse_timestamp("d", "yyyy-MM-dd"), parse_amount("m")).first() == (None, None)
+    kinds = infer_types(df, ["y", "m"]).collect()
+    assert {r["inferred_type"] for r in kinds} == {"string"}

@@ -48,14 +48,19 @@ def test_roundtrip_check_is_clean(spark, small_dir):
 def test_merge_is_idempotent_and_equals_latest(spark, clean_small, scratch):
     table = os.path.join(scratch, "latest")
     cutoff = F.col("received_at") < F.lit("2022-01-01T00:00:00Z").cast("timestamp")
-    history.merge_latest(clean_small.where(cutoff), table, buckets=8)
-    # Later merges reuse the bucket count the table was created with.
-    history.merge_latest(clean_small.where(~cutoff), table, buckets=3)
+    files = lambda: {f: os.path.getmtime(os.path.join(table, f)) for f in os.listdir(table) if f.endswith(".parquet")}
+    history.merge_latest(clean_small.where(cutoff), table)
+    before = files()
+    history.merge_latest(clean_small.where(~cutoff), table)
+    # Stored files are not rewritten.
+    assert before and before.items() <= files().items()
     once = sorted(map(tuple, history.read_merged(spark, table).collect()), key=str)
     history.merge_latest(clean_small.where(~cutoff), table)
     twice = sorted(map(tuple, history.read_merged(spark, table).collect()), key=str)
     want = sorted(map(tuple, history.latest_per_key(clean_small).collect()), key=str)
     assert once == twice == want
+    compacted = spark.read.parquet(history.compact(spark, table, table + "-compact"))
+    assert sorted(map(tuple, compacted.collect()), key=str) == want
 
 
 def test_streams_survive_restarts(spark, data_root, scratch):
@@ -81,10 +86,11 @@ def test_streams_survive_restarts(spark, data_root, scratch):
         "counts": landing.start_unresolved_counts,
         "late": landing.start_late_arrivals,
     }
-    deliver(first)
+    # The newest files arrive first: no row is too late to count.
+    deliver(rest)
     for n in starts:
         run(starts[n], *sinks[n])
-    deliver(rest)
+    deliver(first)
     for n in starts:
         run(starts[n], *sinks[n])
         run(starts[n], *sinks[n])
@@ -100,7 +106,7 @@ def test_streams_survive_restarts(spark, data_root, scratch):
         history.latest_per_key(clean_all).select(*latest_cols)
     )
     assert as_set(spark.read.parquet(sinks["counts"][0])) == as_set(modelling.unresolved_by_giro(clean_all))
-    late_daily = history.read_merged(spark, sinks["late"][0])
+    late_daily = spark.read.parquet(sinks["late"][0])
     assert as_set(timeline.monthly_from_daily(late_daily)) == as_set(timeline.late_arrivals(clean_all))
 
 
@@ -249,3 +255,33 @@ def test_extended_star_keys_every_row_and_keeps_old_keys(spark, clean_small, scr
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_fact_keeps_rows_without_a_member(spark, clean_small):
+    tables = star_ops.build_dimensions(clean_small)
+    motives = tables["dim_motivo"]
+    gone = motives.orderBy("motivo_id").first()["motivo_id"]
+    fact = star_ops.build_fact(clean_small, {**tables, "dim_motivo": motives.where(F.col("motivo_id") != gone)})
+    assert fact.count() == clean_small.count()
+    assert fact.where("motivo_id is null").count() > 0
+
+
+def test_stopped_rerun_leaves_the_published_tables(spark, data_root, scratch):
+    drops = spark.read.parquet(os.path.join(data_root, "sf0.001", "csv_drops.parquet"))
+    ids = [r[0] for r in drops.select("drop_id").orderBy("drop_id").collect()]
+
+    def stop(name):
+        if name == "fact_quejas":
+            raise refresh.RefreshStopped(name)
+
+    def contents():
+        paths = refresh.published_paths(spark, scratch)
+        return {n: sorted(map(tuple, spark.read.parquet(p).collect()), key=str) for n, p in paths.items()}
+
+    refresh.refresh(spark, drops.where(F.col("drop_id").isin(ids[: len(ids) // 2])), scratch, "daily")
+    first = contents()
+    with pytest.raises(refresh.RefreshStopped):
+        refresh.refresh(spark, drops, scratch, "daily", after_write=stop)
+    assert contents() == first
+    refresh.refresh(spark, drops, scratch, "daily")
+    assert len(contents()["fact_quejas"]) > len(first["fact_quejas"])
