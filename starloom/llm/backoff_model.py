@@ -45,7 +45,7 @@ LEAST_PAIRS = 2
 #: Pairs are discounted in classes by the power of two of their expected count, up to this one either way.
 CLASSES = 20
 PART_BYTES = 32 << 20
-CHUNK_TOKENS, CHUNK_TEXTS = 4_000_000, 30_000
+CHUNK_TOKENS, CHUNK_TEXTS = 2_000_000, 30_000
 
 
 def _short(ids: np.ndarray) -> np.ndarray:
@@ -115,7 +115,10 @@ def _expanded(pairs: tuple) -> tuple[np.ndarray, ...]:
 
 
 def _count(items: Iterable[tuple]) -> Iterator[tuple]:
-    """Learnt pair counts of a part, as packed columns (first, second, count)."""
+    """What a part's learnt texts hold, as packed columns (first, second, count, times first occurs).
+
+    A row per pair that the model stores, and one per word, with -1 as its second.
+    """
     found: list[tuple] = []
     waiting = 0
 
@@ -137,8 +140,15 @@ def _count(items: Iterable[tuple]) -> Iterator[tuple]:
             found, waiting = [merged()], 0
     if found and sum(len(f[0]) for f in found):
         first, second, count = merged()
-        for i in range(0, len(first), 200_000):
-            yield tuple(c[i : i + 200_000].tobytes() for c in (first, second, count))
+        at = _starts(first)
+        totals = np.add.reduceat(count, at)
+        of = np.repeat(totals, np.diff(np.append(at, len(first))))
+        kept = count >= LEAST_PAIRS
+        words = np.full(len(at), -1), totals, totals
+        pairs = second.view(np.int64)[kept], count[kept], of[kept]
+        columns = [np.concatenate([first[at], first[kept]]), *(np.concatenate(c) for c in zip(words, pairs, strict=True))]
+        for i in range(0, len(columns[0]), 200_000):
+            yield tuple(c[i : i + 200_000].tobytes() for c in columns)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,78 +157,97 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(c, np.int64)) for c in row], batch.schema.names)
 
 
-def _pair_factor(kept: DataFrame) -> Column:
-    """Good-Turing factors of word pairs, estimated apart for each class of expected counts.
+def _class(of: Column, p: Column) -> Column:
+    """The power of two of a pair's expected count."""
+    return F.greatest(F.lit(-CLASSES), F.least(F.lit(CLASSES), F.floor(F.log2(of * p)))).cast("int")
+
 
-    Two frequent words meet twice by chance, two rare ones because a phrase is repeated:
-    the same count says different things about them.
+def _pair_factors(kept: DataFrame) -> np.ndarray:
+    """Good-Turing factors of pair counts up to ``DISCOUNTED``, by class (from -CLASSES) and count.
+
+    They are estimated apart for each class of expected counts: two frequent words meet
+    twice by chance, two rare ones because a phrase is repeated, so the same count says
+    different things about them.
     """
-    seen = kept.where(F.col("count") <= DISCOUNTED + 1).groupBy("_class", "count").agg(F.count(F.lit(1)))
+    seen = kept.where(F.col("count") <= DISCOUNTED + 1).groupBy("class", "count").agg(F.count(F.lit(1)))
     n = {(r[0], r[1]): r[2] for r in seen.collect()}
-    factors = []
+    factors = np.ones((2 * CLASSES + 1, DISCOUNTED + 2))
     for c in range(-CLASSES, CLASSES + 1):
         for r in range(LEAST_PAIRS, DISCOUNTED + 1):
             now, more = n.get((c, r), 0), n.get((c, r + 1), 0)
             factor = (r + 1) * more / (r * now) if min(now, more) >= 20 else 1 - 0.5 / r
-            factors += [F.lit(16 * c + r), F.lit(min(max(factor, 0.05), 1.0))]
-    key = 16 * F.col("_class") + F.col("count").cast("int")
-    return F.when(F.col("count") <= DISCOUNTED, F.element_at(F.create_map(*factors), key)).otherwise(1.0)
+            factors[c + CLASSES, r] = min(max(factor, 0.05), 1.0)
+    return factors
+
+
+#: Columns of a stored part: words with their counts, logs of probability and backoff; pairs with theirs and their gain.
+WORD_COLUMNS = {"word": "bigint", "count": "bigint", "log_p": "double", "log_backoff": "double"}
+PAIR_COLUMNS = {"first": "bigint", "second": "bigint", "pair_log_p": "double", "gain": "double"}
 
 
 class BackoffModel:
-    """``words``: word, count, log_p, log_backoff. ``pairs``: first, second, count, log_p, gain. All logs to base 10.
+    """The model as a table with a row per part of the words, its columns packed.
 
-    ``gain`` is what a stored pair adds over backing off. Words are hashes; START and END are marks.
+    ``words()`` and ``pairs()`` unpack it. ``gain`` is what a stored pair adds over backing
+    off. Logs are to base 10. Words are hashes; the start mark is 0 and the end mark 1.
     """
 
-    def __init__(self, pair_counts: DataFrame) -> None:
-        counts = saved(pair_counts, "pair-counts")
-        # Every word is followed by one token, so its pairs add up to its count; the end mark ends every text.
-        as_first = counts.groupBy(F.col("first").alias("word")).agg(F.sum("count").alias("count"))
-        starts = as_first.where("word = 0").select(F.lit(1).cast("long").alias("word"), "count")
-        contexts = saved(as_first.union(starts), "contexts")
-        words = contexts.where("word <> 0")
-        totals = words.agg(F.sum("count"), F.count(F.lit(1))).first()
-        self.tokens, self.types = totals[0] or 0, totals[1]
-        # One more type stands for every unseen word.
+    def __init__(self, counts: DataFrame, parts: int) -> None:
+        counts = saved(counts, "counts")
+        # Every word is followed by one token, so its pairs add up to its count. Texts start as often as they end.
+        words = counts.where("second < 0").select("first", "count")
+        totals = words.agg(F.sum("count"), F.count(F.lit(1)), F.max(F.when(F.col("first") == 0, F.col("count")))).first()
+        self.tokens, self.types, self.texts = totals[0] or 0, totals[1], totals[2] or 0
         total = self.tokens + 0.5 * (self.types + 1)
+        # One more type stands for every unseen word.
         self.log_unseen = float(np.log10(0.5 / total))
-        known = words.select("word", "count", ((F.col("count") + 0.5) / total).alias("_p"))
-        kept = counts.where(F.col("count") >= LEAST_PAIRS)
-        kept = kept.join(contexts.select(F.col("word").alias("first"), F.col("count").alias("_of")), "first")
-        kept = kept.join(known.select(F.col("word").alias("second"), "_p"), "second")
-        expected = F.floor(F.log2(F.col("_of") * F.col("_p"))).cast("int")
-        kept = kept.withColumn("_class", F.greatest(F.lit(-CLASSES), F.least(F.lit(CLASSES), expected)))
-        kept = saved(kept.select("first", "second", "count", "_p", "_of", "_class"), "kept-pairs")
-        kept = kept.withColumn("_q", F.col("count") * _pair_factor(kept) / (F.col("_of") + 1))
-        sums = kept.groupBy(F.col("first").alias("word")).agg(((1 - F.sum("_q")) / (1 - F.sum("_p"))).alias("_b"))
-        backoff = F.log10(F.coalesce("_b", F.lit(1.0))).alias("log_backoff")
-        table = contexts.join(known.select("word", "_p"), "word", "left").join(sums, "word", "left")
-        self.words = saved(table.select("word", "count", F.log10("_p").alias("log_p"), backoff), "words")
-        weights = self.words.select(F.col("word").alias("first"), "log_backoff")
-        gain = F.log10("_q") - F.log10("_p") - F.col("log_backoff")
-        self.pairs = saved(kept.join(weights, "first").select("first", "second", "count", F.log10("_q").alias("log_p"), gain.alias("gain")), "pairs")
-
-    def by_part(self, parts: int) -> RDD:
-        """(part, word and pair columns): the share of the model that each partition of pairs needs."""
-        def part(word: str) -> Column:
-            return F.floor(F.shiftright(word, 24) * parts / 2.0 ** (8 * ID_BYTES - 24)).cast("int").alias("part")
-
-        base = F.log10((F.col("count") + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
-        none = F.lit(-1).cast("long")
-        words = self.words.select(part("word"), "word", none.alias("second"), (F.coalesce("log_p", F.lit(0.0)) + F.col("log_backoff")).alias("x"), base.alias("y"))
-        pairs = self.pairs.select(part("first"), F.col("first").alias("word"), "second", F.col("gain").alias("x"), F.lit(0.0).alias("y"))
-
-        def gather(rows: pd.DataFrame) -> pd.DataFrame:
-            single = rows["second"] < 0
-            w, p = rows[single].sort_values("word"), rows[~single]
-            keys = _pair_key(p["word"].to_numpy(np.int64).view(np.uint64), p["second"].to_numpy(np.int64).view(np.uint64))
-            order = np.argsort(keys)
-            columns = [w["word"].to_numpy(np.int64), w["x"].to_numpy(), w["y"].to_numpy(), keys[order], p["x"].to_numpy()[order]]
-            return pd.DataFrame({"part": rows["part"].iloc[:1], **{f"c{i}": [c.tobytes()] for i, c in enumerate(columns)}})
-
-        schema = "part int, c0 binary, c1 binary, c2 binary, c3 binary, c4 binary"
-        return words.union(pairs).groupBy("part").applyInPandas(gather, schema).rdd.map(lambda r: (r[0], tuple(map(bytes, r[1:]))))
+        self.log_end = float(np.log10((self.texts + 0.5) / total))
+        p = (F.col("_c") + 0.5) / total
+        singles = words.select(F.greatest("first", F.lit(1)).alias("second"), F.col("count").alias("_c"))
+        kept = counts.where("second >= 0").join(singles, "second")
+        kept = saved(kept.select("first", "second", "count", "of", p.alias("p"), _class(F.col("of"), p).alias("class")), "kept-pairs")
+        factors = _pair_factors(kept)
+
+        def weigh(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values(["first", "second"])
+            w, k = rows[rows["second"] < 0], rows[rows["second"] >= 0]
+            first, count = k["first"].to_numpy(), k["count"].to_numpy()
+            single = k["p"].to_numpy()
+            factor = factors[k["class"].to_numpy() + CLASSES, np.minimum(count, DISCOUNTED + 1)]
+            own = count * factor / (k["of"].to_numpy() + 1)
+            at = np.searchsorted(w["first"].to_numpy(), first)
+            left, rest = (1 - np.bincount(at, x, len(w)) for x in (own, single))
+            backoff = np.log10(left / rest)
+            log_p = np.log10((w["count"].to_numpy() + 0.5) / total)
+            gain = np.log10(own) - np.log10(single) - backoff[at]
+            columns = [w["first"].to_numpy(), w["count"].to_numpy(), log_p, backoff, first, k["second"].to_numpy(), np.log10(own), gain]
+            names = [*WORD_COLUMNS, *PAIR_COLUMNS]
+            return pd.DataFrame({"part": rows["part"].iloc[:1].to_numpy(), **{n: [c.tobytes()] for n, c in zip(names, columns, strict=True)}})
+
+        rows = words.select("first", F.lit(-1).cast("long").alias("second"), "count", F.lit(0).cast("long").alias("of"), F.lit(0.0).alias("p"), F.lit(0).alias("class"))
+        part = F.floor(F.shiftright("first", 24) * parts / 2.0 ** (8 * ID_BYTES - 24)).cast("int")
+        packed = ", ".join(f"{c} binary" for c in [*WORD_COLUMNS, *PAIR_COLUMNS])
+        grouped = rows.union(kept).withColumn("part", part).groupBy("part")
+        self.table = saved(grouped.applyInPandas(weigh, f"part int, {packed}"), "model")
+
+    def _unpacked(self, columns: dict[str, str]) -> DataFrame:
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            kinds = [np.int64 if k == "bigint" else np.float64 for k in columns.values()]
+            for batch in batches:
+                for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(c, k)) for c, k in zip(row, kinds, strict=True)], list(columns))
+
+        return self.table.select(*columns).mapInArrow(unpack, ", ".join(f"{c} {k}" for c, k in columns.items()))
+
+    def words(self) -> DataFrame:
+        return self._unpacked(WORD_COLUMNS)
+
+    def pairs(self) -> DataFrame:
+        return self._unpacked(PAIR_COLUMNS)
+
+    def by_part(self) -> RDD:
+        """(part, packed columns): what each partition of pairs needs."""
+        return self.table.select("part", "word", "log_p", "log_backoff", "first", "second", "gain").rdd.map(lambda r: (r[0], tuple(map(bytes, r[1:]))))
 
 
 def _pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -241,41 +270,42 @@ def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "t
     rows = docs.select(F.col(doc_id).cast("long"), F.col(text), learn)
     parts = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // PART_BYTES + 1
     dealt = _dealt_pairs(rows, parts)
-    counted = spark.createDataFrame(dealt.mapPartitions(_count), "first binary, second binary, count binary")
-    model = BackoffModel(counted.mapInArrow(_unpack, "first bigint, second bigint, count bigint"))
-    unseen, unseen_base = model.log_unseen, float(np.log10(0.5 / (model.tokens + 0.5 * (model.types + 1))))
+    columns = ["first", "second", "count", "of"]
+    counted = spark.createDataFrame(dealt.mapPartitions(_count), ", ".join(f"{c} binary" for c in columns))
+    model = BackoffModel(counted.mapInArrow(_unpack, ", ".join(f"{c} bigint" for c in columns)), parts)
+    unseen, end, end_known = model.log_unseen, model.log_end, int(model.texts > 0)
 
     def add_up(item: tuple) -> Iterator[tuple]:
         """(chunk, sums per text) from a part's pairs and its share of the model."""
         _, (groups, shares) = item
-        share = next(iter(shares), (b"",) * 5)
-        words, x, y, keys, gains = (np.frombuffer(c, t) for c, t in zip(share, ("u8", "f8", "f8", "u8", "f8"), strict=True))
+        share = next(iter(shares), (b"",) * 6)
+        words, log_p, backoff, first, second, gains = (np.frombuffer(c, t) for c, t in zip(share, ("u8", "f8", "f8", "u8", "u8", "f8"), strict=True))
+        keys = _pair_key(first, second)
+        order = np.argsort(keys)
+        keys, gains = keys[order], gains[order]
         for value in groups:
             if len(value) == 3:
                 yield value[0], ("texts", *value[1:])
                 continue
             first, second, times, text_of = _expanded(value)
             known = _looked_up(words, np.ones(len(words)), first, 0.0)
-            single, base = _looked_up(words, x, first, unseen), _looked_up(words, y, first, unseen_base)
+            base, rest = _looked_up(words, log_p, first, unseen), _looked_up(words, backoff, first, 0.0)
+            # The start mark is no token of its own.
             known[first == START] = base[first == START] = 0
-            single = single + _looked_up(keys, gains, _pair_key(first, second), 0.0)
+            single = base + rest + _looked_up(keys, gains, _pair_key(first, second), 0.0)
             place, where = np.unique(text_of >> 1, return_inverse=True)
             yield value[0], ("sums", place, *(np.bincount(where, np.repeat(v, times)) for v in (single, base, known)))
 
-    # The end mark is never a first word: each text has one.
-    end = model.words.where("word = 1").select("log_p", "count").first()
-    end_p = end[0] if end else unseen
-    end_base = float(np.log10(((end[1] if end else 0) + 0.5) / (model.tokens + 0.5 * (model.types + 1))))
-    end_known = int(end is not None)
-
     def finish(item: tuple) -> Iterator[tuple]:
         values = list(item[1])
         ids, sizes = next(v[1:] for v in values if v[0] == "texts")
-        sums = np.tile([[end_p], [end_base], [end_known]], len(ids)).astype(float)
+        sums = np.tile([[end], [end], [end_known]], len(ids)).astype(float)
         for v in values:
             if v[0] == "sums":
                 sums[:, v[1]] += v[2:]
         return zip(ids, sizes.tolist(), np.rint(sums[2]).astype(int).tolist(), sums[1].tolist(), sums[0].tolist(), strict=True)
 
-    results = dealt.cogroup(model.by_part(parts), parts).flatMap(add_up).groupByKey().flatMap(finish)
+    # Dealt alike, the pairs stay where they are.
+    shares = model.by_part().partitionBy(parts)
+    results = dealt.cogroup(shares, parts).flatMap(add_up).groupByKey().flatMap(finish)
     return spark.createDataFrame(results, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"), model

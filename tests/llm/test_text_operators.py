@@ -216,11 +216,12 @@ def test_backoff_model_is_normalised_and_counts_exactly(spark):
         want[i, len(w), sum(counts[x] > 0 for x in w), round(base, 4)] += 1
     rows = scored.collect()
     assert Counter((r["doc_id"], r["n_tokens"], r["n_known"], round(r["base_score"], 4)) for r in rows) == want
-    words = {r["word"]: r for r in model.words.collect()}
-    single = {w: 10 ** r["log_p"] for w, r in words.items() if r["log_p"] is not None}
+    words = {r["word"]: r for r in model.words().collect()}
+    single = {w: 10 ** r["log_p"] for w, r in words.items()}
+    single[1] = single.pop(0)  # texts end as often as they start
     seen = defaultdict(dict)
-    for r in model.pairs.collect():
-        seen[r["first"]][r["second"]] = 10 ** r["log_p"]
+    for r in model.pairs().collect():
+        seen[r["first"]][r["second"]] = 10 ** r["pair_log_p"]
     assert sum(single.values()) + 10**model.log_unseen == pytest.approx(1)
     for v, after in seen.items():
         rest = 1 - sum(single[w] for w in after)
