@@ -44,8 +44,8 @@ DISCOUNTED = 5
 LEAST_PAIRS = 2
 #: Pairs are discounted in classes by the power of two of their expected count, up to this one either way.
 CLASSES = 20
-PART_BYTES = 32 << 20
-CHUNK_TOKENS, CHUNK_TEXTS = 2_000_000, 30_000
+PART_BYTES = 16 << 20
+CHUNK_TOKENS, CHUNK_TEXTS = 1_000_000, 30_000
 
 
 def _short(ids: np.ndarray) -> np.ndarray:
@@ -182,7 +182,7 @@ def _pair_factors(kept: DataFrame) -> np.ndarray:
 
 #: Columns of a stored part: words with their counts, logs of probability and backoff; pairs with theirs and their gain.
 WORD_COLUMNS = {"word": "bigint", "count": "bigint", "log_p": "double", "log_backoff": "double"}
-PAIR_COLUMNS = {"first": "bigint", "second": "bigint", "pair_log_p": "double", "gain": "double"}
+PAIR_COLUMNS = {"first": "bigint", "second": "bigint", "pair_log_p": "float", "gain": "float"}
 
 
 class BackoffModel:
@@ -220,7 +220,7 @@ class BackoffModel:
             backoff = np.log10(left / rest)
             log_p = np.log10((w["count"].to_numpy() + 0.5) / total)
             gain = np.log10(own) - np.log10(single) - backoff[at]
-            columns = [w["first"].to_numpy(), w["count"].to_numpy(), log_p, backoff, first, k["second"].to_numpy(), np.log10(own), gain]
+            columns = [w["first"].to_numpy(), w["count"].to_numpy(), log_p, backoff, first, k["second"].to_numpy(), np.log10(own).astype(np.float32), gain.astype(np.float32)]
             names = [*WORD_COLUMNS, *PAIR_COLUMNS]
             return pd.DataFrame({"part": rows["part"].iloc[:1].to_numpy(), **{n: [c.tobytes()] for n, c in zip(names, columns, strict=True)}})
 
@@ -232,7 +232,7 @@ class BackoffModel:
 
     def _unpacked(self, columns: dict[str, str]) -> DataFrame:
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            kinds = [np.int64 if k == "bigint" else np.float64 for k in columns.values()]
+            kinds = [{"bigint": np.int64, "double": np.float64, "float": np.float32}[k] for k in columns.values()]
             for batch in batches:
                 for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(c, k)) for c, k in zip(row, kinds, strict=True)], list(columns))
@@ -246,8 +246,15 @@ class BackoffModel:
         return self._unpacked(PAIR_COLUMNS)
 
     def by_part(self) -> RDD:
-        """(part, packed columns): what each partition of pairs needs."""
-        return self.table.select("part", "word", "log_p", "log_backoff", "first", "second", "gain").rdd.map(lambda r: (r[0], tuple(map(bytes, r[1:]))))
+        """(part, packed columns): what each partition of pairs needs, pairs sorted by their joint key."""
+
+        def share(row: tuple) -> tuple:
+            part, word, log_p, backoff, first, second, gain = row
+            keys = _pair_key(np.frombuffer(first, "u8"), np.frombuffer(second, "u8"))
+            order = np.argsort(keys)
+            return part, tuple(map(bytes, (word, log_p, backoff, keys[order], np.frombuffer(gain, "f4")[order])))
+
+        return self.table.select("part", "word", "log_p", "log_backoff", "first", "second", "gain").rdd.map(share)
 
 
 def _pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -278,11 +285,8 @@ def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "t
     def add_up(item: tuple) -> Iterator[tuple]:
         """(chunk, sums per text) from a part's pairs and its share of the model."""
         _, (groups, shares) = item
-        share = next(iter(shares), (b"",) * 6)
-        words, log_p, backoff, first, second, gains = (np.frombuffer(c, t) for c, t in zip(share, ("u8", "f8", "f8", "u8", "u8", "f8"), strict=True))
-        keys = _pair_key(first, second)
-        order = np.argsort(keys)
-        keys, gains = keys[order], gains[order]
+        share = next(iter(shares), (b"",) * 5)
+        words, log_p, backoff, keys, gains = (np.frombuffer(c, t) for c, t in zip(share, ("u8", "f8", "f8", "u8", "f4"), strict=True))
         for value in groups:
             if len(value) == 3:
                 yield value[0], ("texts", *value[1:])
@@ -292,18 +296,20 @@ def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "t
             base, rest = _looked_up(words, log_p, first, unseen), _looked_up(words, backoff, first, 0.0)
             # The start mark is no token of its own.
             known[first == START] = base[first == START] = 0
-            single = base + rest + _looked_up(keys, gains, _pair_key(first, second), 0.0)
+            beyond = rest + _looked_up(keys, gains, _pair_key(first, second), 0.0)
             place, where = np.unique(text_of >> 1, return_inverse=True)
-            yield value[0], ("sums", place, *(np.bincount(where, np.repeat(v, times)) for v in (single, base, known)))
+            base, beyond, known = (np.bincount(where, np.repeat(v, times)) for v in (base, beyond, known))
+            yield value[0], ("sums", place, base, beyond.astype(np.float32), known.astype(np.uint32))
 
     def finish(item: tuple) -> Iterator[tuple]:
         values = list(item[1])
         ids, sizes = next(v[1:] for v in values if v[0] == "texts")
-        sums = np.tile([[end], [end], [end_known]], len(ids)).astype(float)
+        sums = np.tile([[end], [0], [end_known]], len(ids)).astype(float)
         for v in values:
             if v[0] == "sums":
-                sums[:, v[1]] += v[2:]
-        return zip(ids, sizes.tolist(), np.rint(sums[2]).astype(int).tolist(), sums[1].tolist(), sums[0].tolist(), strict=True)
+                for total, share in zip(sums, v[2:], strict=True):
+                    total[v[1]] += share
+        return zip(ids, sizes.tolist(), np.rint(sums[2]).astype(int).tolist(), sums[0].tolist(), (sums[0] + sums[1]).tolist(), strict=True)
 
     # Dealt alike, the pairs stay where they are.
     shares = model.by_part().partitionBy(parts)
