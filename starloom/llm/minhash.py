@@ -154,7 +154,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     candidates = saved(open_rows.select("id").distinct(), "candidates")
     texts = named.join(small(candidates.withColumnRenamed("id", "doc_id")), "doc_id")
     sets = saved(_full_sets(texts.select("doc_id", "text")), "sets")
-    links = None
+    roots = None
     while True:
         # A bucket stays open while its members belong to several components.
         buckets = open_rows.groupBy("band").agg(
@@ -162,21 +162,24 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
         )
         buckets = buckets.where("_lo <> _hi").select("band", "hub")
         compared = saved(open_rows.join(buckets, "band"), "compared").where("id <> hub.id")
-        pairs = compared.where("root <> hub.root and 100 * least(n, hub.n) >= {0} * greatest(n, hub.n)".format(percent))
-        pairs = saved(pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
         if compared.isEmpty():
             break
-        found = _similar(pairs, sets, percent)
-        links = saved(found if links is None else links.union(found), "confirmed")
-        roots = components(links)
-        rest = compared.drop("root", "hub").join(roots.withColumnRenamed("node", "id"), "id", "left")
+        open_rows = compared.drop("hub")
+        pairs = compared.where(f"root <> hub.root and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)")
+        pairs = saved(pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
+        found = None if pairs.isEmpty() else saved(_similar(pairs, sets, percent), "confirmed")
+        if found is None or found.isEmpty():
+            continue
+        # Earlier links are carried along as each node's link to its root.
+        roots = components(found if roots is None else found.union(roots))
+        rest = open_rows.drop("root").join(roots.withColumnRenamed("node", "id"), "id", "left")
         open_rows = saved(rest.withColumn("root", F.coalesce("root", "id")), "buckets")
     members = classes.select("set_key", "id")
-    if links is not None:
-        members = members.join(components(links).withColumnRenamed("node", "id"), "id", "left")
-        members = members.select("set_key", F.coalesce("root", "id").alias("_root"))
-    else:
+    if roots is None:
         members = members.withColumnRenamed("id", "_root")
+    else:
+        members = members.join(roots.withColumnRenamed("node", "id"), "id", "left")
+        members = members.select("set_key", F.coalesce("root", "id").alias("_root"))
     return signed.join(members, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("_root")), "doc_id").alias("component_id")
     )
