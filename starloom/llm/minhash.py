@@ -7,9 +7,11 @@ samples of the set for one hash evaluation. The signature is cut into bands;
 texts that agree on a band are candidates.
 
 Texts with equal sets are one class from the start, so copies cost nothing
-further. Inside a band's bucket, classes are compared with one hub at a time
-(its smallest member), never all with all: members that prove similar to the hub
-join its component, and a bucket is done once all its members share one. Every
+further. Inside a band's bucket, classes are compared with hubs, never all with
+all: first with the smallest member, then with up to ``HUBS`` members a round, each
+of another component. Members that prove similar to a hub join its component, and a
+bucket is done once all its members share one. As a large component gives one hub a
+round, the few texts left outside it are what the others are compared with. Every
 link is confirmed on the full sets. Components come from repeated star
 contraction over the confirmed links. Buckets are handled by grouped minimums and
 joins, so no bucket, group or component is gathered in one task.
@@ -21,6 +23,7 @@ into one class; rows without an id are kept and stand alone.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,9 @@ SHINGLE = 5
 PERMUTATIONS = 64
 #: Values a band joins. 21 bands of 6 find 99.995 of 100 pairs at similarity 0.85.
 BAND = 6
+#: Most members of a bucket that the others are compared with in one round.
+HUBS = 64
+
 
 def shingle_set(text: str | None) -> np.ndarray:
     """The sorted hashes of a text's distinct shingles."""
@@ -154,26 +160,31 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     candidates = saved(open_rows.select("id").distinct(), "candidates")
     texts = named.join(small(candidates.withColumnRenamed("id", "doc_id")), "doc_id")
     sets = saved(_full_sets(texts.select("doc_id", "text")), "sets")
-    roots = None
-    while True:
+    roots, hubs_each = None, 1
+    for turn_no in count():
         # A bucket stays open while its members belong to several components.
-        buckets = open_rows.groupBy("band").agg(
+        turn = F.pmod(F.xxhash64("root", F.lit(turn_no)), F.lit(hubs_each)).alias("turn")
+        hubs = open_rows.groupBy("band", turn).agg(
             F.min(F.struct("id", "n", "root")).alias("hub"), F.min("root").alias("_lo"), F.max("root").alias("_hi")
         )
-        buckets = buckets.where("_lo <> _hi").select("band", "hub")
-        compared = saved(open_rows.join(buckets, "band"), "compared").where("id <> hub.id")
-        if compared.isEmpty():
+        hubs = hubs.groupBy("band").agg(F.collect_list("hub").alias("hubs"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+        hubs = saved(hubs.where("_lo <> _hi").select("band", "hubs"), "hubs")
+        if hubs.isEmpty():
             break
-        open_rows = compared.drop("hub")
-        pairs = compared.where(f"root <> hub.root and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)")
-        pairs = saved(pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-        found = None if pairs.isEmpty() else saved(_similar(pairs, sets, percent), "confirmed")
-        if found is None or found.isEmpty():
-            continue
-        # Earlier links are carried along as each node's link to its root.
-        roots = components(found if roots is None else found.union(roots))
-        rest = open_rows.drop("root").join(roots.withColumnRenamed("node", "id"), "id", "left")
-        open_rows = saved(rest.withColumn("root", F.coalesce("root", "id")), "buckets")
+        compared = open_rows.join(small(hubs), "band")
+        pairs = compared.select("id", "n", "root", F.explode("hubs").alias("hub")).where(
+            f"root <> hub.root and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
+        )
+        pairs = saved(pairs.select(F.least("hub.id", "id").alias("a"), F.greatest("hub.id", "id").alias("b")).distinct(), "pairs")
+        rest = compared.where(~F.array_contains("hubs.id", F.col("id"))).drop("hubs")
+        found = saved(_similar(pairs, sets, percent), "confirmed")
+        if not found.isEmpty():
+            # Earlier links are carried along as each node's link to its root.
+            roots = components(found if roots is None else found.union(roots))
+            rest = rest.drop("root").join(small(roots.withColumnRenamed("node", "id")), "id", "left")
+            rest = rest.withColumn("root", F.coalesce("root", "id"))
+        open_rows = saved(rest, "buckets")
+        hubs_each = min(8 * hubs_each, HUBS)
     members = classes.select("set_key", "id")
     if roots is None:
         members = members.withColumnRenamed("id", "_root")
