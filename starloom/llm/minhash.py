@@ -39,6 +39,9 @@ PERMUTATIONS = 64
 BAND = 6
 #: Most members of a bucket that the others are compared with in one round.
 HUBS = 64
+#: Components are recomputed once the new links number a 20th of the candidate texts, and at the end.
+#: Until then, linked texts are compared as if apart, which costs less than a pass over all links.
+MERGE_SHARE = 20
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -160,7 +163,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     candidates = saved(open_rows.select("id").distinct(), "candidates")
     texts = named.join(small(candidates.withColumnRenamed("id", "doc_id")), "doc_id")
     sets = saved(_full_sets(texts.select("doc_id", "text")), "sets")
-    roots, hubs_each = None, 1
+    texts_open, links, waiting, hubs_each = candidates.count(), None, 0, 1
     for turn_no in count():
         # A bucket stays open while its members belong to several components.
         turn = F.pmod(F.xxhash64("root", F.lit(turn_no)), F.lit(hubs_each)).alias("turn")
@@ -178,18 +181,23 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
         pairs = saved(pairs.select(F.least("hub.id", "id").alias("a"), F.greatest("hub.id", "id").alias("b")).distinct(), "pairs")
         rest = compared.where(~F.array_contains("hubs.id", F.col("id"))).drop("hubs")
         found = saved(_similar(pairs, sets, percent), "confirmed")
-        if not found.isEmpty():
-            # Earlier links are carried along as each node's link to its root.
-            roots = components(found if roots is None else found.union(roots))
-            rest = rest.drop("root").join(small(roots.withColumnRenamed("node", "id")), "id", "left")
+        new = found.count()
+        if new:
+            links, waiting = found if links is None else links.union(found), waiting + new
+        if waiting * MERGE_SHARE >= max(texts_open, 1):
+            # From here on, each node's link to its root stands for all earlier links.
+            links, waiting = components(links), 0
+            rest = rest.drop("root").join(small(links.toDF("id", "root")), "id", "left")
             rest = rest.withColumn("root", F.coalesce("root", "id"))
+            links = links.toDF("a", "b")
         open_rows = saved(rest, "buckets")
         hubs_each = min(8 * hubs_each, HUBS)
     members = classes.select("set_key", "id")
-    if roots is None:
+    if links is None:
         members = members.withColumnRenamed("id", "_root")
     else:
-        members = members.join(roots.withColumnRenamed("node", "id"), "id", "left")
+        roots = components(links) if waiting else links
+        members = members.join(roots.toDF("id", "root"), "id", "left")
         members = members.select("set_key", F.coalesce("root", "id").alias("_root"))
     return signed.join(members, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("_root")), "doc_id").alias("component_id")
