@@ -5,11 +5,12 @@ the lines that follow. It is built by prefix doubling: round k ranks the runs of
 2^k lines from the ranks of their halves, by a distributed sort. A place whose run
 occurs once leaves the rounds, so that they handle repeated text only.
 
-A run counts once it holds ``min_words`` words. For each place the shortest such
-run names its interval of the suffix array: places that share at least that many
+A run counts once it holds ``min_words`` words. The shortest such runs that start or
+end at a line name intervals of the suffix array: places that share at least that many
 lines, that is, whose longest common prefix is no shorter. The first place of an
 interval (by doc_id, then line) stays and the lines of all later ones are deleted.
-Overlapping intervals make up the maximal repeated runs, whatever their length.
+Each line of a longer repeated run lies in the shortest run from its first line, or in
+the one that ends at the line itself, so whole maximal runs go, whatever their length.
 
 Everything is built-in Spark expressions. Lines without a word are neither compared
 nor deleted. A null text stays null. Rows alike in id and text are one document and
@@ -29,7 +30,11 @@ PLACE = ["_order", "_key", "seq"]
 
 
 def _places(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
-    """A row per line with a word: place, line (its index in the text), id, length (lines of the shortest long run)."""
+    """A row per line with a word: place, line (its index in the text), id, length and most.
+
+    The shortest long run from the line has ``length`` lines. Runs from it of up to ``most``
+    lines are the shortest long ones that end where they do.
+    """
     content = F.transform(F.split(F.col(text), "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("x")))
     content = F.filter(content, lambda x: x["x"].rlike(r"[^\x20\x09-\x0D]"))
     end = F.array(F.struct(F.lit(-1).alias("line"), F.lit("").alias("x")))
@@ -43,7 +48,12 @@ def _places(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFram
     before = F.sum("_n").over(document.orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")
     # The first line with min_words words before it, counted from here, ends the run.
     reached = F.min("seq").over(document.orderBy("_before").rangeBetween(min_words, Window.unboundedFollowing))
-    return rows.withColumn("_before", before).withColumn("length", reached - F.col("seq")).where("line >= 0").drop("_before", "_n")
+    rows = rows.withColumn("_before", before).withColumn("length", reached - F.col("seq"))
+    # Longer runs hold a shorter long one with the same end once the next line starts it; if none does, they go to the text's end.
+    following = F.lead("length").over(document.orderBy("seq"))
+    to_end = F.max("seq").over(document) - F.col("seq")
+    most = F.when(F.col("length").isNotNull(), F.greatest("length", F.coalesce(following, to_end)))
+    return rows.withColumn("most", most).where("line >= 0").drop("_before", "_n")
 
 
 def _ranked(rows: DataFrame, key: list[str], name: str) -> DataFrame:
@@ -58,7 +68,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "d
     """_order (the id), _key, lines: the indexes of the lines that later copies of repeated runs hold."""
     document = Window.partitionBy("_order", "_key").orderBy("seq")
     ranks = saved(_ranked(_places(docs, doc_id, text, min_words), ["id"], "r0").drop("id"), "ranks")
-    longest = ranks.agg(F.max("length")).first()[0] or 0
+    longest = ranks.agg(F.max("most")).first()[0] or 0
     level, k = ranks.select(*PLACE, F.col("r0").alias("_r")), 0
     while 2 ** (k + 1) <= longest:
         ahead = F.max("_r").over(document.rangeBetween(2**k, 2**k))
@@ -68,9 +78,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "d
         ranks = ranks.join(level.withColumnRenamed("_r", f"r{k}"), PLACE, "left")
     ranks = saved(ranks, "suffixes")
     # The interval of a run of any length: the ranks of two runs of 2^k lines that cover it.
+    runs = ranks.where("length is not null").withColumn("length", F.explode(F.sequence("length", "most")))
     power = F.floor(F.log2("length")).cast("int")
     rank: Column = F.array(*(F.col(f"r{i}") for i in range(k + 1)))
-    starts = ranks.where("length is not null").select(*PLACE, "length", power.alias("_k"), F.get(rank, power).alias("_head"))
+    starts = runs.select(*PLACE, "length", power.alias("_k"), F.get(rank, power).alias("_head"))
     starts = starts.where("_head is not null").withColumn("_at", (F.col("seq") + F.col("length") - F.pow(F.lit(2), "_k")).cast("int"))
     tails = ranks.select(F.col("_order").alias("_o"), F.col("_key").alias("_d"), F.col("seq").alias("_at"), rank.alias("_tails"))
     met = starts.join(tails, (F.col("_key") == F.col("_d")) & F.col("_order").eqNullSafe(F.col("_o")) & (starts["_at"] == tails["_at"]))

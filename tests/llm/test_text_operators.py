@@ -112,7 +112,6 @@ def test_repeated_lines_are_cut(spark):
                 run = tuple(x for _, x in found[k : k + n])
                 if sum(len(x.split()) for x in run) >= 30:
                     places[run].append((i, k))
-                    break
     gone = defaultdict(set)
     for run, at in places.items():
         for i, k in sorted(at)[1:]:
@@ -123,6 +122,13 @@ def test_repeated_lines_are_cut(spark):
         assert (cut[i]["text"], cut[i]["n_dropped_lines"], cut[i]["shard"]) == (want, len(gone[i]), 1)
 
 
+def test_repeated_passages_go_to_their_last_line(spark):
+    passage = "\n".join(" ".join(f"w{k}x{j}" for j in range(n)) for k, n in enumerate([7, 25, 25, 3, 4]))
+    rows = [(1, f"first\n{passage}\nrest"), (2, passage), (3, f"{passage}\nother")]
+    cut = {r["doc_id"]: (r["text"], r["n_dropped_lines"]) for r in line_dedup.drop_repeated_lines(_docs(spark, rows)).collect()}
+    assert cut == {1: (rows[0][1], 0), 2: ("", 5), 3: ("other", 5)}
+
+
 def test_quality_rules(spark):
     good = [(i, " ".join(f"w{(i * 7 + k * k) % 997}" for k in range(80))) for i in range(200)]
     bad = [(1000, "### $$$ " * 10 + good[0][1]), (1001, "same words again " * 40), (1002, None), (1003, "few words")]
