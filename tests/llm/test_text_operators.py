@@ -151,6 +151,19 @@ def test_shards(spark):
     assert max(sizes.values()) == max(r["size"] for r in placed)  # the longest text fills a shard alone
 
 
+@pytest.mark.parametrize("copies", [[400], [400, 90], [100] * 10])
+def test_all_shards_are_used_beside_large_groups(spark, copies):
+    rows = [f"{i} {'x' * 90}" for i in range(800)] if len(copies) < 3 else []
+    rows += [f"copy {k} {'y' * 90}" for k, n in enumerate(copies) for _ in range(n)]
+    sizes = Counter()
+    for r in sharding.balanced_shards(_docs(spark, list(enumerate(rows))), 8).collect():
+        sizes[r["shard"]] += r["size"]
+    assert sorted(sizes) == list(range(8))
+    if len(copies) < 3:
+        rest = sorted(sizes.values())[:-1]
+        assert max(rest) < 1.05 * min(rest)
+
+
 def test_smallest_capacity(spark):
     rng = random.Random(2)
     rows = sorted((rng.getrandbits(63), rng.randint(1, 500)) for _ in range(3000))
