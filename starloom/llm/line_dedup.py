@@ -13,7 +13,7 @@ Each line of a longer repeated run lies in the shortest run from its first line,
 the one that ends at the line itself, so whole maximal runs go, whatever their length.
 
 Everything is built-in Spark expressions. Lines without a word are neither compared
-nor deleted. A null text stays null. Rows alike in id and text are one document and
+nor deleted. A null text stays null. Documents without an id come first. Rows alike in id and text are one document and
 get the same result; extra columns are returned as they are.
 """
 
@@ -26,6 +26,7 @@ from starloom.llm.common import BLANK_RUN, saved
 from starloom.operators.keys import number_by_first_appearance
 
 MIN_WORDS = 50
+#: ``_order`` holds the doc_id in a struct, which is never null itself, so that joins find documents without an id.
 PLACE = ["_order", "_key", "seq"]
 
 
@@ -39,7 +40,7 @@ def _places(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFram
     content = F.filter(content, lambda x: x["x"].rlike(r"[^\x20\x09-\x0D]"))
     end = F.array(F.struct(F.lit(-1).alias("line"), F.lit("").alias("x")))
     rows = docs.select(
-        F.col(doc_id).alias("_order"), F.xxhash64(doc_id, text).alias("_key"), F.posexplode(F.concat(content, end)).alias("seq", "_l")
+        F.struct(F.col(doc_id).alias("id")).alias("_order"), F.xxhash64(doc_id, text).alias("_key"), F.posexplode(F.concat(content, end)).alias("seq", "_l")
     )
     counted = F.size(F.array_remove(F.split(F.col("_l.x"), BLANK_RUN), "")).cast("long")
     rows = rows.select(*PLACE, F.col("_l.line").alias("line"), F.xxhash64("_l.x").alias("id"), counted.alias("_n"))
@@ -65,7 +66,7 @@ def _ranked(rows: DataFrame, key: list[str], name: str) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """_order (the id), _key, lines: the indexes of the lines that later copies of repeated runs hold."""
+    """_order (holds the id), _key, lines: the indexes of the lines that later copies of repeated runs hold."""
     document = Window.partitionBy("_order", "_key").orderBy("seq")
     ranks = saved(_ranked(_places(docs, doc_id, text, min_words), ["id"], "r0").drop("id"), "ranks")
     longest = ranks.agg(F.max("most")).first()[0] or 0
@@ -84,7 +85,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "d
     starts = runs.select(*PLACE, "length", power.alias("_k"), F.get(rank, power).alias("_head"))
     starts = starts.where("_head is not null").withColumn("_at", (F.col("seq") + F.col("length") - F.pow(F.lit(2), "_k")).cast("int"))
     tails = ranks.select(F.col("_order").alias("_o"), F.col("_key").alias("_d"), F.col("seq").alias("_at"), rank.alias("_tails"))
-    met = starts.join(tails, (F.col("_key") == F.col("_d")) & F.col("_order").eqNullSafe(F.col("_o")) & (starts["_at"] == tails["_at"]))
+    met = starts.join(tails, (F.col("_key") == F.col("_d")) & (F.col("_order") == F.col("_o")) & (starts["_at"] == tails["_at"]))
     met = met.select(*PLACE, "length", "_head", F.get("_tails", F.col("_k")).alias("_tail")).where("_tail is not null")
     interval = ["length", "_head", "_tail"]
     met = saved(met, "intervals")
@@ -99,7 +100,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str
     """``docs`` with later copies of repeated line runs cut from the text, and ``n_dropped_lines``."""
     found = saved(repeated_lines(docs, min_words, doc_id, text), "repeated")
     found = found.select(F.col("_order").alias("_o"), F.col("_key").alias("_d"), F.col("lines").alias("_lines"))
-    same = (F.xxhash64(docs[doc_id], docs[text]) == F.col("_d")) & docs[doc_id].eqNullSafe(F.col("_o"))
+    same = (F.xxhash64(docs[doc_id], docs[text]) == F.col("_d")) & docs[doc_id].eqNullSafe(F.col("_o.id"))
     joined = docs.join(found, same, "left")
     rest = F.filter(F.split(F.col(text), "\n"), lambda x, i: ~F.array_contains("_lines", i))
     return (

@@ -129,6 +129,15 @@ def test_repeated_passages_go_to_their_last_line(spark):
     assert cut == {1: (rows[0][1], 0), 2: ("", 5), 3: ("other", 5)}
 
 
+def test_repeated_lines_without_an_id_are_cut(spark):
+    passage = "\n".join(" ".join(f"w{k}x{j}" for j in range(20)) for k in range(4))
+    rows = [(None, f"{passage}\na"), (None, f"{passage}\nb"), (1, f"{passage}\nc")]
+    cut = line_dedup.drop_repeated_lines(_docs(spark, rows)).collect()
+    whole = [r for r in cut if r["n_dropped_lines"] == 0]
+    assert len(whole) == 1 and whole[0]["doc_id"] is None
+    assert all(r["text"] in "abc" and r["n_dropped_lines"] == 4 for r in cut if r is not whole[0])
+
+
 def test_quality_rules(spark):
     good = [(i, " ".join(f"w{(i * 7 + k * k) % 997}" for k in range(80))) for i in range(200)]
     bad = [(1000, "### $$$ " * 10 + good[0][1]), (1001, "same words again " * 40), (1002, None), (1003, "few words")]
