@@ -2,21 +2,25 @@
 
 A text is its words, in lower case A-Z, and an end mark; the first word follows a start
 mark. Single words have additively smoothed probabilities, with one more type for all
-unseen words. A word pair seen at least twice keeps its own probability, with counts up
-to five discounted by Good-Turing estimates, and what a word's stored successors leave
-over goes to all others in proportion to their single-word probabilities: the backoff
-weight is exactly that ratio, so each word's successors sum to one. Denominators count
-one extra event, which leaves every word some mass.
+unseen words. Every word pair seen keeps its own probability, with counts up to five
+discounted by Good-Turing estimates, and what a word's seen successors leave over goes
+to all others in proportion to their single-word probabilities: the backoff weight is
+exactly that ratio, so each word's successors sum to one. Triples are to pairs what
+pairs are to single words. Denominators count one extra event, which leaves every word
+some mass.
 
 Evaluating log P(text) recursively, word by word, means adding
 
-    log P(w) + log backoff(v)                           for every pair (v, w), and
-    log P(w | v) - log backoff(v) - log P(w)            for every stored pair.
+    log P(w) + log backoff(v)                           for every pair (v, w),
+    log P(w | v) - log backoff(v) - log P(w)            for every pair seen,
+    log backoff(u, v)                                   for every triple (u, v, w), and
+    log P(w | u, v) - log backoff(u, v) - log P(w | v)  for every triple seen.
 
-So pairs never travel to their texts. Texts are read once and their pairs dealt to
-partitions by the first word, with the (local) numbers of the texts they come from.
+So word groups never travel to their texts. Texts are read once and their triples dealt
+to partitions by the middle word, with the (local) numbers of the texts they come from.
 That shuffle serves twice: to count, and, joined with the model's partition, to add up
-each text's share of the score there. Only those sums return to the texts.
+each text's share of the score there. Only those sums return to the texts. Triples are
+weighed where they are added up, from the pairs beside them, and are stored nowhere.
 
 Null and empty texts are the end mark alone. Repeated rows are scored, and counted, each.
 """
@@ -40,8 +44,6 @@ START, END = np.uint64(0), np.uint64(1)
 ID_BYTES = 7
 #: Counts up to this are discounted.
 DISCOUNTED = 5
-#: Pairs seen less often are left to the backoff.
-LEAST_PAIRS = 2
 #: Pairs are discounted in classes by the power of two of their expected count, up to this one either way.
 CLASSES = 20
 PART_BYTES = 16 << 20
@@ -65,31 +67,44 @@ def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _chunk_pairs(chunk: int, ids: list, tokens: list[np.ndarray], learns: list[bool], parts: int) -> Iterator[tuple]:
-    """The pairs of some texts, by part: first words, their numbers of pairs, second words, occurrences, texts."""
+def _narrow(x: np.ndarray) -> np.ndarray:
+    return x.astype(np.min_scalar_type(int(x.max())))
+
+
+def _chunk_triples(chunk: int, ids: list, tokens: list[np.ndarray], learns: list[bool], parts: int) -> Iterator[tuple]:
+    """The triples of some texts, by part.
+
+    Middle words (here first) and their numbers of triples, a list of words, the places in it
+    of the triples' last (second) and first (before) words, occurrences, texts.
+    """
     sizes = np.array([len(t) for t in tokens], np.int64)
     second = np.concatenate(tokens)
     first = np.concatenate([[START], second[:-1]])
     first[np.cumsum(sizes) - sizes] = START
+    before = np.concatenate([[START], first[:-1]])
+    before[np.cumsum(sizes) - sizes] = START
     text = np.repeat((np.arange(len(sizes)) << 1 | np.array(learns)).astype(np.uint16), sizes)
-    order = np.lexsort((second, first))
-    first, second, text = first[order], second[order], text[order]
-    pair = _starts(first, second)
-    word = _starts(first[pair])
-    part_of = ((first[pair][word] >> np.uint64(24)) * np.uint64(parts) >> np.uint64(8 * ID_BYTES - 24)).astype(np.int64)
+    order = np.lexsort((before, second, first))
+    first, second, before, text = first[order], second[order], before[order], text[order]
+    triple = _starts(first, second, before)
+    word = _starts(first[triple])
+    part_of = ((first[triple][word] >> np.uint64(24)) * np.uint64(parts) >> np.uint64(8 * ID_BYTES - 24)).astype(np.int64)
     bounds = np.append(_starts(part_of), len(word))
-    word_ends, pair_ends = np.append(word, len(pair)), np.append(pair, len(first))
+    word_ends, triple_ends = np.append(word, len(triple)), np.append(triple, len(first))
     for a, b in zip(bounds[:-1], bounds[1:], strict=True):
         p, q = word_ends[a], word_ends[b]
+        at = triple[p:q]
+        others, places = np.unique(np.concatenate([second[at], before[at]]), return_inverse=True)
+        places = _narrow(places)
         yield int(part_of[a]), (
-            chunk, _short(first[pair[word[a:b]]]), np.diff(word_ends[a : b + 1]).astype(np.uint32),
-            _short(second[pair[p:q]]), np.diff(pair_ends[p : q + 1]).astype(np.uint32), text[pair_ends[p] : pair_ends[q]],
+            chunk, _short(first[triple[word[a:b]]]), _narrow(np.diff(word_ends[a : b + 1])), _short(others), places[: q - p], places[q - p :],
+            _narrow(np.diff(triple_ends[p : q + 1])), text[triple_ends[p] : triple_ends[q]],
         )
     yield chunk % parts, (chunk, ids, sizes)
 
 
-def _dealt_pairs(docs: DataFrame, parts: int) -> RDD:
-    """(part, pairs or text list) from rows of id, text, learn."""
+def _dealt_triples(docs: DataFrame, parts: int) -> RDD:
+    """(part, triples or text list) from rows of id, text, learn."""
 
     def build(index: int, rows: Iterable) -> Iterator[tuple]:
         ids, tokens, learns, total, chunk = [], [], [], 0, index << 20
@@ -100,53 +115,65 @@ def _dealt_pairs(docs: DataFrame, parts: int) -> RDD:
             learns.append(bool(learn))
             total += len(words) + 1
             if total >= CHUNK_TOKENS or len(ids) >= CHUNK_TEXTS:
-                yield from _chunk_pairs(chunk, ids, tokens, learns, parts)
+                yield from _chunk_triples(chunk, ids, tokens, learns, parts)
                 ids, tokens, learns, total, chunk = [], [], [], 0, chunk + 1
         if ids:
-            yield from _chunk_pairs(chunk, ids, tokens, learns, parts)
+            yield from _chunk_triples(chunk, ids, tokens, learns, parts)
 
     return docs.rdd.mapPartitionsWithIndex(build).partitionBy(parts)
 
 
-def _expanded(pairs: tuple) -> tuple[np.ndarray, ...]:
-    """A row per distinct pair: first, second, occurrences; and the text of each occurrence."""
-    _, first, fanout, second, times, text = pairs
-    return np.repeat(_long(first), fanout), _long(second), times.astype(np.int64), text
-
+def _expanded(triples: tuple) -> tuple[np.ndarray, ...]:
+    """A row per distinct triple: first, second, before, occurrences; and the text of each occurrence."""
+    _, first, fanout, others, second, before, times, text = triples
+    others = _long(others)
+    return np.repeat(_long(first), fanout), others[second], others[before], times.astype(np.int64), text
 
-def _count(items: Iterable[tuple]) -> Iterator[tuple]:
-    """What a part's learnt texts hold, as packed columns (first, second, count, times first occurs).
 
-    A row per pair that the model stores, and one per word, with -1 as its second.
-    """
-    found: list[tuple] = []
+def _learnt(values: Iterable[tuple]) -> tuple[np.ndarray, ...]:
+    """first, second, before, count of the triples in a part's learnt texts, sorted."""
+    found = [(np.empty(0, np.uint64),) * 3 + (np.empty(0, np.int64),)]
     waiting = 0
 
     def merged() -> tuple:
-        first, second, count = (np.concatenate(c) for c in zip(*found, strict=True))
-        order = np.lexsort((second, first))
-        first, second, count = first[order], second[order], count[order]
-        at = _starts(first, second)
-        return first[at], second[at], np.add.reduceat(count, at)
-
-    for _, value in items:
+        first, second, before, count = (np.concatenate(c) for c in zip(*found, strict=True))
+        if not len(first):
+            return first, second, before, count
+        order = np.lexsort((before, second, first))
+        first, second, before, count = first[order], second[order], before[order], count[order]
+        at = _starts(first, second, before)
+        return first[at], second[at], before[at], np.add.reduceat(count, at)
+
+    for value in values:
         if len(value) == 3:
             continue
-        first, second, times, text = _expanded(value)
+        *triple, times, text = _expanded(value)
         learnt = np.add.reduceat((text & 1).astype(np.int64), np.cumsum(times) - times)
-        found.append((first[learnt > 0], second[learnt > 0], learnt[learnt > 0]))
-        waiting += len(first)
+        found.append((*(c[learnt > 0] for c in triple), learnt[learnt > 0]))
+        waiting += len(times)
         if waiting > 8_000_000:
             found, waiting = [merged()], 0
-    if found and sum(len(f[0]) for f in found):
-        first, second, count = merged()
+    return merged()
+
+
+def _count(items: Iterable[tuple]) -> Iterator[tuple]:
+    """What a part's learnt texts hold, as packed columns (first, second, count, times first occurs).
+
+    A row per pair, one per word, with -1 as its second, and one per low count of triples,
+    with -2 as its second, the count as its first and the number of such triples as its count.
+    """
+    first, second, _, count = _learnt(value for _, value in items)
+    if len(first):
+        seen = np.bincount(np.minimum(count[first != START], DISCOUNTED + 2), minlength=DISCOUNTED + 3)[: DISCOUNTED + 2]
+        pair = _starts(first, second)
+        first, second, count = first[pair], second[pair], np.add.reduceat(count, pair)
         at = _starts(first)
         totals = np.add.reduceat(count, at)
         of = np.repeat(totals, np.diff(np.append(at, len(first))))
-        kept = count >= LEAST_PAIRS
-        words = np.full(len(at), -1), totals, totals
-        pairs = second.view(np.int64)[kept], count[kept], of[kept]
-        columns = [np.concatenate([first[at], first[kept]]), *(np.concatenate(c) for c in zip(words, pairs, strict=True))]
+        low = np.arange(len(seen)), np.full(len(seen), -2), seen, seen
+        words = first[at].view(np.int64), np.full(len(at), -1), totals, totals
+        pairs = first.view(np.int64), second.view(np.int64), count, of
+        columns = [np.concatenate(c) for c in zip(low, words, pairs, strict=True)]
         for i in range(0, len(columns[0]), 200_000):
             yield tuple(c[i : i + 200_000].tobytes() for c in columns)
 
@@ -173,16 +200,51 @@ def _pair_factors(kept: DataFrame) -> np.ndarray:
     n = {(r[0], r[1]): r[2] for r in seen.collect()}
     factors = np.ones((2 * CLASSES + 1, DISCOUNTED + 2))
     for c in range(-CLASSES, CLASSES + 1):
-        for r in range(LEAST_PAIRS, DISCOUNTED + 1):
+        for r in range(1, DISCOUNTED + 1):
             now, more = n.get((c, r), 0), n.get((c, r + 1), 0)
             factor = (r + 1) * more / (r * now) if min(now, more) >= 20 else 1 - 0.5 / r
             factors[c + CLASSES, r] = min(max(factor, 0.05), 1.0)
     return factors
 
 
+def _triple_factors(seen: dict[int, int]) -> np.ndarray:
+    """Good-Turing factors of triple counts up to ``DISCOUNTED``, from the numbers of triples by count."""
+    factors = np.ones(DISCOUNTED + 2)
+    for r in range(1, DISCOUNTED + 1):
+        now, more = seen.get(r, 0), seen.get(r + 1, 0)
+        factor = (r + 1) * more / (r * now) if min(now, more) >= 20 else 1 - 0.5 / r
+        factors[r] = min(max(factor, 0.05), 1.0)
+    return factors
+
+
+def _weighed_triples(learnt: tuple[np.ndarray, ...], pair_log_p: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keys of a part's word pairs (before, first) and their log backoffs, keys of its triples and their gains; sorted by key.
+
+    ``pair_log_p`` belongs to the distinct pairs (first, second) of ``learnt``, in order.
+    """
+    first, second, before, count = learnt
+    # A text's first word has no two words before it.
+    order = np.lexsort((before, first))
+    order = order[first[order] != START]
+    if not len(order):
+        return (np.empty(0, np.uint64), np.empty(0)) * 2
+    pair = _starts(first, second)
+    lower = np.repeat(pair_log_p, np.diff(np.append(pair, len(first))))
+    first, second, before, count, lower = (c[order] for c in (first, second, before, count, lower))
+    at = _starts(first, before)
+    each = np.diff(np.append(at, len(first)))
+    own = count * factors[np.minimum(count, DISCOUNTED + 1)] / (np.repeat(np.add.reduceat(count, at), each) + 1)
+    backoff = np.log10((1 - np.add.reduceat(own, at)) / (1 - np.add.reduceat(10**lower, at)))
+    gain = np.log10(own) - np.repeat(backoff, each) - lower
+    contexts = _pair_key(before, first)
+    triples = _pair_key(contexts, second)
+    by_context, by_triple = np.argsort(contexts[at]), np.argsort(triples)
+    return contexts[at][by_context], backoff[by_context], triples[by_triple], gain[by_triple]
+
+
 #: Columns of a stored part: words with their counts, logs of probability and backoff; pairs with theirs and their gain.
 WORD_COLUMNS = {"word": "bigint", "count": "bigint", "log_p": "double", "log_backoff": "double"}
-PAIR_COLUMNS = {"first": "bigint", "second": "bigint", "pair_log_p": "float", "gain": "float"}
+PAIR_COLUMNS = {"first": "bigint", "second": "bigint", "pair_log_p": "double", "gain": "float"}
 
 
 class BackoffModel:
@@ -195,9 +257,11 @@ class BackoffModel:
     def __init__(self, counts: DataFrame, parts: int) -> None:
         counts = saved(counts, "counts")
         # Every word is followed by one token, so its pairs add up to its count. Texts start as often as they end.
-        words = counts.where("second < 0").select("first", "count")
+        words = counts.where("second = -1").select("first", "count")
         totals = words.agg(F.sum("count"), F.count(F.lit(1)), F.max(F.when(F.col("first") == 0, F.col("count")))).first()
         self.tokens, self.types, self.texts = totals[0] or 0, totals[1], totals[2] or 0
+        low = counts.where("second = -2").groupBy("first").agg(F.sum("count")).collect()
+        self.triple_factors = _triple_factors({r[0]: r[1] for r in low})
         total = self.tokens + 0.5 * (self.types + 1)
         # One more type stands for every unseen word.
         self.log_unseen = float(np.log10(0.5 / total))
@@ -220,7 +284,7 @@ class BackoffModel:
             backoff = np.log10(left / rest)
             log_p = np.log10((w["count"].to_numpy() + 0.5) / total)
             gain = np.log10(own) - np.log10(single) - backoff[at]
-            columns = [w["first"].to_numpy(), w["count"].to_numpy(), log_p, backoff, first, k["second"].to_numpy(), np.log10(own).astype(np.float32), gain.astype(np.float32)]
+            columns = [w["first"].to_numpy(), w["count"].to_numpy(), log_p, backoff, first, k["second"].to_numpy(), np.log10(own), gain.astype(np.float32)]
             names = [*WORD_COLUMNS, *PAIR_COLUMNS]
             return pd.DataFrame({"part": rows["part"].iloc[:1].to_numpy(), **{n: [c.tobytes()] for n, c in zip(names, columns, strict=True)}})
 
@@ -246,15 +310,9 @@ class BackoffModel:
         return self._unpacked(PAIR_COLUMNS)
 
     def by_part(self) -> RDD:
-        """(part, packed columns): what each partition of pairs needs, pairs sorted by their joint key."""
-
-        def share(row: tuple) -> tuple:
-            part, word, log_p, backoff, first, second, gain = row
-            keys = _pair_key(np.frombuffer(first, "u8"), np.frombuffer(second, "u8"))
-            order = np.argsort(keys)
-            return part, tuple(map(bytes, (word, log_p, backoff, keys[order], np.frombuffer(gain, "f4")[order])))
-
-        return self.table.select("part", "word", "log_p", "log_backoff", "first", "second", "gain").rdd.map(share)
+        """(part, packed columns): what each partition of triples needs, pairs in order."""
+        columns = ["part", "word", "log_p", "log_backoff", "pair_log_p", "gain"]
+        return self.table.select(*columns).rdd.map(lambda row: (row[0], tuple(map(bytes, row[1:]))))
 
 
 def _pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -276,27 +334,37 @@ def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "t
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long"), F.col(text), learn)
     parts = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // PART_BYTES + 1
-    dealt = _dealt_pairs(rows, parts)
+    dealt = _dealt_triples(rows, parts)
     columns = ["first", "second", "count", "of"]
     counted = spark.createDataFrame(dealt.mapPartitions(_count), ", ".join(f"{c} binary" for c in columns))
     model = BackoffModel(counted.mapInArrow(_unpack, ", ".join(f"{c} bigint" for c in columns)), parts)
-    unseen, end, end_known = model.log_unseen, model.log_end, int(model.texts > 0)
+    unseen, end, end_known, factors = model.log_unseen, model.log_end, int(model.texts > 0), model.triple_factors
 
     def add_up(item: tuple) -> Iterator[tuple]:
-        """(chunk, sums per text) from a part's pairs and its share of the model."""
+        """(chunk, sums per text) from a part's triples and its share of the model."""
         _, (groups, shares) = item
         share = next(iter(shares), (b"",) * 5)
-        words, log_p, backoff, keys, gains = (np.frombuffer(c, t) for c, t in zip(share, ("u8", "f8", "f8", "u8", "f4"), strict=True))
+        words, log_p, backoff, pair_log_p, gains = (np.frombuffer(c, t) for c, t in zip(share, ("u8", "f8", "f8", "f8", "f4"), strict=True))
+        learnt = _learnt(groups)
+        contexts, context_backoff, triples, triple_gains = _weighed_triples(learnt, pair_log_p, factors)
+        keys = np.empty(0, np.uint64)
+        if len(gains):
+            pair = _starts(*learnt[:2])
+            keys = _pair_key(learnt[0][pair], learnt[1][pair])
+            order = np.argsort(keys)
+            keys, gains = keys[order], gains[order]
         for value in groups:
             if len(value) == 3:
                 yield value[0], ("texts", *value[1:])
                 continue
-            first, second, times, text_of = _expanded(value)
+            first, second, before, times, text_of = _expanded(value)
             known = _looked_up(words, np.ones(len(words)), first, 0.0)
             base, rest = _looked_up(words, log_p, first, unseen), _looked_up(words, backoff, first, 0.0)
             # The start mark is no token of its own.
             known[first == START] = base[first == START] = 0
             beyond = rest + _looked_up(keys, gains, _pair_key(first, second), 0.0)
+            context = _pair_key(before, first)
+            beyond += _looked_up(contexts, context_backoff, context, 0.0) + _looked_up(triples, triple_gains, _pair_key(context, second), 0.0)
             place, where = np.unique(text_of >> 1, return_inverse=True)
             base, beyond, known = (np.bincount(where, np.repeat(v, times)) for v in (base, beyond, known))
             yield value[0], ("sums", place, base, beyond.astype(np.float32), known.astype(np.uint32))
@@ -311,7 +379,7 @@ def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "t
                     total[v[1]] += share
         return zip(ids, sizes.tolist(), np.rint(sums[2]).astype(int).tolist(), sums[0].tolist(), (sums[0] + sums[1]).tolist(), strict=True)
 
-    # Dealt alike, the pairs stay where they are.
+    # Dealt alike, the triples stay where they are.
     shares = model.by_part().partitionBy(parts)
     results = dealt.cogroup(shares, parts).flatMap(add_up).groupByKey().flatMap(finish)
     return spark.createDataFrame(results, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"), model

@@ -257,6 +257,33 @@ def test_backoff_model_is_normalised_and_counts_exactly(spark):
     assert len(tokens[0]) and all(r["score"] < 0 for r in rows)
 
 
+def test_backoff_model_knows_rare_pairs_and_triples(spark):
+    rows = list(enumerate(["a b c", "x b d"] * 30 + ["e f", "a b c", "a b d"]))
+    scored, model = backoff_model.score(_docs(spark, rows), F.col("doc_id") < 61)
+    assert model.pairs().count() == 11  # with (start, e), (e, f) and (f, end), each seen once
+    score = {r["doc_id"]: r["score"] for r in scored.collect()}
+    assert score[61] > score[62] + 1  # b is followed by c and d alike, but by c alone after a
+
+
+def test_triples_are_normalised():
+    rng = np.random.default_rng(3)
+    first, second, before = np.unique(rng.integers(2, 7, (80, 3)), axis=0).astype(np.uint64).T
+    count = rng.integers(1, 9, len(first))
+    pairs = sorted(set(zip(first.tolist(), second.tolist())))
+    p = dict(zip(pairs, rng.uniform(0.05, 0.15, len(pairs))))
+    factors = np.array([1, 0.5, 0.7, 0.8, 0.9, 0.9, 1])
+    found = backoff_model._weighed_triples((first, second, before, count), np.log10([p[k] for k in pairs]), factors)
+    backoff, gain = dict(zip(found[0].tolist(), found[1])), dict(zip(found[2].tolist(), found[3]))
+    total, rest = Counter(), Counter(dict.fromkeys(backoff, 1))
+    contexts = backoff_model._pair_key(before, first)
+    keys = backoff_model._pair_key(contexts, second)
+    for c, k, v, w in zip(contexts.tolist(), keys.tolist(), first.tolist(), second.tolist()):
+        total[c] += p[v, w] * 10 ** (backoff[c] + gain[k])
+        rest[c] -= p[v, w]
+    assert set(total) == set(backoff)
+    assert all(total[c] + 10 ** backoff[c] * rest[c] == pytest.approx(1) for c in total)
+
+
 def test_language_held_out(spark):
     rng = random.Random(9)
     make = lambda parts: " ".join("".join(rng.choice(parts) for _ in range(3)) for _ in range(30))
