@@ -35,8 +35,8 @@ from starloom.llm.hashing import ODD, mix, word_hashes
 
 SHINGLE = 5
 PERMUTATIONS = 64
-#: Values a band joins. 21 bands of 6 find 99.995 of 100 pairs at similarity 0.85.
-BAND = 6
+#: Bands are as wide as they can be while at most this share of the pairs at the asked similarity agree on none.
+MISSED = 1 / 20_000
 #: Most members of a bucket that the others are compared with in one round.
 HUBS = 64
 #: Components are recomputed once the new links number a 20th of the candidate texts, and at the end.
@@ -61,24 +61,31 @@ def _permutations() -> np.ndarray:
     return np.random.default_rng(7).integers(0, 2**63, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 
 
-def _bands(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+def band_width(percent: int) -> int:
+    """How many values a band joins to find pairs of this similarity."""
+    values = 2 * PERMUTATIONS
+    fitting = (b for b in range(values, 1, -1) if (1 - (percent / 100) ** b) ** (values // b) <= MISSED)
+    return next(fitting, 1)
+
+
+def _bands(shingles: np.ndarray, multipliers: np.ndarray, width: int) -> np.ndarray:
     """Hashes of the signature's bands; the multiplications permute the 64-bit integers."""
     values = np.empty((PERMUTATIONS, 2), np.uint64)
     for k, m in enumerate(multipliers):
         permuted = shingles * m
         permuted ^= permuted >> np.uint64(32)
         values[k] = permuted.min(), permuted.max()
-    n = values.size // BAND
-    rows = values.T.reshape(-1)[: n * BAND].reshape(n, BAND)
+    n = values.size // width
+    rows = values.T.reshape(-1)[: n * width].reshape(n, width)
     out = np.arange(1, n + 1, dtype=np.uint64)
-    for k in range(BAND):
+    for k in range(width):
         out = mix(out * ODD + rows[:, k])
     return out.view(np.int64)
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, percent: int) -> DataFrame:
     """doc_id, n_shingles, set_key (names the set; null if empty), bands, from doc_id and text."""
-    multipliers = _permutations()
+    multipliers, width = _permutations(), band_width(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,7 +96,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 if len(shingles):
                     other = mix(shingles + ODD)
                     keys.append(shingles.sum().tobytes() + other.sum().tobytes())
-                    bands.append(_bands(shingles, multipliers))
+                    bands.append(_bands(shingles, multipliers, width))
                 else:
                     keys.append(None)
                     bands.append(None)
@@ -152,7 +159,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     spark = docs.sparkSession
     text_batches(spark)
     named = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    signed = saved(signatures(named), "signatures")
+    signed = saved(signatures(named, percent), "signatures")
     classes = signed.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")
     )

@@ -101,6 +101,13 @@ def test_near_duplicates(spark):
     assert Counter((r["doc_id"], r["component_id"]) for r in found) == want
 
 
+def test_bands_find_pairs_at_the_asked_similarity(spark):
+    for percent in (50, 80, 85, 95):
+        bands = minhash.signatures(_docs(spark, [(1, "a b c d e f g")]).select("doc_id", "text"), percent).first()["bands"]
+        width = 2 * minhash.PERMUTATIONS // len(bands)
+        assert (1 - (percent / 100) ** width) ** len(bands) <= 1 / 20_000
+
+
 def test_repeated_lines_are_cut(spark):
     rows = [(i, t) for i, t in dict.fromkeys(ROWS) if i is not None]
     cut = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(_docs(spark, rows), 30).collect()}
