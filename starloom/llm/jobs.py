@@ -18,6 +18,7 @@ from starloom.llm import (
     quality_rules,
     sharding,
     token_counts,
+    toxicity,
 )
 from starloom.session import read_table
 
@@ -100,3 +101,14 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance to be toxic, learnt from labelled ones, and how many of its sentences offend."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    part = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4
+    scored = toxicity.score_toxicity(docs, toxicity.fit(docs, labels, part != 2))
+    return scored.select(
+        "doc_id", (part == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        F.size("offending").cast("long").alias("n_offending"),
+    )
