@@ -17,6 +17,7 @@ from starloom.llm import (
     quality_classifier,
     quality_rules,
     sharding,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -112,3 +113,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (part == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
         F.size("offending").cast("long").alias("n_offending"),
     )
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary match in every document, by count and as a checksum."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, data_dir, "documents")
+    files = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = token_alignment.token_groups(docs, *files).select("doc_id", "n_a", "n_b", "n_groups", digest, "links")
+    found = token_alignment.with_link_figures(aligned, *files)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
