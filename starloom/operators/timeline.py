@@ -86,3 +86,49 @@ def new_members_by_month(
     )
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return monthly.withColumn("cumulative_providers", F.sum("new_providers").over(running).cast("bigint"))
+
+
+def every_month(counts: DataFrame, group: str, value: str) -> DataFrame:
+    """Fill ``counts`` (group, month, value) with zeros from each group's first month to the last month of any group.
+
+    The filled table has at most one row per group and month, so it doesn't grow with the rows counted.
+    """
+    spans = counts.groupBy(group).agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    ends = spans.withColumn("last", F.max("last").over(Window.partitionBy()))
+    months = F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")
+    empty = ends.select(group, months, F.lit(0).cast("long").alias(value))
+    return counts.select(group, "month", value).union(empty).groupBy(group, "month").agg(F.sum(value).alias(value))
+
+
+def against_months_before(filed: DataFrame, group: str, months: int = 12) -> DataFrame:
+    """Rows per group and month (``month``: its first day), their mean over the ``months`` before, and the ratio of both.
+
+    Months without rows count as 0. The mean is null until a group has that many months behind it.
+    """
+    monthly = every_month(filed.groupBy(group, "month").agg(F.count(F.lit(1)).alias("complaints")), group, "complaints")
+    order = Window.partitionBy(group).orderBy("month")
+    mean = F.avg("complaints").over(order.rowsBetween(-months, -1))
+    based = monthly.withColumn("baseline", F.when(F.row_number().over(order) > months, mean))
+    ratio = F.when(F.col("baseline") > 0, F.col("complaints") / F.col("baseline"))
+    return based.select(group, "month", "complaints", "baseline", ratio.alias("ratio"))
+
+
+def monthly_snapshots(clean: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
+    """month, estado_procesal, complaints: how many complaints stood in each status at the end of every month.
+
+    A version adds one to its status and takes one from the status before it, in the month it arrives; the snapshots are
+    running sums of these changes. So no complaint is repeated for the months in which nothing happens to it. Copies of a
+    line follow each other and change nothing.
+    """
+    versions = Window.partitionBy("_id").orderBy(*order)
+    changed = clean.select(
+        utc_month("received_at").alias("month"), "estado_procesal",
+        F.lag("estado_procesal").over(versions).alias("before"), (F.row_number().over(versions) > 1).alias("again"),
+    )
+    plus = F.struct(F.col("estado_procesal"), F.lit(1).cast("long").alias("change"))
+    minus = F.struct(F.col("before").alias("estado_procesal"), F.lit(-1).cast("long").alias("change"))
+    events = changed.select("month", F.explode(F.when(F.col("again"), F.array(plus, minus)).otherwise(F.array(plus))).alias("e"))
+    changes = events.groupBy("month", "e.estado_procesal").agg(F.sum("e.change").alias("change"))
+    running = Window.partitionBy("estado_procesal").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    sums = every_month(changes, "estado_procesal", "change").withColumn("complaints", F.sum("change").over(running))
+    return sums.where("complaints > 0").select("month", "estado_procesal", "complaints")

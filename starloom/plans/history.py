@@ -74,6 +74,11 @@ def new_providers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.new_members_by_month(clean_rows(spark, data_dir), ["razon_social", "nombre_comercial"])
 
 
+def monthly_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints in each status at the end of every month of deliveries, as known by then."""
+    return timeline.monthly_snapshots(clean_rows(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) over the landed rows, used by the tests.
 
 DEDUPE_LANDING_SQL = """
@@ -145,3 +150,16 @@ SELECT month, new_providers,
          AS cumulative_providers
 FROM monthly
 """
+
+MONTHLY_STATUS_SNAPSHOT_SQL = f"""
+WITH versions AS (
+  SELECT DISTINCT _id, estado_procesal, received_at, src_file, src_line,
+         CAST(date_trunc('month', timezone('UTC', received_at)) AS DATE) AS month
+  FROM ({CLEAN_COMPLAINTS_SQL}) c
+), months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM versions
+), latest AS (
+  SELECT m.month, v._id, arg_max(v.estado_procesal, (v.received_at, v.src_file, v.src_line)) AS estado_procesal
+  FROM months m JOIN versions v ON v.month <= m.month GROUP BY m.month, v._id
+)
+SELECT month, estado_procesal, CAST(count(*) AS BIGINT) AS complaints FROM latest GROUP BY month, estado_procesal
+"""

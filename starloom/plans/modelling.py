@@ -206,6 +206,7 @@ def _dimension_sql(dim) -> str:
     )
 
 
+DIMENSION_SQL = {d.name: _dimension_sql(d) for d in DIMENSIONS}
 DIM_PROVEEDOR_BUILD_SQL = _dimension_sql(DIMENSION_BY_NAME["dim_proveedor"])
 DIM_UBICACION_BUILD_SQL = _dimension_sql(DIMENSION_BY_NAME["dim_ubicacion"])
 DIM_CATEGORIA_BUILD_SQL = _dimension_sql(DIMENSION_BY_NAME["dim_categoria"])

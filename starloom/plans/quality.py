@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import parse_amount
+from starloom.operators import estimates, gate, quality
 from starloom.operators.history import status_history
-
-from starloom.operators import estimates, quality
-from starloom.plans.cleaning import WHITESPACE_SQL, CLEAN_COMPLAINTS_SQL, clean_rows
+from starloom.plans.cleaning import CLEAN_COMPLAINTS_SQL, FILING_DATE_FORMAT, TOKEN_LIST_SQL, WHITESPACE_SQL, clean_rows, landed_rows
 from starloom.plans.reports import published
-from starloom.spec import DIMENSIONS, FACT_TABLE
+from starloom.session import fresh_dir
+from starloom.spec import DIMENSIONS, FACT_TABLE, STATUSES
 
 
 def giro_sector_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,14 @@ def provider_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.name_variants(clean_rows(spark, data_dir), "razon_social")
 
 
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store good and bad landed lines apart; return the bad ones with the columns that fail. The counts are logged."""
+    path = fresh_dir(spark, "gate")
+    counts = gate.pass_through_gate(landed_rows(spark, data_dir), gate.complaint_rules(FILING_DATE_FORMAT), path)
+    logging.getLogger(__name__).info("lines tested, and failed by column: %s", counts)
+    return gate.gate_side(spark.read.parquet(path), gate.QUARANTINED).select("src_file", "src_line", "failed")
+
+
 def provider_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legal names grouped by trade names they share, directly or through others."""
     return quality.linked_groups(clean_rows(spark, data_dir), "razon_social", "nombre_comercial")
@@ -197,3 +206,20 @@ DIMENSION_FOLD_INFLATION_SQL = " UNION ALL ".join(
 FROM pub_{d.name}"""
     for d in DIMENSIONS
 )
+
+QUALITY_GATE_SQL = f"""
+WITH lines AS (SELECT * FROM complaint_rows QUALIFY row_number() OVER (PARTITION BY src_file, src_line) = 1),
+failures AS (
+  SELECT src_file, src_line, list_filter([
+    CASE WHEN NOT coalesce(anio_creacion IS NULL OR anio_creacion IN ({TOKEN_LIST_SQL})
+                           OR regexp_full_match(anio_creacion, '[0-9]+([.]0+)?'), false) THEN 'anio_creacion' END,
+    CASE WHEN NOT coalesce(trim(estado_procesal, {WHITESPACE_SQL}) IN ({", ".join(f"'{s}'" for s in STATUSES)}), false)
+         THEN 'estado_procesal' END,
+    CASE WHEN expediente IS NULL OR expediente IN ({TOKEN_LIST_SQL}) THEN 'expediente' END,
+    CASE WHEN NOT coalesce(regexp_full_match(fecha_ingreso, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                           AND try_strptime(fecha_ingreso, '%Y-%m-%d') IS NOT NULL, false) THEN 'fecha_ingreso' END
+  ], lambda x: x IS NOT NULL) AS failed
+  FROM lines
+)
+SELECT * FROM failures WHERE len(failed) > 0
+"""

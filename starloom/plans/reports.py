@@ -15,7 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.time import month_of
 from starloom.operators.analytics import count_if_equals, dense_rank_desc, top_k, top_k_per_group
+from starloom.operators.timeline import against_months_before
 from starloom.session import read_table
 from starloom.sources.warehouse import register_tables, sql_row_counts
 from starloom.spec import DIMENSIONS, FACT_TABLE, SETTLED_STATUS, UNRESOLVED_STATUS
@@ -23,6 +25,11 @@ from starloom.spec import DIMENSIONS, FACT_TABLE, SETTLED_STATUS, UNRESOLVED_STA
 PUBLISHED_PREFIX = "pub_"
 
 
+def published_path(data_dir: str, name: str) -> str:
+    """The folder of a published table."""
+    return os.path.join(data_dir, f"{PUBLISHED_PREFIX}{name}.parquet")
+
+
 def published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A published table by its warehouse name (``fact_quejas``, ``dim_proveedor``, ...)."""
     return read_table(spark, data_dir, PUBLISHED_PREFIX + name)
@@ -263,6 +270,28 @@ def register_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_row_counts(spark, names)
 
 
+def complaint_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints, unreconciled ones and distinct providers by every subset of year, state and line of business."""
+    levels = {"by_year": "anio_creacion", "by_state": "estado", "by_giro": "giro"}
+    fact = _fact(spark, data_dir).select("ubicacion_id", "categoria_id", "proveedor_id", "anio_creacion", _unresolved().alias("open"))
+    joined = fact.join(published(spark, data_dir, "dim_ubicacion").select("ubicacion_id", "estado"), "ubicacion_id").join(
+        published(spark, data_dir, "dim_categoria").select("categoria_id", "giro"), "categoria_id"
+    )
+    # The cube repeats its input for every level, so rows are added up per provider first.
+    per_provider = joined.groupBy(*levels.values(), "proveedor_id").agg(F.count(F.lit(1)).alias("n"), F.count_if("open").alias("open"))
+    return per_provider.cube(*levels.values()).agg(
+        *((F.grouping(c) == 0).alias(level) for level, c in levels.items()),
+        F.sum("n").alias("complaints"), F.sum("open").alias("unresolved"), F.count_distinct("proveedor_id").alias("providers"),
+    ).select(*levels, *levels.values(), "complaints", "unresolved", "providers")
+
+
+def giro_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints of every line of business in each month against its average of the twelve months before."""
+    cat = published(spark, data_dir, "dim_categoria").select("categoria_id", "giro")
+    filed = _fact(spark, data_dir).where(F.col("fecha_ingreso").isNotNull()).select("categoria_id", "fecha_ingreso").join(cat, "categoria_id")
+    return against_months_before(filed.select("giro", month_of("fecha_ingreso").alias("month")), "giro")
+
+
 # Reference SQL (DuckDB dialect) over the published tables, used by the tests.
 
 TOP_UNRESOLVED_GIROS_SQL = """
@@ -422,3 +451,30 @@ UNION ALL SELECT 'dim_ubicacion', CAST(count(*) AS BIGINT) FROM pub_dim_ubicacio
 UNION ALL SELECT 'dim_categoria', CAST(count(*) AS BIGINT) FROM pub_dim_categoria
 UNION ALL SELECT 'dim_motivo', CAST(count(*) AS BIGINT) FROM pub_dim_motivo
 """
+
+COMPLAINT_CUBE_SQL = """
+SELECT grouping(anio_creacion) = 0 AS by_year, grouping(estado) = 0 AS by_state, grouping(giro) = 0 AS by_giro,
+       anio_creacion, estado, giro, CAST(count(*) AS BIGINT) AS complaints,
+       CAST(count(*) FILTER (WHERE estado_procesal = 'No Conciliada') AS BIGINT) AS unresolved,
+       CAST(count(DISTINCT proveedor_id) AS BIGINT) AS providers
+FROM pub_fact_quejas JOIN pub_dim_ubicacion USING (ubicacion_id) JOIN pub_dim_categoria USING (categoria_id)
+GROUP BY CUBE (anio_creacion, estado, giro)
+"""
+
+GIRO_TREND_SQL = """
+WITH filed AS (
+  SELECT giro, CAST(date_trunc('month', fecha_ingreso) AS DATE) AS month
+  FROM pub_fact_quejas JOIN pub_dim_categoria USING (categoria_id) WHERE fecha_ingreso IS NOT NULL
+), spans AS (
+  SELECT giro, unnest(generate_series(min(month), (SELECT max(month) FROM filed), INTERVAL 1 MONTH)) AS month FROM filed GROUP BY giro
+), monthly AS (
+  SELECT giro, CAST(month AS DATE) AS month,
+         (SELECT count(*) FROM filed f WHERE f.giro IS NOT DISTINCT FROM s.giro AND f.month = s.month) AS complaints
+  FROM spans s
+), based AS (
+  SELECT *, CASE WHEN row_number() OVER w > 12
+                 THEN avg(complaints) OVER (PARTITION BY giro ORDER BY month ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) END AS baseline
+  FROM monthly WINDOW w AS (PARTITION BY giro ORDER BY month)
+)
+SELECT giro, month, complaints, baseline, complaints / nullif(baseline, 0) AS ratio FROM based
+"""

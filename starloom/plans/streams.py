@@ -16,8 +16,11 @@ from starloom.operators import timeline
 from starloom.operators.history import read_merged
 from starloom.plans.cleaning import CLEAN_COMPLAINTS_SQL, LANDED_TABLE
 from starloom.plans.history import LATE_ARRIVALS_SQL, LATEST_CASE_STATUS_SQL
+from starloom.plans.reports import published_path
 from starloom.session import fresh_dir
+from starloom.spec import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, STAR_TABLES
 from starloom.streaming import landing
+from starloom.streaming.star_additions import GrowingStar, start_into_star
 
 
 def _run_twice(spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str, str], StreamingQuery]) -> str:
@@ -56,6 +59,18 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.monthly_from_daily(daily)
 
 
+def stream_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the landed rows to the published star as they arrive; return all its facts with their members' attributes."""
+    star = GrowingStar({t: published_path(data_dir, t) for t in STAR_TABLES}, fresh_dir(spark, "star-additions"))
+    _run_twice(spark, data_dir, lambda rows, sink, checkpoint: start_into_star(rows, star, checkpoint))
+    tables = star.tables(spark)
+    joined = tables[FACT_TABLE]
+    for d in DIMENSIONS:
+        joined = joined.join(tables[d.name], d.key, "left")
+    attributes = ("razon_social", "nombre_comercial", "giro", "sector", "area_responsable", "estado", "motivo_reclamacion")
+    return joined.select(*FACT_COLUMNS, *attributes)
+
+
 # Reference SQL (DuckDB dialect) for the final state of each stream, used by the tests.
 
 STREAM_CLEAN_LANDING_SQL = CLEAN_COMPLAINTS_SQL

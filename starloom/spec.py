@@ -58,6 +58,17 @@ CLEAN_COLUMNS: tuple[str, ...] = LANDED_COLUMNS
 UNRESOLVED_STATUS = "No Conciliada"
 SETTLED_STATUS = "Conciliada"
 
+# All case statuses, as they are written.
+STATUSES: tuple[str, ...] = (
+    "Conciliada",
+    "No Conciliada",
+    "En Proceso",
+    "Desistimiento",
+    "Improcedente",
+    "Cancelada",
+    "Archivada",
+)
+
 
 @dataclass(frozen=True)
 class Dimension:

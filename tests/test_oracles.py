@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from starloom.plans import cleaning, deliveries, history, modelling, quality, reports, streams
+from starloom.plans import cleaning, deliveries, history, modelling, quality, reports, republish, streams
 
 CASES = [
     ("null_tokens", cleaning.null_tokens, cleaning.NULL_TOKENS_SQL),
@@ -72,6 +72,11 @@ CASES = [
     ("provider_summary", reports.provider_summary, reports.PROVIDER_SUMMARY_SQL),
     ("star_integrity_check", reports.star_integrity_check, reports.STAR_INTEGRITY_CHECK_SQL),
     ("register_warehouse", reports.register_warehouse, reports.REGISTER_WAREHOUSE_SQL),
+    ("complaint_cube", reports.complaint_cube, reports.COMPLAINT_CUBE_SQL),
+    ("giro_trend", reports.giro_trend, reports.GIRO_TREND_SQL),
+    ("monthly_status_snapshot", history.monthly_status_snapshot, history.MONTHLY_STATUS_SNAPSHOT_SQL),
+    ("quality_gate", quality.quality_gate, quality.QUALITY_GATE_SQL),
+    ("republish_warehouse", republish.republish_warehouse, republish.REPUBLISH_WAREHOUSE_SQL),
 ]
 
 
