@@ -94,6 +94,21 @@ def date_format_of(kept: DataFrame, column: str = "fecha_ingreso", order: Sequen
     return row["pattern"]
 
 
+def first_date_format(landed: DataFrame, kept: DataFrame, column: str = "fecha_ingreso", order: Sequence[str] = SOURCE_ORDER) -> str:
+    """:func:`date_format_of` for the usable rows ``kept`` of ``landed``, without reading all of them.
+
+    The smallest first order column is read from that column alone. If usable rows have it, the first value is among
+    them, and the scan skips all files and row groups without it; else all usable rows are searched.
+    """
+    lead = F.col(order[0])
+    first, unordered = landed.agg(F.min(lead), F.count_if(lead.isNull())).first()
+    if first is not None and not unordered:
+        row = detect_date_format(kept.where(lead == F.lit(first)), column, order).select("pattern").first()
+        if row is not None:
+            return row["pattern"]
+    return date_format_of(kept, column, order)
+
+
 def typed_columns(date_format: str) -> dict[str, Column]:
     """The typing and trimming projections of the clean table."""
     cols = {
@@ -115,7 +130,7 @@ def clean_complaints(
     """
     text = [c for c in TEXT_COLUMNS if c in landed.columns]
     kept = drop_incomplete(apply_null_tokens(landed, text))
-    fmt = date_format or date_format_of(kept, order=order)
+    fmt = date_format or first_date_format(landed, kept, order=order)
     return kept.withColumns(typed_columns(fmt))
 
 

@@ -99,6 +99,17 @@ def _refresh_after_landing(
     return paths
 
 
+def clean_exported(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Read the CSV files under ``path`` as spreadsheet programs save them, and return their clean rows.
+
+    A byte-order mark at the start of a file is no part of its first column's name. Invalid files are rejected whole. The
+    landed records and the reject report are stored under ``root``. The rows have ``src_file``, the path of their file.
+    """
+    files = drops_ops.read_delivered_files(spark, path)
+    raw_path, _ = drops_ops.land_with_rejects(spark, drops_ops.require_source(files), root)
+    return clean_complaints(landed_as_rows(spark.read.parquet(raw_path)))
+
+
 def publish(spark: SparkSession, root: str, run_id: str, paths: dict[str, str]) -> None:
     """Point the published names at one run's complete set of tables."""
     register_tables(spark, paths)
