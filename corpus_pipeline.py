@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import line_dedup, minhash, packing, phrase_index, quality_classifier
-from starloom.llm.common import saved, small
+from starloom.llm.common import saved, small, words
 from starloom.session import read_table
 
 LEAST_QUALITY = 0.3
 SIMILAR_PERCENT = 80
+PASSAGE_WORDS = 10
 SEQUENCE_TOKENS = 2048
 
 
@@ -29,8 +30,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Drop documents that the classifier, learnt from the labelled ones, scores under ``LEAST_QUALITY``."""
     learn = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 != 0
     weights = quality_classifier.fit(docs, read_table(spark, data_dir, "labels"), learn)
-    scored = quality_classifier.score_quality(docs, weights, output="_quality")
-    return scored.where(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
+    score = "_".join(["quality", *docs.columns])  # longer than any column, so a new name
+    scored = quality_classifier.score_quality(docs, weights, output=score)
+    return scored.where(F.col(score) >= LEAST_QUALITY).select(docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,8 +59,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat ten or more consecutive words of a benchmark item."""
-    found = phrase_index.contamination(docs, read_table(spark, data_dir, "benchmark"))
+    """Drop documents that repeat ten or more consecutive words of a benchmark item; shorter items are no passages."""
+    items = read_table(spark, data_dir, "benchmark")
+    long_enough = F.size(words(F.col("text"), phrase_index.CASED_SEPARATORS)) >= PASSAGE_WORDS
+    found = phrase_index.contamination(docs, items.where(long_enough))
     leaks = small(saved(found.where("n_hit > 0").select(F.col("doc_id").alias("_id"), "_key").distinct(), "leaks"))
     same = (phrase_index.document_key("doc_id", "text") == leaks["_key"]) & docs["doc_id"].eqNullSafe(leaks["_id"])
     return docs.join(leaks, same, "left_anti")

@@ -97,8 +97,9 @@ def fit(docs: DataFrame, usable: Column, lang: str = "lang", doc_id: str = "doc_
     rows = docs.where(F.col(lang).isNotNull() & usable).select(F.col(doc_id).alias("_id"), F.col(lang).alias("_lang"))
     place = F.row_number().over(Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id"))
     chosen = rows.withColumn("_n", place).where(F.col("_n") <= SAMPLE)
-    same = (docs[doc_id] == F.col("_id")) & (docs[lang] == F.col("_lang"))
-    found = docs.join(F.broadcast(chosen), same).select("_n", F.col(text).alias("_text"), "_lang").collect()
+    texts = docs.select(doc_id, lang, text)
+    same = (texts[doc_id] == chosen["_id"]) & (texts[lang] == chosen["_lang"])
+    found = texts.join(F.broadcast(chosen), same).select("_n", F.col(text).alias("_text"), "_lang").collect()
     sample = sorted((r["_n"], r["_lang"], r["_text"]) for r in found if r["_text"])
     return train([r[2] for r in sample], [r[1] for r in sample])
 

@@ -97,14 +97,13 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "d
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with later copies of repeated line runs cut from the text, and ``n_dropped_lines``."""
+    """``docs`` with later copies of repeated line runs cut from the text, and ``n_dropped_lines`` (in place of a column of that name)."""
     found = saved(repeated_lines(docs, min_words, doc_id, text), "repeated")
-    found = found.select(F.col("_order").alias("_o"), F.col("_key").alias("_d"), F.col("lines").alias("_lines"))
-    same = (F.xxhash64(docs[doc_id], docs[text]) == F.col("_d")) & docs[doc_id].eqNullSafe(F.col("_o.id"))
-    joined = docs.join(found, same, "left")
-    rest = F.filter(F.split(F.col(text), "\n"), lambda x, i: ~F.array_contains("_lines", i))
-    return (
-        joined.withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(rest, "\n")))
-        .withColumn("n_dropped_lines", F.coalesce(F.size("_lines"), F.lit(0)).cast("long"))
-        .drop("_o", "_d", "_lines")
-    )
+    # The columns of ``docs`` travel in one, so that none can clash with those of the join.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    row = F.col("row")
+    same = (F.xxhash64(row[doc_id], row[text]) == found["_key"]) & row[doc_id].eqNullSafe(found["_order.id"])
+    rest = F.filter(F.split(row[text], "\n"), lambda x, i: ~F.array_contains("lines", i))
+    cut = F.when(F.col("lines").isNull(), row[text]).otherwise(F.array_join(rest, "\n"))
+    kept = [cut.alias(c) if c == text else row[c].alias(c) for c in docs.columns if c != "n_dropped_lines"]
+    return rows.join(found, same, "left").select(*kept, F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_dropped_lines"))

@@ -33,7 +33,8 @@ RATE = 2.0
 #: Most labelled texts to learn from, chosen by a hash of their ids.
 SAMPLE = 3000
 EMPTY_SCORE = 0.0
-REMEMBERED = 1_000_000
+#: Words remembered by a task.
+REMEMBERED = 300_000
 REPEATED = BUCKETS  # the vector of a word that repeats the one before
 
 
@@ -126,13 +127,15 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "qualit
     """Train on at most ``SAMPLE`` labelled texts among the ids for which ``usable`` holds."""
     rows = labels.where(F.col(label).isin(0, 1) & usable).select(F.col(doc_id).alias("_id"), F.col(label).alias("_label"))
     chosen = rows.orderBy(F.xxhash64("_id"), "_id", "_label").limit(SAMPLE)
-    found = docs.join(F.broadcast(chosen), docs[doc_id] == F.col("_id")).select("_id", F.col(text).alias("_text"), "_label")
+    texts = docs.select(doc_id, text)
+    found = texts.join(F.broadcast(chosen), texts[doc_id] == chosen["_id"]).select("_id", F.col(text).alias("_text"), "_label")
     sample = sorted((r["_id"], r["_text"] or "", r["_label"]) for r in found.limit(2 * SAMPLE).collect())
     return train([r[1] for r in sample], [r[2] for r in sample])
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text: str = "text", output: str = "score") -> DataFrame:
-    """``docs`` with ``output``: the chance, 0 to 1, that a text is of good quality."""
+    """``docs`` with ``output``: the chance, 0 to 1, that a text is of good quality. It replaces a column of that name."""
+    docs = docs.drop(output)
     spark = docs.sparkSession
     text_batches(spark)
     shared = spark.sparkContext.broadcast(weights)

@@ -21,6 +21,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from starloom.llm.common import saved, text_batches
 
+if TYPE_CHECKING:
+    from tiktoken import Encoding
+
 #: Words remembered by a task, and the characters they may have in all.
 REMEMBERED = 250_000
 REMEMBERED_CHARACTERS = 8_000_000
@@ -51,22 +55,29 @@ _WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]+\Z)?|\s+")
 _PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class TokenPair:
-    """Tokenizers A (a byte-level BPE file) and B (a SentencePiece model that adds a space), and the bytes of their tokens.
+def byte_level(path: str) -> tuple[Encoding, dict[int, bytes], list[str]]:
+    """A byte-level BPE file's encoding for plain text, the bytes of its ids, and its special strings.
 
-    A's entries must be numbered in the order of their merges, as such files do; its ids are then those of its own library.
+    Its entries must be numbered in the order of their merges, as such files do; the ids are then those of its own library.
     """
+    from tiktoken import Encoding
+
+    byte = _byte_of_letter()
+    with open(path, encoding="utf-8") as f:
+        model = json.load(f)
+    special = {t["id"]: t["content"] for t in model["added_tokens"] if t["special"]}
+    entries = {i: bytes(byte[c] for c in entry) for entry, i in model["model"]["vocab"].items() if i not in special}
+    encoding = Encoding("plain", pat_str=_PARTS, mergeable_ranks={t: i for i, t in entries.items()}, special_tokens={})
+    return encoding, entries, list(special.values())
+
+
+class TokenPair:
+    """Tokenizers A (a byte-level BPE file) and B (a SentencePiece model that adds a space), and the bytes of their tokens."""
 
     def __init__(self, path_a: str, path_b: str) -> None:
         from sentencepiece import SentencePieceProcessor
-        from tiktoken import Encoding
-
-        byte = _byte_of_letter()
-        with open(path_a, encoding="utf-8") as f:
-            model = json.load(f)
-        special = {t["id"] for t in model["added_tokens"] if t["special"]}
-        entries = {i: bytes(byte[c] for c in entry) for entry, i in model["model"]["vocab"].items() if i not in special}
-        self.a = Encoding("a", pat_str=_PARTS, mergeable_ranks={t: i for i, t in entries.items()}, special_tokens={})
+
+        self.a, entries, _ = byte_level(path_a)
         self.b = SentencePieceProcessor(model_file=path_b)
         self.bytes_a = [entries.get(i, b"") for i in range(max(entries) + 1)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
