@@ -13,7 +13,6 @@ Null texts pack as empty ones (the end id alone). Repeated rows are pieces of th
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,59 +33,30 @@ EPOCHS = 2
 GENERATIONS = 6
 POPULATION = 6
 
-#: Unicode white space; a tokenizer that keeps a word with the space before it never joins across such a gap.
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: Words remembered by a task, and the most new ones encoded in one go.
-REMEMBERED = 200_000
-LOT = 5000
-#: Longer words are left to the tokenizer's own library.
-LONG_WORD = 5000
 
+class TextEncoder:
+    """Token ids of texts as little-endian 32-bit bytes, as the tokenizer's own library gives them.
 
-class ChunkEncoder:
-    """Token ids as little-endian 32-bit bytes, remembered by word.
-
-    New words are encoded together, as one text, which is far faster than one by one.
+    That library is left the texts with special strings; others go through a faster one, so that no words need to be remembered.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.plain, entries, self.special = byte_level(path)
-        self.sizes = np.zeros(max(entries) + 1, np.int64)
-        for i, entry in entries.items():
-            self.sizes[i] = len(entry)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_CHUNK.findall(t) for t in texts]
-        known = self.known
-        new = set().union(*split).difference(known)
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = set().union(*split)
-        special = [s for s in self.special if any(s in t for t in texts)]
-        # Within a text of them, words are parted by the white space they start with.
-        joined = [c for c in new if c[0].isspace() and not c[-1].isspace() and len(c) <= LONG_WORD and not (special and any(s in c for s in special))]
-        for i in range(0, len(joined), LOT):
-            part = joined[i : i + LOT]
-            ids = np.array(self.plain.encode_ordinary("".join(part)), "<u4")
-            stops = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(c.encode()) for c in part]), "right") * 4
-            raw, start = ids.tobytes(), 0
-            for chunk, stop in zip(part, stops.tolist(), strict=True):
-                known[chunk] = raw[start:stop]
-                start = stop
-        rest = [c for c in new if c not in known]
-        for chunk, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            known[chunk] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, found)) for found in split]
+        self.plain, _, self.special = byte_level(path)
+
+    def encode(self, text: str) -> bytes:
+        if any(s in text for s in self.special):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.plain.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> ChunkEncoder:
-    return ChunkEncoder(path)
+def _encoder(path: str) -> TextEncoder:
+    return TextEncoder(path)
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -100,8 +70,8 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, doc_
         encoder = _encoder(SparkFiles.get(name))
         for batch in batches:
             at, rows = [], []
-            for k, ids in enumerate(encoder.encode([t or "" for t in batch.column(1).to_pylist()])):
-                ids += end
+            for k, text in enumerate(batch.column(1)):
+                ids = encoder.encode(text.as_py() or "") + end
                 n = len(ids) // 4
                 start, stop, piece = 0, (n - 1) % capacity + 1, 0
                 while start < n:
@@ -113,7 +83,6 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, doc_
                 [batch.column(0).take(pa.array(at, pa.int64())), pa.array(columns[0], pa.int32()), *(pa.array(c, pa.int64()) for c in columns[1:])],
                 ["doc_id", "piece", "start", "length", "ids_crc32"],
             )
-        encoder.known.clear()
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(doc_id, text).mapInArrow(cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
