@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.common import BLANK_RUN, saved
+from starloom.llm.common import BLANK_RUN, saved, small
 from starloom.operators.keys import number_by_first_appearance
 
 MIN_WORDS = 50
@@ -68,7 +68,8 @@ def _ranked(rows: DataFrame, key: list[str], name: str) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """_order (holds the id), _key, lines: the indexes of the lines that later copies of repeated runs hold."""
     document = Window.partitionBy("_order", "_key").orderBy("seq")
-    ranks = saved(_ranked(_places(docs, doc_id, text, min_words), ["id"], "r0").drop("id"), "ranks")
+    places = saved(_places(docs, doc_id, text, min_words), "places")
+    ranks = saved(_ranked(places, ["id"], "r0").drop("id"), "ranks")
     longest = ranks.agg(F.max("most")).first()[0] or 0
     level, k = ranks.select(*PLACE, F.col("r0").alias("_r")), 0
     while 2 ** (k + 1) <= longest:
@@ -98,7 +99,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "d
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with later copies of repeated line runs cut from the text, and ``n_dropped_lines`` (in place of a column of that name)."""
-    found = saved(repeated_lines(docs, min_words, doc_id, text), "repeated")
+    # Few documents lose lines: while their list is small, the texts stay where they are.
+    found = small(saved(repeated_lines(docs, min_words, doc_id, text), "repeated"))
     # The columns of ``docs`` travel in one, so that none can clash with those of the join.
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     row = F.col("row")
