@@ -61,3 +61,20 @@ def dense_rank_desc(df: DataFrame, value: str, rank: str = "dense_rank") -> Data
     distinct_values = df.select(value).distinct()
     ranked = distinct_values.withColumn(rank, F.row_number().over(Window.orderBy(F.col(value).desc())).cast("bigint"))
     return df.join(F.broadcast(ranked), value)
+
+
+def against_peers(cases: DataFrame, member: str, peers: str, hit: Column) -> DataFrame:
+    """Per ``member``: its rows (decided), those that are a ``hit`` (unresolved), and how many hits its peer groups suggest.
+
+    Each row counts with the share of hits among all rows of its ``peers`` group, null being a group too. ``expected`` adds
+    these shares up; ``spread`` is the standard deviation of the number of hits if each row were one by that chance.
+    Rows are counted per member and group first, so that neither a large member nor a large group meets in one task.
+    """
+    counts = cases.groupBy(member, peers).agg(F.count(F.lit(1)).alias("_n"), F.count_if(hit).alias("_hits"))
+    rates = counts.groupBy(F.col(peers).alias("_peers")).agg((F.sum("_hits") / F.sum("_n")).alias("_rate"))
+    rated = counts.join(rates, F.col(peers).eqNullSafe(F.col("_peers")))
+    return rated.groupBy(member).agg(
+        F.sum("_n").alias("decided"), F.sum("_hits").alias("unresolved"),
+        F.sum(F.col("_n") * F.col("_rate")).alias("expected"),
+        F.sqrt(F.sum(F.col("_n") * F.col("_rate") * (1 - F.col("_rate")))).alias("spread"),
+    )

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.time import delay_days, month_of, utc_micros_of_midnight, utc_month
-from starloom.spec import SOURCE_ORDER, UNRESOLVED_STATUS
+from starloom.functions.time import delay_days, month_of, utc_date, utc_micros_of_midnight, utc_month
+from starloom.spec import OPEN_STATUS, SOURCE_ORDER, UNRESOLVED_STATUS
 
 _THIRTY_DAYS_MICROS = 30 * 86_400_000_000
 
@@ -132,3 +132,36 @@ def monthly_snapshots(clean: DataFrame, order: Sequence[str] = SOURCE_ORDER) ->
     running = Window.partitionBy("estado_procesal").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     sums = every_month(changes, "estado_procesal", "change").withColumn("complaints", F.sum("change").over(running))
     return sums.where("complaints > 0").select("month", "estado_procesal", "complaints")
+
+
+def time_to_close(clean: DataFrame, group: str = "giro", order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
+    """Per ``group`` and duration in days at which complaints close: how many lasted that long, closed then, and stay open.
+
+    A complaint runs from its earliest filing date to the UTC day on which its first version with a closing status
+    arrived; an empty status and ``En Proceso`` don't close it. One that is still open lasts until the last day of
+    deliveries and counts as at risk up to then. ``open_share`` estimates the share of complaints still open after that
+    many days (the product-limit estimate). Complaints without a filing date are left out. The group is that of the last version.
+
+    After one pass per complaint, only counts per group and day remain, whose number doesn't grow with the complaints.
+    """
+    closing = ~F.lower("estado_procesal").isin("", OPEN_STATUS.lower())
+    cases = clean.groupBy("_id").agg(
+        F.min("fecha_ingreso").cast("date").alias("filed"), utc_date(F.min(F.when(closing, F.col("received_at")))).alias("closed_on"),
+        utc_date(F.max("received_at")).alias("seen"), F.max(F.struct(*order, group))[group].alias(group),
+    )
+    lasted = F.greatest(F.datediff("closed_on", "filed"), F.lit(0))
+    open_since = F.when(F.col("closed_on").isNull(), F.col("filed"))
+    counts = cases.groupBy(group, lasted.alias("lasted"), open_since.alias("since"), F.col("filed").isNotNull().alias("dated")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("seen").alias("seen")
+    )
+    until = counts.withColumn("last_day", F.max("seen").over(Window.partitionBy())).where("dated")
+    waited = F.greatest(F.datediff("last_day", "since"), F.lit(0))
+    closed = F.sum(F.when(F.col("since").isNull(), F.col("n")).otherwise(0))
+    daily = until.groupBy(group, F.when(F.col("since").isNull(), F.col("lasted")).otherwise(waited).alias("days")).agg(
+        F.sum("n").alias("n"), closed.alias("closed")
+    )
+    longest_first = Window.partitionBy(group).orderBy(F.desc("days"))
+    at_risk = daily.withColumn("at_risk", F.sum("n").over(longest_first)).where("closed > 0")
+    running = Window.partitionBy(group).orderBy("days")
+    share = F.product(1 - F.col("closed") / F.col("at_risk")).over(running)
+    return at_risk.select(group, "days", "at_risk", "closed", share.alias("open_share"))

@@ -79,6 +79,11 @@ def monthly_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.monthly_snapshots(clean_rows(spark, data_dir))
 
 
+def time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long complaints stay open in each line of business, those still open taken into account."""
+    return timeline.time_to_close(clean_rows(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) over the landed rows, used by the tests.
 
 DEDUPE_LANDING_SQL = """
@@ -163,3 +168,21 @@ WITH versions AS (
 )
 SELECT month, estado_procesal, CAST(count(*) AS BIGINT) AS complaints FROM latest GROUP BY month, estado_procesal
 """
+
+TIME_TO_CLOSE_SQL = f"""
+WITH clean AS (SELECT *, CAST(timezone('UTC', received_at) AS DATE) AS day FROM ({CLEAN_COMPLAINTS_SQL}) c
+), cases AS (
+  SELECT _id, CAST(min(fecha_ingreso) AS DATE) AS filed, max_by(struct_pack(giro := giro), (received_at, src_file, src_line)).giro AS giro,
+         min(day) FILTER (WHERE lower(estado_procesal) NOT IN ('', 'en proceso')) AS closed_on
+  FROM clean GROUP BY _id
+), durations AS (
+  SELECT giro, closed_on IS NOT NULL AS closed,
+         greatest(0, coalesce(closed_on, (SELECT max(day) FROM clean)) - filed) AS days
+  FROM cases WHERE filed IS NOT NULL
+), steps AS (
+  SELECT giro, CAST(days AS INTEGER) AS days, count(*) AS closed,
+         (SELECT count(*) FROM durations o WHERE o.giro IS NOT DISTINCT FROM d.giro AND o.days >= d.days) AS at_risk
+  FROM durations d WHERE closed GROUP BY giro, days
+)
+SELECT giro, days, at_risk, closed, product(1 - closed / at_risk) OVER (PARTITION BY giro ORDER BY days) AS open_share FROM steps
+"""

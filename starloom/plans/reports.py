@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.time import month_of
-from starloom.operators.analytics import count_if_equals, dense_rank_desc, top_k, top_k_per_group
+from starloom.operators.analytics import against_peers, count_if_equals, dense_rank_desc, top_k, top_k_per_group
 from starloom.operators.timeline import against_months_before
 from starloom.session import read_table
 from starloom.sources.warehouse import register_tables, sql_row_counts
@@ -70,6 +70,17 @@ def complaints_per_giro(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.join(cat, "categoria_id").groupBy("giro").agg(F.count(F.lit(1)).alias("total_quejas"))
 
 
+def provider_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider: decided complaints, those left unreconciled, and how many its lines of business would suggest."""
+    decided = _fact(spark, data_dir).where(F.col("estado_procesal").isin(SETTLED_STATUS, UNRESOLVED_STATUS))
+    cat = published(spark, data_dir, "dim_categoria").select("categoria_id", "giro")
+    compared = against_peers(decided.join(cat, "categoria_id"), "proveedor_id", "giro", _unresolved())
+    names = published(spark, data_dir, "dim_proveedor").select("proveedor_id", "razon_social")
+    return compared.join(names, "proveedor_id", "left").select(
+        "proveedor_id", "razon_social", "decided", "unresolved", "expected", "spread"
+    )
+
+
 def status_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per (state, status); offices of one state merge."""
     loc = published(spark, data_dir, "dim_ubicacion").select("ubicacion_id", "estado")
@@ -478,3 +489,13 @@ WITH filed AS (
 )
 SELECT giro, month, complaints, baseline, complaints / nullif(baseline, 0) AS ratio FROM based
 """
+
+PROVIDER_PEER_COMPARISON_SQL = """
+WITH decided AS (
+  SELECT proveedor_id, giro, CAST(estado_procesal = 'No Conciliada' AS INTEGER) AS hit
+  FROM pub_fact_quejas JOIN pub_dim_categoria USING (categoria_id) WHERE estado_procesal IN ('Conciliada', 'No Conciliada')
+), rated AS (SELECT *, avg(hit) OVER (PARTITION BY giro) AS rate FROM decided)
+SELECT r.proveedor_id, any_value(p.razon_social) AS razon_social, count(*) AS decided, CAST(sum(hit) AS BIGINT) AS unresolved,
+       sum(rate) AS expected, sqrt(sum(rate * (1 - rate))) AS spread
+FROM rated r LEFT JOIN pub_dim_proveedor p USING (proveedor_id) GROUP BY r.proveedor_id
+"""

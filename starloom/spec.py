@@ -57,6 +57,7 @@ CLEAN_COLUMNS: tuple[str, ...] = LANDED_COLUMNS
 
 UNRESOLVED_STATUS = "No Conciliada"
 SETTLED_STATUS = "Conciliada"
+OPEN_STATUS = "En Proceso"
 
 # All case statuses, as they are written.
 STATUSES: tuple[str, ...] = (
