@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from starloom.operators import history as ops
 from starloom.operators import timeline
+from starloom.operators.case_changes import CaseStore
 from starloom.operators.clean import clean_complaints
 from starloom.plans.cleaning import CLEAN_COMPLAINTS_SQL, clean_rows, landed_rows
 from starloom.session import fresh_dir
+from starloom.spec import TEXT_COLUMNS
 
 # Deliveries received before this instant (UTC) form the first load of the
 # incremental jobs; the rest arrive as the later delivery.
@@ -84,6 +86,14 @@ def time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.time_to_close(clean_rows(spark, data_dir))
 
 
+def monthly_case_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and changed complaints per month, with the differing columns, from a case table brought up to date in two loads."""
+    clean, store = clean_rows(spark, data_dir), CaseStore(spark, fresh_dir(spark, "cases"))
+    store.record(clean.where(first_load()))
+    store.record(clean.where(~first_load()))
+    return store.changes()
+
+
 # Reference SQL (DuckDB dialect) over the landed rows, used by the tests.
 
 DEDUPE_LANDING_SQL = """
@@ -186,3 +196,19 @@ WITH clean AS (SELECT *, CAST(timezone('UTC', received_at) AS DATE) AS day FROM
 )
 SELECT giro, days, at_risk, closed, product(1 - closed / at_risk) OVER (PARTITION BY giro ORDER BY days) AS open_share FROM steps
 """
+
+_DIFFERING = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM before.{c} THEN '{c}' END" for c in TEXT_COLUMNS)
+
+MONTHLY_CASE_CHANGES_SQL = f"""
+WITH states AS (
+  SELECT *, CAST(date_trunc('month', timezone('UTC', received_at)) AS DATE) AS month FROM ({CLEAN_COMPLAINTS_SQL}) c
+  QUALIFY row_number() OVER (PARTITION BY _id, month ORDER BY received_at DESC, src_file DESC, src_line DESC) = 1
+), pairs AS (
+  SELECT *, lag(s) OVER (PARTITION BY _id ORDER BY month) AS before, row_number() OVER (PARTITION BY _id ORDER BY month) = 1 AS is_new
+  FROM states s
+), compared AS (
+  SELECT *, CASE WHEN is_new THEN [] ELSE list_sort(list_distinct([{_DIFFERING}])) END AS changed_columns FROM pairs
+)
+SELECT month, _id, CASE WHEN is_new THEN 'new' ELSE 'changed' END AS change, changed_columns, {", ".join(TEXT_COLUMNS)}
+FROM compared WHERE is_new OR len(changed_columns) > 0
+"""

@@ -75,6 +75,7 @@ CASES = [
     ("complaint_cube", reports.complaint_cube, reports.COMPLAINT_CUBE_SQL),
     ("giro_trend", reports.giro_trend, reports.GIRO_TREND_SQL),
     ("monthly_status_snapshot", history.monthly_status_snapshot, history.MONTHLY_STATUS_SNAPSHOT_SQL),
+    ("monthly_case_changes", history.monthly_case_changes, history.MONTHLY_CASE_CHANGES_SQL),
     ("time_to_close", history.time_to_close, history.TIME_TO_CLOSE_SQL),
     ("provider_peer_comparison", reports.provider_peer_comparison, reports.PROVIDER_PEER_COMPARISON_SQL),
     ("quality_gate", quality.quality_gate, quality.QUALITY_GATE_SQL),
