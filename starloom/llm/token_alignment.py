@@ -48,7 +48,7 @@ LOW = 0xFFFFFFFF
 
 #: A word and the white space before it, cut where a space or line end follows a character that isn't white space.
 #: Tokens of either kind never reach across such a cut.
-_WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]+\Z)?|\s+")
+_WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]\s*\Z)?|\s+")
 
 
 #: How a byte-level file cuts texts into the parts within which tokens form.

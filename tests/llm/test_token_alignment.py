@@ -20,7 +20,7 @@ PIECES = ["the", "The quick", "naïve", "漢字", "😀", "<|endoftext|>", "</s>
 def _texts() -> list[tuple[int | None, str | None]]:
     rng = random.Random(8)
     texts = ["".join(rng.choice(PIECES) + rng.choice(["", " "]) for _ in range(rng.randint(1, 40))) for _ in range(150)]
-    texts += [None, "", " ", "\n", "a▁b", "zero\x00byte", "the the the", "word " * 5000, "unbroken" * 2000, "end \t"]
+    texts += [None, "", " ", "\n", "a▁b", "zero\x00byte", "the the the", "word " * 5000, "unbroken" * 2000, "end \t", "line\r\n", "end\t \n"]
     return [*enumerate(texts), (3, texts[3]), (None, texts[4])]
 
 
