@@ -26,8 +26,10 @@ from starloom.streaming.star_additions import GrowingStar, start_into_star
 def _run_twice(spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str, str], StreamingQuery]) -> str:
     sink = fresh_dir(spark, "stream-sink")
     checkpoint = fresh_dir(spark, "stream-state")
+    # Braces make the path a pattern: a stream takes a single file only by pattern, and this one fits a folder of files too.
+    landed = f"{data_dir}/{{{LANDED_TABLE}.parquet}}"
     for _ in range(2):
-        rows = landing.landed_stream(spark, data_dir, file_glob=f"{LANDED_TABLE}.parquet")
+        rows = landing.landed_stream(spark, landed)
         start(rows, sink, checkpoint).awaitTermination()
     return sink
 
