@@ -10,6 +10,7 @@ from starloom.spec import DIMENSIONS, FACT_COLUMNS, FACT_TABLE
 ROWS = 5
 QUERIES = {
     "stream_clean_landing": ROWS,
+    "stream_dedupe_lines": ROWS,
 }
 
 
