@@ -11,6 +11,7 @@ ROWS = 5
 QUERIES = {
     "stream_clean_landing": ROWS,
     "stream_dedupe_lines": ROWS,
+    "stream_into_warehouse": ROWS,
 }
 
 
