@@ -12,6 +12,7 @@ QUERIES = {
     "stream_clean_landing": ROWS,
     "stream_dedupe_lines": ROWS,
     "stream_into_warehouse": ROWS,
+    "stream_late_arrivals": ROWS,
 }
 
 
