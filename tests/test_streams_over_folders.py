@@ -13,6 +13,7 @@ QUERIES = {
     "stream_dedupe_lines": ROWS,
     "stream_into_warehouse": ROWS,
     "stream_late_arrivals": ROWS,
+    "stream_latest_status": ROWS,
 }
 
 
