@@ -14,6 +14,7 @@ QUERIES = {
     "stream_into_warehouse": ROWS,
     "stream_late_arrivals": ROWS,
     "stream_latest_status": ROWS,
+    "stream_unresolved_counts": ROWS,
 }
 
 
