@@ -95,7 +95,8 @@ def star_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = clean.select(*cols, F.lit(1).alias("_c"), F.lit(0).alias("_r")).unionByName(
         rebuilt.select(*cols, F.lit(0).alias("_c"), F.lit(1).alias("_r"))
     )
-    per_row = tagged.groupBy(*cols).agg(F.sum("_c").alias("c"), F.sum("_r").alias("r"))
+    # Nearly all rows are distinct, so counting them before the shuffle would only hold each task's whole share in memory.
+    per_row = tagged.repartition(*cols).groupBy(*cols).agg(F.sum("_c").alias("c"), F.sum("_r").alias("r"))
     diff = per_row.agg(
         F.sum(F.greatest(F.col("c") - F.col("r"), F.lit(0))).cast("bigint").alias("missing_rows"),
         F.sum(F.greatest(F.col("r") - F.col("c"), F.lit(0))).cast("bigint").alias("extra_rows"),
