@@ -107,6 +107,10 @@ def fold_inflation(dim: DataFrame, columns: Sequence[str]) -> DataFrame:
 def linked_groups(clean: DataFrame, node: str = "razon_social", link: str = "nombre_comercial") -> DataFrame:
     """Connected components of ``node`` values linked by sharing a non-empty ``link`` value.
 
+    Values are numbered first, and a link is known by the smallest number among
+    its nodes, so the rounds carry pairs of numbers however long the values are.
+    Links of one node are left out: they connect nothing.
+
     Min-label propagation over the bipartite node-link graph: every round, each
     link takes the smallest label of its nodes and each node the smallest label
     of its links, both as grouped minimums (reduced map-side, so a link shared
@@ -118,34 +122,24 @@ def linked_groups(clean: DataFrame, node: str = "razon_social", link: str = "nom
     checkpoint folder to keep the plan short. Returns ``node, group_key,
     group_size`` where ``group_key`` is the smallest node value of the group.
     """
-    spark = clean.sparkSession
-    checkpoint_dir(spark)
-    nodes = clean.where(F.col(node).isNotNull()).select(node).distinct()
-    edges = (
-        clean.where(F.col(node).isNotNull() & F.col(link).isNotNull() & (F.col(link) != ""))
-        .select(node, link)
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = nodes.withColumn("label", F.col(node)).checkpoint(eager=True)
+    checkpoint_dir(clean.sparkSession)
+    present = clean.where(F.col(node).isNotNull())
+    pairs = present.select(F.col(node).alias("name"), F.when(F.col(link) != "", F.col(link)).alias("link")).distinct().checkpoint()
+    names = pairs.select("name").distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    linked = pairs.where(F.col("link").isNotNull()).join(names, "name").select("id", "link")
+    hubs = linked.groupBy("link").agg(F.min("id").alias("hub"), F.max("id").alias("_last")).where("hub <> _last")
+    edges = linked.join(hubs, "link").select("id", "hub").checkpoint()
+    labels = edges.select("id", F.col("id").alias("label")).distinct().checkpoint()
     while True:
-        link_labels = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("label"))
-        offered = edges.join(link_labels, link).groupBy(node).agg(F.min("label").alias("offer"))
-        propagated = (
-            labels.join(offered, node, "left")
-            .select(node, F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-            .checkpoint(eager=True)
-        )
-        via = propagated.select(F.col(node).alias("_via"), F.col("label").alias("_far"))
-        updated = (
-            propagated.join(via, propagated["label"] == via["_via"], "left")
-            .select(node, F.least(F.col("label"), F.coalesce(F.col("_far"), F.col("label"))).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), node).where(F.col("label") != F.col("_old"))
-        if not changed.head(1):
-            labels = updated
-            break
+        hub_labels = edges.join(labels, "id").groupBy("hub").agg(F.min("label").alias("label"))
+        # A node's own label is among those of its links.
+        propagated = edges.join(hub_labels, "hub").groupBy("id").agg(F.min("label").alias("label")).checkpoint()
+        via = propagated.select(F.col("id").alias("label"), F.col("label").alias("_far"))
+        updated = propagated.join(via, "label").select("id", F.least("label", "_far").alias("label")).checkpoint()
+        changed = updated.join(labels.withColumnRenamed("label", "_old"), "id").where("label <> _old")
         labels = updated
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("group_key"), F.col("group_size").cast("bigint"))
+        if changed.isEmpty():
+            break
+    grouped = names.join(labels, "id", "left").select("name", F.coalesce("label", "id").alias("label"))
+    groups = grouped.groupBy("label").agg(F.min("name").alias("group_key"), F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(groups, "label").select(F.col("name").alias(node), "group_key", F.col("group_size").cast("bigint"))
