@@ -42,6 +42,7 @@ HUBS = 64
 #: Components are recomputed once the new links number a 20th of the candidate texts, and at the end.
 #: Until then, linked texts are compared as if apart, which costs less than a pass over all links.
 MERGE_SHARE = 20
+ANY_SIZE = 1 << 62
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -150,6 +151,36 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
 
 
+def _split_large(rows: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame | None, DataFrame]:
+    """Pairs (a, b) of texts in large buckets that share a rare shingle; and the rows that may have other similar texts.
+
+    A row's ``most`` becomes the size of the largest text that it can be similar to by common shingles alone.
+    """
+    sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("_n"), F.min("root").alias("_lo"), F.max("root").alias("_hi"))
+    large = saved(sizes.where(f"_n > {HUBS} and _lo <> _hi").select("band"), "large")
+    if large.isEmpty():
+        return None, rows
+    inside = saved(rows.join(small(large), "band"), "large-buckets")
+    texts = saved(inside.select("id", "n", "root").distinct(), "large-texts")
+    shingles = sets.join(small(texts.select("id")), "id").select("id", F.explode("set").alias("shingle"))
+    common = saved(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n")).where(f"_n > {HUBS}").select("shingle"), "common")
+    marked = shingles.join(small(common.withColumn("_common", F.lit(True))), "shingle", "left")
+    rare = F.sort_array(F.collect_list(F.when(F.col("_common").isNull(), F.col("shingle"))))
+    texts = texts.join(marked.groupBy("id").agg(rare.alias("rare")), "id")
+    held = F.col("n") - F.size("rare")
+    texts = saved(texts.withColumn("most", F.floor((100 + percent) * held / percent).cast("long") - F.col("n")), "split-texts")
+    # Ordered with the rare shingles first, similar texts share one of their first (1 - similarity) * n + 1.
+    first = F.slice("rare", 1, F.floor((100 - percent) * F.col("n") / 100).cast("int") + 1)
+    member = F.struct("id", "n", "root")
+    meeting = texts.select(F.explode(first).alias("shingle"), member.alias("x")).groupBy("shingle").agg(F.collect_list("x").alias("xs"))
+    pairs = meeting.where("size(xs) > 1").select("xs", F.explode("xs").alias("x")).select("x", F.explode("xs").alias("y"))
+    pairs = pairs.where(f"x.id < y.id and x.root <> y.root and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
+    inside = saved(inside.drop("most").join(small(texts.select("id", "most")), "id"), "split-buckets")
+    least = inside.groupBy("band").agg(F.min("n").alias("_least"))
+    left = inside.join(small(saved(least, "least")), "band").where("most >= _least").select(rows.columns)
+    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), rows.join(small(large), "band", "left_anti").select(rows.columns).union(left)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest doc_id reachable over links).
 
@@ -166,26 +197,31 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     classes = saved(classes, "classes")
     rows = classes.select("id", "n", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("band")
-    open_rows = saved(rows.join(shared, "band").withColumn("root", F.col("id")), "buckets")
+    open_rows = saved(rows.join(shared, "band").withColumn("root", F.col("id")).withColumn("most", F.lit(ANY_SIZE)), "buckets")
     candidates = saved(open_rows.select("id").distinct(), "candidates")
     texts = named.join(small(candidates.withColumnRenamed("id", "doc_id")), "doc_id")
     sets = saved(_full_sets(texts.select("doc_id", "text")), "sets")
     texts_open, links, waiting, hubs_each = candidates.count(), None, 0, 1
     for turn_no in count():
+        rare = None
+        if turn_no == 1:
+            rare, open_rows = _split_large(open_rows, sets, percent)
+            open_rows = saved(open_rows, "buckets") if rare is not None else open_rows
         # A bucket stays open while its members belong to several components.
         turn = F.pmod(F.xxhash64("root", F.lit(turn_no)), F.lit(hubs_each)).alias("turn")
         hubs = open_rows.groupBy("band", turn).agg(
-            F.min(F.struct("id", "n", "root")).alias("hub"), F.min("root").alias("_lo"), F.max("root").alias("_hi")
+            F.min(F.struct("id", "n", "root", "most")).alias("hub"), F.min("root").alias("_lo"), F.max("root").alias("_hi")
         )
         hubs = hubs.groupBy("band").agg(F.collect_list("hub").alias("hubs"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
         hubs = saved(hubs.where("_lo <> _hi").select("band", "hubs"), "hubs")
-        if hubs.isEmpty():
+        if rare is None and hubs.isEmpty():
             break
         compared = open_rows.join(small(hubs), "band")
-        pairs = compared.select("id", "n", "root", F.explode("hubs").alias("hub")).where(
-            f"root <> hub.root and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
+        pairs = compared.select("id", "n", "root", "most", F.explode("hubs").alias("hub")).where(
+            f"root <> hub.root and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n) and n <= hub.most and hub.n <= most"
         )
-        pairs = saved(pairs.select(F.least("hub.id", "id").alias("a"), F.greatest("hub.id", "id").alias("b")).distinct(), "pairs")
+        pairs = pairs.select(F.least("hub.id", "id").alias("a"), F.greatest("hub.id", "id").alias("b"))
+        pairs = saved((pairs if rare is None else pairs.union(rare)).distinct(), "pairs")
         rest = compared.where(~F.array_contains("hubs.id", F.col("id"))).drop("hubs")
         found = saved(_similar(pairs, sets, percent), "confirmed")
         new = found.count()
