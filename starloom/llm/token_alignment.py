@@ -38,9 +38,9 @@ if TYPE_CHECKING:
 #: Words remembered by a task, and the characters they may have in all.
 REMEMBERED = 250_000
 REMEMBERED_CHARACTERS = 8_000_000
-#: Words aligned in one go, and characters of the texts handled together.
+#: Words aligned in one go, and characters of the texts handled together: what a task holds beside its remembered words.
 LOT = 5000
-CHARACTERS = 4_000_000
+CHARACTERS = 500_000
 #: Pairs of ids that every task gets to look up; rarer ones are joined.
 FREQUENT_PAIRS = 2_000_000
 #: The bits of a pair's code that hold the id of B.

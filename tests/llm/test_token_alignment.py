@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from starloom.llm.token_alignment import token_groups, with_link_figures
+from starloom.llm.token_alignment import _lots, token_groups, with_link_figures
 
 FILES = tuple(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 
@@ -79,3 +79,10 @@ def test_groups_and_counts(spark, frequent_pairs):
 def test_no_texts(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert with_link_figures(token_groups(docs, *FILES), *FILES).collect() == []
+
+
+def test_texts_are_handled_in_small_lots():
+    texts = ["a" * 100_000, None, "b" * 900_000, *["c" * 50_000] * 30]
+    lots = [texts[lot] for lot in _lots(texts)]
+    assert [t for lot in lots for t in lot] == texts
+    assert all(sum(len(t or "") for t in lot) <= 500_000 for lot in lots if len([t for t in lot if t]) > 1)
