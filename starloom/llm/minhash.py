@@ -7,12 +7,12 @@ samples of the set for one hash evaluation. The signature is cut into bands;
 texts that agree on a band are candidates.
 
 Texts with equal sets are one class from the start, so copies cost nothing
-further. Inside a band's bucket, classes are compared with hubs, never all with
-all: first with the smallest member, then with up to ``HUBS`` members a round, each
-of another component. Members that prove similar to a hub join its component, and a
-bucket is done once all its members share one. As a large component gives one hub a
-round, the few texts left outside it are what the others are compared with. Every
-link is confirmed on the full sets. Components come from repeated star
+further. Inside a band's bucket, classes are compared with the smallest member first, and
+those that prove similar join its component. A bucket is done once all its members
+share one. Those that then still hold more than ``HUBS`` members are compared with their
+most central one, and beyond that only where two texts differ from it alike. In the
+small ones, each member is compared with up to ``HUBS`` others, each of another
+component. Every link is confirmed on the full sets. Components come from repeated star
 contraction over the confirmed links. Buckets are handled by grouped minimums and
 joins, so no bucket, group or component is gathered in one task.
 
@@ -37,12 +37,11 @@ SHINGLE = 5
 PERMUTATIONS = 64
 #: Bands are as wide as they can be while at most this share of the pairs at the asked similarity agree on none.
 MISSED = 1 / 20_000
-#: Most members of a bucket that the others are compared with in one round.
-HUBS = 64
+#: Buckets of more members are large; also the most members of a bucket that the others are compared with in one round.
+HUBS = 16
 #: Components are recomputed once the new links number a 20th of the candidate texts, and at the end.
 #: Until then, linked texts are compared as if apart, which costs less than a pass over all links.
 MERGE_SHARE = 20
-ANY_SIZE = 1 << 62
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -151,10 +150,12 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
 
 
-def _split_large(rows: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame | None, DataFrame]:
-    """Pairs (a, b) of texts in large buckets that share a rare shingle; and the rows that may have other similar texts.
+def _pairs_in_large(rows: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame | None, DataFrame]:
+    """Pairs (a, b) that join whatever is similar within buckets of over ``HUBS`` texts; and the rows of the other buckets.
 
-    A row's ``most`` becomes the size of the largest text that it can be similar to by common shingles alone.
+    A large bucket mostly holds one wording with many small changes. Each text is compared with the bucket's most
+    central one. Two similar texts that are not both similar to it either share a rare shingle, or differ from it
+    in the same places; so only texts that do are paired.
     """
     sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("_n"), F.min("root").alias("_lo"), F.max("root").alias("_hi"))
     large = saved(sizes.where(f"_n > {HUBS} and _lo <> _hi").select("band"), "large")
@@ -166,19 +167,62 @@ def _split_large(rows: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFr
     common = saved(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n")).where(f"_n > {HUBS}").select("shingle"), "common")
     marked = shingles.join(small(common.withColumn("_common", F.lit(True))), "shingle", "left")
     rare = F.sort_array(F.collect_list(F.when(F.col("_common").isNull(), F.col("shingle"))))
-    texts = texts.join(marked.groupBy("id").agg(rare.alias("rare")), "id")
-    held = F.col("n") - F.size("rare")
-    texts = saved(texts.withColumn("most", F.floor((100 + percent) * held / percent).cast("long") - F.col("n")), "split-texts")
+    texts = saved(texts.join(marked.groupBy("id").agg(rare.alias("rare")), "id"), "split-texts")
     # Ordered with the rare shingles first, similar texts share one of their first (1 - similarity) * n + 1.
     first = F.slice("rare", 1, F.floor((100 - percent) * F.col("n") / 100).cast("int") + 1)
     member = F.struct("id", "n", "root")
     meeting = texts.select(F.explode(first).alias("shingle"), member.alias("x")).groupBy("shingle").agg(F.collect_list("x").alias("xs"))
     pairs = meeting.where("size(xs) > 1").select("xs", F.explode("xs").alias("x")).select("x", F.explode("xs").alias("y"))
     pairs = pairs.where(f"x.id < y.id and x.root <> y.root and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")
-    inside = saved(inside.drop("most").join(small(texts.select("id", "most")), "id"), "split-buckets")
-    least = inside.groupBy("band").agg(F.min("n").alias("_least"))
-    left = inside.join(small(saved(least, "least")), "band").where("most >= _least").select(rows.columns)
-    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), rows.join(small(large), "band", "left_anti").select(rows.columns).union(left)
+    pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).union(_pairs_around_centres(inside, texts, sets, percent))
+    return pairs.distinct(), rows.join(small(large), "band", "left_anti")
+
+
+def _pairs_around_centres(inside: DataFrame, texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts similar to a bucket's centre, and of those that differ from it in the same places.
+
+    Let D be the shingles that only one of a text and the centre has. Two texts are similar if and only if
+    |D1| + |D2| - 2 |D1 and D2| is at most k (n1 + n2), with k = (100 - percent) / (100 + percent). Were D1 and D2
+    disjoint, both texts would be similar to the centre. Otherwise they have ``excess1 + excess2`` shingles in common,
+    halved, where excess = |D| - k n; below, all of these are multiplied by 100 + percent.
+    """
+    both, rest = 100 + percent, 100 - percent
+    # Similar texts are in the same or in neighbouring classes of size, so they meet in one of the two that each is put in.
+    size_class = F.floor(F.log("n") / F.log(F.lit(101 / percent)))
+    held = texts.select("id", (both * (F.col("n") - F.size("rare")) - percent * F.col("n")).alias("held"))
+    inside = inside.select("band", F.explode(F.array(size_class, size_class + 1)).alias("class"), "id", "n", "root").join(small(held), "id")
+    central = inside.groupBy("band", "class").agg(F.min(F.struct(-F.col("held"), "id", "root")).alias("c"), F.count(F.lit(1)).alias("_n"))
+    central = saved(central.where("_n > 1").select("band", "class", F.col("c.id").alias("centre"), F.col("c.root").alias("c_root")), "centres")
+    near = saved(inside.join(small(central), ["band", "class"]).where("id <> centre").select("centre", "c_root", "id").distinct(), "near")
+    centres = saved(central.select("centre").distinct().join(sets.withColumnRenamed("id", "centre"), "centre").withColumnRenamed("set", "c_set"), "centre-sets")
+    near = near.join(small(texts), "id").join(sets, "id").join(small(centres), "centre")
+    missing = F.array_except("c_set", "set")
+    differing = F.concat("missing", F.array_except(F.array_except("set", "rare"), "c_set"))
+    excess = both * (F.col("n") - F.size("c_set") + 2 * F.size("missing")) - rest * F.col("n")
+    near = near.withColumn("missing", missing).select(
+        "centre", "id", "n", "root", "c_root", (rest * F.size("c_set").cast("long")).alias("slack"), excess.alias("excess"), differing.alias("differing")
+    )
+    # At most ``reach`` can be the excess of a text with which this one has enough in common.
+    near = saved(near.withColumn("reach", 2 * both * F.size("differing").cast("long") - F.col("excess")), "differences")
+    linked = near.where("excess <= slack and root <> c_root").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b"))
+    apart = near.where("excess > slack and root <> c_root")
+    furthest = saved(near.groupBy("centre").agg(F.max("reach").alias("_reach")), "reach")
+    apart = apart.join(small(furthest), "centre").where("excess <= _reach")
+    apart = saved(apart.select("centre", F.struct("id", "n", "root", "excess", "reach").alias("x"), F.explode("differing").alias("shingle")), "apart")
+    often = saved(apart.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("times")), "often")
+    # Of a text's differences, all but the number needed, less one, must hold a shared one: those that are rarest among the texts apart.
+    needed = F.greatest(F.lit(1), F.floor((F.col("slack") + F.col("excess")) / (2 * both)) + 1)
+    tried = (F.size("differing") - needed + 1).cast("int")
+    bounds = saved(apart.groupBy("centre").agg(F.max("x.reach").alias("_reach"), F.min("x.excess").alias("_excess")), "bounds")
+    others = near.join(small(bounds), "centre").where("excess <= _reach and reach >= _excess").withColumn("tried", tried).where("tried > 0")
+    others = others.select("centre", F.struct("id", "n", "root", "excess", "reach").alias("y"), "tried", F.explode("differing").alias("shingle"))
+    ranked = others.join(small(often), ["centre", "shingle"], "left").groupBy("centre", "y", "tried").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "shingle"))).alias("by_times")
+    )
+    ranked = ranked.select("centre", "y", F.explode(F.filter(F.slice("by_times", 1, F.col("tried")), lambda s: s["times"] > 0)["shingle"]).alias("shingle"))
+    fitting = f"x.root <> y.root and x.excess <= y.reach and y.excess <= x.reach and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
+    shared = apart.join(ranked, ["centre", "shingle"]).where(fitting)
+    return linked.union(shared.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -197,31 +241,31 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     classes = saved(classes, "classes")
     rows = classes.select("id", "n", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("band")
-    open_rows = saved(rows.join(shared, "band").withColumn("root", F.col("id")).withColumn("most", F.lit(ANY_SIZE)), "buckets")
+    open_rows = saved(rows.join(shared, "band").withColumn("root", F.col("id")), "buckets")
     candidates = saved(open_rows.select("id").distinct(), "candidates")
     texts = named.join(small(candidates.withColumnRenamed("id", "doc_id")), "doc_id")
     sets = saved(_full_sets(texts.select("doc_id", "text")), "sets")
     texts_open, links, waiting, hubs_each = candidates.count(), None, 0, 1
     for turn_no in count():
-        rare = None
+        inner = None
         if turn_no == 1:
-            rare, open_rows = _split_large(open_rows, sets, percent)
-            open_rows = saved(open_rows, "buckets") if rare is not None else open_rows
+            inner, open_rows = _pairs_in_large(open_rows, sets, percent)
+            open_rows = saved(open_rows, "buckets") if inner is not None else open_rows
         # A bucket stays open while its members belong to several components.
         turn = F.pmod(F.xxhash64("root", F.lit(turn_no)), F.lit(hubs_each)).alias("turn")
         hubs = open_rows.groupBy("band", turn).agg(
-            F.min(F.struct("id", "n", "root", "most")).alias("hub"), F.min("root").alias("_lo"), F.max("root").alias("_hi")
+            F.min(F.struct("id", "n", "root")).alias("hub"), F.min("root").alias("_lo"), F.max("root").alias("_hi")
         )
         hubs = hubs.groupBy("band").agg(F.collect_list("hub").alias("hubs"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
         hubs = saved(hubs.where("_lo <> _hi").select("band", "hubs"), "hubs")
-        if rare is None and hubs.isEmpty():
+        if inner is None and hubs.isEmpty():
             break
         compared = open_rows.join(small(hubs), "band")
-        pairs = compared.select("id", "n", "root", "most", F.explode("hubs").alias("hub")).where(
-            f"root <> hub.root and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n) and n <= hub.most and hub.n <= most"
+        pairs = compared.select("id", "n", "root", F.explode("hubs").alias("hub")).where(
+            f"root <> hub.root and 100 * least(n, hub.n) >= {percent} * greatest(n, hub.n)"
         )
         pairs = pairs.select(F.least("hub.id", "id").alias("a"), F.greatest("hub.id", "id").alias("b"))
-        pairs = saved((pairs if rare is None else pairs.union(rare)).distinct(), "pairs")
+        pairs = saved((pairs if inner is None else pairs.union(inner)).distinct(), "pairs")
         rest = compared.where(~F.array_contains("hubs.id", F.col("id"))).drop("hubs")
         found = saved(_similar(pairs, sets, percent), "confirmed")
         new = found.count()

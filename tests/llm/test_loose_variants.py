@@ -45,3 +45,23 @@ def test_loose_variants_are_not_all_compared(spark, monkeypatch):
     assert len(set(root)) > VARIANTS / 4
     assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(root))
     assert sum(compared) < VARIANTS * (VARIANTS - 1) / 2 / 10  # a tenth of all pairs
+
+
+def test_comparisons_grow_with_the_group_not_its_square(spark, monkeypatch):
+    """A made-up text with one to four words replaced in each copy: most are like the original, the others like nothing."""
+    compared, confirm = [], minhash._similar
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirm(pairs, sets, percent)
+
+    monkeypatch.setattr(minhash, "_similar", counted)
+    draw = random.Random(6)
+    texts = []
+    for i in range(1500):
+        text = [f"word{k}" for k in range(150)]
+        for k in draw.sample(range(len(text)), draw.randint(1, 4)):
+            text[k] = f"new{i}x{k}"
+        texts.append((i, " ".join(text)))
+    minhash.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 85).count()
+    assert sum(compared) < 20 * len(texts)
