@@ -183,8 +183,8 @@ def _pairs_around_centres(inside: DataFrame, texts: DataFrame, sets: DataFrame,
 
     Let D be the shingles that only one of a text and the centre has. Two texts are similar if and only if
     |D1| + |D2| - 2 |D1 and D2| is at most k (n1 + n2), with k = (100 - percent) / (100 + percent). Were D1 and D2
-    disjoint, both texts would be similar to the centre. Otherwise they have ``excess1 + excess2`` shingles in common,
-    halved, where excess = |D| - k n; below, all of these are multiplied by 100 + percent.
+    disjoint, both texts would be similar to the centre. Otherwise D1 and D2 share at least half of
+    ``excess1 + excess2``, where excess = |D| - k n. In the code, excess is multiplied by 100 + percent.
     """
     both, rest = 100 + percent, 100 - percent
     # Similar texts are in the same or in neighbouring classes of size, so they meet in one of the two that each is put in.
